@@ -107,7 +107,8 @@ with s as (select distinct area_id, road_id, monitor_id, camera_id, action_time,
            where speed is not null),
 k as (select s.*, (action_time // 60000) * 60000 - o * 60000 as ws from s, (values (0), (1), (2), (3), (4)) t(o))
 select epoch_ms(ws) as window_start, epoch_ms(ws + 300000) as window_end, area_id, road_id, monitor_id,
-       count(*) as car_count, round(avg(speed), 2) as avg_speed
+       count(*) as car_count,
+       round(sum(cast(speed as decimal(18,1)))::decimal(38,10) / count(*), 2)::double as avg_speed
 from k group by all
 """
 
