@@ -1,9 +1,12 @@
 """Order-dependent computations without funnelling a whole table into one task.
 
 A global order (row numbers, prefix maxima over an arrival order) is computed in two
-levels: the table is range-partitioned on the order columns, each partition is numbered
-on its own, and a per-partition summary (one row per partition, so its size is bounded
-by the partition count and safe to broadcast) supplies the offset of every partition.
+levels. The caller names coarse *buckets*: columns that are a prefix of the order (for
+an arrival order, the arrival second). Level one aggregates per bucket (a table whose
+size is bounded by the number of buckets, not by the data) and takes prefix sums or
+maxima over it; level two numbers rows inside each bucket with a window partitioned by
+the bucket. Everything is a deterministic function of the data, so recomputing a lost
+partition gives the same answer.
 """
 
 from __future__ import annotations
@@ -12,53 +15,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+Bucket = tuple[str, Column, bool]  # (name, expression, ascending)
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _bucketed(df: DataFrame, buckets: Sequence[Bucket]) -> tuple[DataFrame, list[str], list[Column]]:
+    names = [b[0] for b in buckets]
+    out = df
+    for name, expr, _ in buckets:
+        out = out.withColumn(name, expr)
+    order = [F.asc_nulls_first(n) if asc else F.desc_nulls_last(n) for n, _, asc in buckets]
+    return out, names, order
 
-def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per key (or per whole row)."""
-    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
 
-
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no",
-                      partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Column], buckets: Sequence[Bucket],
+                      name: str = "row_no") -> DataFrame:
     """Number rows 1..N in `order` over the whole table.
 
-    `order` must be a total order (ties are numbered arbitrarily). Range partitioning keeps
-    partitions balanced whatever the key distribution.
+    `order` must be a total order and must begin with the buckets' order.
     """
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    b, names, border = _bucketed(df, buckets)
+    sizes = b.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select(*names, F.coalesce(
+        F.sum("_rows").over(Window.orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*names).orderBy(*order)
+    return (b.join(offsets, names, "inner")
             .withColumn(name, (F.row_number().over(local) + F.col("_offset")).cast("long"))
-            .drop("_pid", "_offset"))
+            .drop("_offset", *names))
 
 
-def max_before(df: DataFrame, value: str, order: Sequence[Column], name: str,
-               partitions: int | None = None) -> DataFrame:
+def max_before(df: DataFrame, value: str, order: Sequence[Column], buckets: Sequence[Bucket],
+               name: str) -> DataFrame:
     """Add `name` = the largest `value` among rows strictly earlier in `order` (null for the first).
 
-    Two levels: a running maximum inside each range partition, and the maximum of all
-    earlier partitions from a one-row-per-partition summary.
+    The running maximum inside each bucket is combined with the maximum of all earlier
+    buckets, taken over the per-bucket summary.
     """
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    per_part = ranged.groupBy("_pid").agg(F.max(value).alias("_part_max"))
-    earlier = per_part.select(
-        "_pid",
-        F.max("_part_max").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_earlier_max"))
-    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(F.broadcast(earlier), "_pid")
+    b, names, border = _bucketed(df, buckets)
+    per_bucket = b.groupBy(*names).agg(F.max(value).alias("_bucket_max"))
+    earlier = per_bucket.select(*names, F.max("_bucket_max").over(
+        Window.orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_max"))
+    local = Window.partitionBy(*names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (b.join(earlier, names, "inner")
             .withColumn(name, F.greatest(F.max(value).over(local), F.col("_earlier_max")))
-            .drop("_pid", "_earlier_max"))
+            .drop("_earlier_max", *names))
+
+
+def arrival_buckets(ts: str = "kafka_time", unit: str = "second") -> list[Bucket]:
+    """Buckets for an arrival order that starts with timestamp `ts`."""
+    return [("_arrival_bucket", F.date_trunc(unit, F.col(ts)), True)]

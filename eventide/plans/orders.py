@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import local_to_utc
 from eventide.operators.joins import latest_per_key
-from eventide.operators.ordering import max_before
+from eventide.operators.ordering import arrival_buckets, max_before
 from eventide.sources.messages import decode_envelopes
 from eventide.sources.tables import load
 
@@ -150,7 +150,7 @@ def order_lines_with_header_fallback_frame(changes: DataFrame, size_ms: int = 50
     """
     env = decode_envelopes(changes)
     arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
-    seen = max_before(env.filter(F.col("es").isNotNull()), "es", arrival, "_seen_max")
+    seen = max_before(env.filter(F.col("es").isNotNull()), "es", arrival, arrival_buckets(), "_seen_max")
     rows = change_rows(seen, extra=("_seen_max",))
     lines = rows.filter(F.col("table") == LINE).select(
         "topic_partition", "kafka_offset", "pos",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import LOCAL_ZONE, local_to_utc, normalize_event_time, utc_to_local_text
 from eventide.operators.detectors import transition_status, transition_times
-from eventide.operators.ordering import max_before
+from eventide.operators.ordering import arrival_buckets, max_before
 from eventide.operators.windows import window_aggregate
 from eventide.sources.messages import once_per_message
 from eventide.sources.tables import load
@@ -142,7 +142,7 @@ def late_event_tagging_frame(events: DataFrame, size_ms: int = 5000, delay_ms: i
     the greatest event time among rows that arrived earlier (two-level prefix maximum)."""
     e = shop_events(events).filter(F.col("ts").isNotNull()).withColumn("_ms", F.unix_millis("ts"))
     arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
-    m = max_before(e, "_ms", arrival, "_seen_max")
+    m = max_before(e, "_ms", arrival, arrival_buckets(), "_seen_max")
     ws = (F.floor(F.col("_ms") / size_ms) * size_ms).cast("long")
     late = F.coalesce(ws + size_ms <= F.col("_seen_max") - delay_ms, F.lit(False))
     return m.select("topic_partition", "kafka_offset", "order_id", "event_type", F.col("ts").alias("event_ts"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import broadcast_if_bounded, interval_join, latest_per_key
-from eventide.operators.ordering import global_row_number
+from eventide.operators.ordering import arrival_buckets, global_row_number
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import count_windows, window_aggregate
 from eventide.sources.tables import load
@@ -90,10 +90,13 @@ from k group by all
 
 
 def monitor_average_speed_frame(s: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+    """The mean is taken in decimal arithmetic so half-up rounding does not depend on the
+    order in which partial sums of doubles were combined."""
     once = sightings_once(s).filter(F.col("speed").isNotNull())
     out = window_aggregate(once, GATE, "ts", size,
                            [F.count(F.lit(1)).alias("car_count"),
-                            F.round(F.avg("speed"), 2).alias("avg_speed")], slide)
+                            F.round(F.avg(F.col("speed").cast("decimal(20,6)")), 2).cast("double").alias("avg_speed")],
+                           slide)
     return out.select("window_start", "window_end", *GATE, "car_count", "avg_speed")
 
 
@@ -108,7 +111,7 @@ with s as (select distinct area_id, road_id, monitor_id, camera_id, action_time,
 k as (select s.*, (action_time // 60000) * 60000 - o * 60000 as ws from s, (values (0), (1), (2), (3), (4)) t(o))
 select epoch_ms(ws) as window_start, epoch_ms(ws + 300000) as window_end, area_id, road_id, monitor_id,
        count(*) as car_count,
-       round(sum(cast(speed as decimal(18,1)))::decimal(38,10) / count(*), 2)::double as avg_speed
+       round(avg(cast(speed as decimal(20,6))), 2)::double as avg_speed
 from k group by all
 """
 
@@ -404,7 +407,7 @@ def global_count_windows_frame(s: DataFrame, n: int = 5) -> DataFrame:
     once = sightings_once(s)
     order = [F.asc("ingest_time"), F.asc("action_time"), F.asc_nulls_first("car"),
              F.asc_nulls_first("camera_id"), F.asc_nulls_first("speed")]
-    numbered = global_row_number(once, order, "_pos")
+    numbered = global_row_number(once, order, arrival_buckets("ingest_time"), "_pos")
     grouped = numbered.withColumn("group_no", (F.floor((F.col("_pos") - 1) / n) + 1).cast("long"))
     out = grouped.groupBy("group_no").agg(F.count(F.lit(1)).alias("sightings"), F.sum("speed").alias("speed_sum"))
     return out.filter(F.col("sightings") == n)

@@ -1,0 +1,59 @@
+"""Comparing a job's DataFrame with the SQL statement of what it computes, run in DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import importlib
+import os
+import pkgutil
+
+import duckdb
+
+import eventide.plans
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(f)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{f}')")
+    return con
+
+
+def job_sql_pairs():
+    """(module, job name) for every job `name` with a `NAME_SQL` statement beside it."""
+    pairs = []
+    for info in pkgutil.iter_modules(eventide.plans.__path__):
+        mod = importlib.import_module(f"eventide.plans.{info.name}")
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+                pairs.append((mod.__name__, attr[:-4].lower()))
+    return sorted(pairs)
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows) -> list:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def compare(df, con, sql: str) -> tuple[bool, str]:
+    got = normalized([tuple(r) for r in df.collect()])
+    want = normalized(con.execute(sql).fetchall())
+    if got == want:
+        return True, ""
+    a, b = set(got), set(want)
+    return False, f"{len(got)} vs {len(want)} rows; job only {list(a - b)[:3]}; sql only {list(b - a)[:3]}"
