@@ -41,43 +41,58 @@ def java_split(text, sep: str = ",") -> Column:
             .otherwise(F.split(stripped, esc, -1)))
 
 
-def _removable_bmp_ranges() -> str:
-    """Character-class body for BMP code points of general category C* or So.
+def _python_removable(cp: int) -> bool:
+    cat = unicodedata.category(chr(cp))
+    return cat.startswith("C") or cat == "So"
 
-    Built from the Python runtime's Unicode database, so the JVM's older tables do not
-    decide which characters are unassigned; surrogates are excluded (non-BMP text is
-    removed separately as whole code points).
-    """
-    ranges, start, prev = [], None, None
-    for cp in range(0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            keep = False
-        else:
-            cat = unicodedata.category(chr(cp))
-            keep = cat.startswith("C") or cat == "So"
-        if keep:
-            if start is None:
-                start = cp
+
+def _ranges(cps: list[int]) -> str:
+    """Character-class body for a sorted list of code points."""
+    out, start, prev = [], None, None
+    for cp in cps + [None]:
+        if cp is not None and prev is not None and cp == prev + 1:
             prev = cp
-        elif start is not None:
-            ranges.append((start, prev))
-            start = None
-    if start is not None:
-        ranges.append((start, prev))
-    return "".join(f"\\x{{{a:04X}}}" if a == b else f"\\x{{{a:04X}}}-\\x{{{b:04X}}}" for a, b in ranges)
+            continue
+        if start is not None:
+            out.append(f"\\x{{{start:04X}}}" if start == prev else f"\\x{{{start:04X}}}-\\x{{{prev:04X}}}")
+        start = prev = cp
+    return "".join(out)
+
 
+_PATTERNS: tuple[str, str | None] | None = None
+_JVM_CLASS = r"[\p{C}\p{So}\x{FE00}-\x{FE0F}"
 
-_REMOVABLE = None
+
+def _patterns() -> tuple[str, str | None]:
+    """The removal class: the JVM's fast category classes, corrected where the JVM's
+    Unicode tables disagree with the Unicode database of this runtime.
+
+    The disagreements are found once by testing every BMP code point with the JVM's own
+    regular expression (a fixed 63,488-row job) and comparing with `unicodedata`.
+    """
+    global _PATTERNS
+    if _PATTERNS is None:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        cps = spark.range(0, 0x10000).filter((F.col("id") < 0xD800) | (F.col("id") > 0xDFFF))
+        ch = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+        jvm = {r["id"] for r in cps.filter(ch.rlike(_JVM_CLASS + "]")).select("id").collect()}
+        keep = sorted(cp for cp in jvm if not _python_removable(cp) and not 0xFE00 <= cp <= 0xFE0F)
+        extra = sorted(cp for cp in range(0x10000)
+                       if not 0xD800 <= cp <= 0xDFFF and cp not in jvm and _python_removable(cp))
+        main = _JVM_CLASS + (f"&&[^{_ranges(keep)}]" if keep else "") + "]"
+        _PATTERNS = (main, f"[{_ranges(extra)}]" if extra else None)
+    return _PATTERNS
 
 
 def clean_text(text) -> Column:
     """Remove non-BMP code points, control/format/private/unassigned characters, other
     symbols (So, such as emoji) and variation selectors U+FE00..U+FE0F, then collapse runs
     of spaces to one. Nothing is trimmed."""
-    global _REMOVABLE
-    if _REMOVABLE is None:
-        _REMOVABLE = _removable_bmp_ranges()
+    main, extra = _patterns()
     t = col_of(text)
-    no_astral = F.regexp_replace(t, r"[\x{10000}-\x{10FFFF}]", "")
-    no_symbols = F.regexp_replace(no_astral, f"[{_REMOVABLE}\\x{{FE00}}-\\x{{FE0F}}]", "")
-    return F.regexp_replace(no_symbols, " {2,}", " ")
+    out = F.regexp_replace(t, r"[\x{10000}-\x{10FFFF}]", "")
+    if extra:
+        out = F.regexp_replace(out, extra, "")
+    out = F.regexp_replace(out, main, "")
+    return F.regexp_replace(out, " {2,}", " ")
