@@ -24,6 +24,9 @@ LOCAL_PROVINCE_PREFIX = "京"  # plate prefix of the local province
 def sightings_once(sightings: DataFrame) -> DataFrame:
     """One row per sighting, arriving at its earliest ingest_time, with `ts` = event time."""
     cols = [c for c in SIGHTING_ID if c in sightings.columns]
+    if sightings.isStreaming:
+        # A stream keeps the first arrival of each sighting (dedup state keyed by the sighting).
+        return sightings.dropDuplicates(cols).withColumn("ts", epoch_ms_to_ts("action_time"))
     if "ingest_time" in sightings.columns:
         once = sightings.groupBy(*cols).agg(F.min("ingest_time").alias("ingest_time"))
     else:
