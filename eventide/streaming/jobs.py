@@ -287,3 +287,153 @@ JOBS = {
     "app_top_products_sliding": app_top_products_sliding,
     "smoothest_monitors_top5": smoothest_monitors_top5,
 }
+
+
+# --- keyed state (applyInPandasWithState) ---------------------------------------------------
+
+from eventide.streaming import state as keyed  # noqa: E402
+from eventide.streaming.recompute import per_key_results  # noqa: E402
+from eventide.plans import enforcement  # noqa: E402
+
+
+def running_user_spend(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Per-user running totals, emitted for every paid event, kept in keyed state."""
+    e = shop.shop_events(_read(spark, sources, "browse_events", max_files)).filter(F.col("event_type") == "pay")
+    out = keyed.running_total(e, "user_id", "product_price", ["ts", "kafka_time", "topic_partition", "kafka_offset"],
+                              ["topic_partition", "kafka_offset", "user_id", "event_time", "product_price"])
+    return _append(out, sink, checkpoint, trigger)
+
+
+def cloned_plate_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files))
+    out = keyed.rapid_repeats(once, "car", "action_time", ["ingest_time", "action_time", "camera_id", "speed"],
+                              10_000, ["car", "action_time", "monitor_id", "camera_id", "speed"])
+    return _append(out.select("car", "action_time", "previous_time", "gap_ms", "monitor_id", "camera_id", "speed"),
+                   sink, checkpoint, trigger)
+
+
+def car_count_windows(spark, sources, sink, checkpoint, trigger=None, max_files=None, n: int = 5) -> StreamingQuery:
+    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files))
+    out = keyed.count_windows(once, "car", ["ingest_time", "action_time", "camera_id", "speed"], "speed",
+                              "action_time", n)
+    return _append(out, sink, checkpoint, trigger)
+
+
+def new_device_flags(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    d = app_events.decode_access(_read(spark, sources, "access_messages", max_files)).filter(
+        F.col("parsed") & F.col("device").isNotNull() & F.col("deviceType").isNotNull() & F.col("time").isNotNull()
+        & (F.col("event") == "startup")).withColumnRenamed("deviceType", "device_type")
+    out = keyed.first_seen(d, ["device_type", "device"], ["time", "topic_partition", "kafka_offset"],
+                           ["device_type", "device", "time", "topic_partition", "kafka_offset"])
+    return _append(out, sink, checkpoint, trigger)
+
+
+def dangerous_driving_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=None,
+                             factor: float = 1.2, default: float = 10.0, within_ms: int = 5_000) -> StreamingQuery:
+    """Qualifying sightings (speed above factor times the gate limit) feed a per-car
+    state holding the last two; every third within the span is a match."""
+    limits = traffic.gate_limits(spark.read.parquet(sources["speed_limits"]))
+    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files))
+    limited = once.join(F.broadcast(limits), traffic.GATE, "left").withColumn(
+        "limit_speed", F.coalesce(F.col("speed_limit"), F.lit(float(default))))
+    fast = limited.filter(F.col("speed") > F.col("limit_speed") * factor)
+    out = keyed.repeated_within(fast, "car", "action_time", "monitor_id", ["action_time", "camera_id", "speed"], 3,
+                                within_ms)
+    return _append(out, sink, checkpoint, trigger)
+
+
+def url_count_time_series(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Running count per sanitised URL tag, one point per request."""
+    r = weblogs.url_requests(_read(spark, sources, "server_logs", max_files)).filter(F.col("log_time").isNotNull())
+    tagged = r.select(F.translate(F.col("req.url"), ":%()", "----").alias("tag_type"), "log_time", "file_name",
+                      "line_no", F.lit(1).alias("_one"))
+    out = keyed.running_total(tagged, "tag_type", "_one", ["log_time", "file_name", "line_no"],
+                              ["tag_type", "log_time", "file_name", "line_no"], total="value")
+    points = out.select(F.lit("metric").alias("metric"), "tag_type", F.col("log_time").alias("ts"), "value",
+                        "file_name", "line_no")
+    return _append(points, sink, checkpoint, trigger)
+
+
+# --- per-key recomputation over stored history ------------------------------------------
+
+def _per_key(spark, stream: DataFrame, key: str, compute, sink: str, checkpoint: str, trigger):
+    write = per_key_results(f"{sink}/history", f"{sink}/results", key, compute)
+    return start(stream, write, checkpoint, "append", trigger)
+
+
+def car_sessions(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files)).drop("ts")
+    return _per_key(spark, once, "car", lambda h: traffic.car_sessions_frame(h), sink, checkpoint, trigger)
+
+
+def vehicle_inactivity_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    r = _read(spark, sources, "gps_reports", max_files)
+    return _per_key(spark, r, "sim_no", vehicles.vehicle_inactivity_alerts_frame, sink, checkpoint, trigger)
+
+
+def order_payment_timeouts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Statuses per order, recomputed for touched orders; read `<sink>/results` and split
+    completions from timed-out and orphan results (the side output) by status."""
+    e = _read(spark, sources, "browse_events", max_files).filter(F.col("order_id").isNotNull())
+    return _per_key(spark, e, "order_id", shop.order_payment_timeouts_frame, sink, checkpoint, trigger)
+
+
+def rule_driven_timeouts(spark, sources, sink, checkpoint, trigger=None, max_files=None,
+                         rule: dict = shop.ORDER_PAY_RULE) -> StreamingQuery:
+    e = _read(spark, sources, "browse_events", max_files).filter(F.col(rule["key_col"]).isNotNull())
+    return _per_key(spark, e, rule["key_col"], lambda h: shop.rule_driven_timeouts_frame(h, rule).withColumnRenamed(
+        "key_value", rule["key_col"]), sink, checkpoint, trigger)
+
+
+def _violations_and_responses(spark, sources, max_files) -> DataFrame:
+    v = _read(spark, sources, "violations", max_files).withColumn("_side", F.lit("violation"))
+    p = _read(spark, sources, "police_responses", max_files).withColumn("_side", F.lit("response"))
+    return v.unionByName(p, allowMissingColumns=True)
+
+
+def _split_sides(h: DataFrame):
+    v = h.filter(F.col("_side") == "violation").select("car", "violation", "create_time", "detail")
+    p = h.filter(F.col("_side") == "response").select("car", "police_id", "police_time", "police_state")
+    return v, p
+
+
+def violation_response_reconcile(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    both = _violations_and_responses(spark, sources, max_files)
+    return _per_key(spark, both, "car", lambda h: enforcement.violation_response_reconcile_frame(*_split_sides(h)),
+                    sink, checkpoint, trigger)
+
+
+def violation_police_matches(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    both = _violations_and_responses(spark, sources, max_files)
+    return _per_key(spark, both, "car", lambda h: enforcement.violation_police_matches_frame(*_split_sides(h)),
+                    sink, checkpoint, trigger)
+
+
+def violation_police_window_join(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    both = _violations_and_responses(spark, sources, max_files)
+    return _per_key(spark, both, "car", lambda h: enforcement.violation_police_window_join_frame(*_split_sides(h)),
+                    sink, checkpoint, trigger)
+
+
+def violation_police_window_latest(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    both = _violations_and_responses(spark, sources, max_files)
+    return _per_key(spark, both, "car", lambda h: enforcement.violation_police_window_latest_frame(*_split_sides(h)),
+                    sink, checkpoint, trigger)
+
+
+JOBS.update({
+    "running_user_spend": running_user_spend,
+    "cloned_plate_alerts": cloned_plate_alerts,
+    "car_count_windows": car_count_windows,
+    "new_device_flags": new_device_flags,
+    "dangerous_driving_alerts": dangerous_driving_alerts,
+    "url_count_time_series": url_count_time_series,
+    "car_sessions": car_sessions,
+    "vehicle_inactivity_alerts": vehicle_inactivity_alerts,
+    "order_payment_timeouts": order_payment_timeouts,
+    "rule_driven_timeouts": rule_driven_timeouts,
+    "violation_response_reconcile": violation_response_reconcile,
+    "violation_police_matches": violation_police_matches,
+    "violation_police_window_join": violation_police_window_join,
+    "violation_police_window_latest": violation_police_window_latest,
+})

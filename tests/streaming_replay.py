@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import SparkSession, Window, functions as F
 
 
-def split_into_files(spark: SparkSession, src: str, dest: str, order_col: str, pieces: int = 4) -> str:
-    """Write `src` as `pieces` files under `dest`, each a consecutive slice of `order_col`."""
+def split_into_files(spark: SparkSession, src: str, dest: str, order_col, pieces: int = 4) -> str:
+    """Write `src` as `pieces` files under `dest`, each a consecutive slice in the order of
+    the SQL expression `order_col`."""
     df = spark.read.parquet(src)
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    exprs = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(*[F.expr(e) for e in exprs])))
     for i in range(1, pieces + 1):
         ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.mode("overwrite") \
             .parquet(os.path.join(dest, f"part{i:03d}"))

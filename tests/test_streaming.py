@@ -2,8 +2,9 @@
 
 import pytest
 
-from eventide.plans import app_events, feeds, shop, text, traffic, vehicles, weblogs
+from eventide.plans import app_events, enforcement, feeds, shop, text, traffic, vehicles, weblogs
 from eventide.streaming import jobs
+from eventide.streaming.recompute import read_results
 from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic
 from tests.oracle import normalized
 from tests.streaming_replay import split_into_files
@@ -73,3 +74,45 @@ def test_restart_does_not_double(spark, data_root, tmp_path):
     assert got.count() == want.count()
     assert got.select("topic_partition", "kafka_offset").distinct().count() == want.count()
     assert normalized(got.select("message_id").collect()) == normalized(want.select("message_id").collect())
+
+
+STATE_CASES = [
+    ("running_user_spend", {"browse_events": [r"case when event_time rlike '^\\d{4}-\\d{2}-\\d{2} "
+                                             r"\\d{2}:\\d{2}:\\d{2}$' then event_time else '9' end", "kafka_time"]},
+     [], shop.running_user_spend, "append"),
+    ("cloned_plate_alerts", {"sightings": "ingest_time"}, [], traffic.cloned_plate_alerts, "append"),
+    ("car_count_windows", {"sightings": "ingest_time"}, [], traffic.car_count_windows, "append"),
+    ("url_count_time_series", {"server_logs": [r"regexp_extract(line, '\\[(\\d{4}-[^\\]]*)\\]', 1)", "file_name",
+                                                       "line_no"]},
+     [], weblogs.url_count_time_series, "append"),
+    ("dangerous_driving_alerts", {"sightings": "action_time"}, ["speed_limits"],
+     traffic.dangerous_driving_alerts, "append"),
+    ("car_sessions", {"sightings": "ingest_time"}, [], traffic.car_sessions, "per_key"),
+    ("vehicle_inactivity_alerts", {"gps_reports": "ingest_time"}, [], vehicles.vehicle_inactivity_alerts, "per_key"),
+    ("order_payment_timeouts", {"browse_events": "kafka_time"}, [], shop.order_payment_timeouts, "per_key"),
+    ("violation_response_reconcile", {"violations": "create_time", "police_responses": "police_time"}, [],
+     enforcement.violation_response_reconcile, "per_key"),
+    ("violation_police_matches", {"violations": "create_time", "police_responses": "police_time"}, [],
+     enforcement.violation_police_matches, "per_key"),
+]
+
+KEYS = {"car_sessions": "car", "vehicle_inactivity_alerts": "sim_no", "order_payment_timeouts": "order_id",
+        "violation_response_reconcile": "car", "violation_police_matches": "car"}
+
+
+@pytest.mark.parametrize("job,streamed,static,batch,kind", STATE_CASES, ids=[c[0] for c in STATE_CASES])
+def test_stateful_replay(spark, data_root, tmp_path, job, streamed, static, batch, kind):
+    """Replayed in the order the batch form assumes, keyed state gives the batch result."""
+    data = f"{data_root}/odd"
+    sources = {t: split_into_files(spark, f"{data}/{t}.parquet", str(tmp_path / f"src_{t}"), col)
+               for t, col in streamed.items()}
+    for name in static:
+        sources[name] = f"{data}/{name}.parquet"
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.JOBS[job](spark, sources, sink, ckpt, max_files=1).awaitTermination()
+    if kind == "append":
+        got = AppendTable(sink).read(spark)
+    else:
+        got = read_results(spark, f"{sink}/results", KEYS[job])
+    want = batch(spark, data)
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
