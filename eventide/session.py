@@ -56,3 +56,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
     return root
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `eventide` code available to the Python workers (pandas functions and data
+    sources): its functions and classes are pickled by value, and the package is also
+    zipped once per application and added with addPyFile for worker-side imports."""
+    import zipfile
+
+    from pyspark import cloudpickle
+
+    import eventide
+    cloudpickle.register_pickle_by_value(eventide)
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="eventide-code-"), "eventide.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)

@@ -437,3 +437,14 @@ JOBS.update({
     "violation_police_window_join": violation_police_window_join,
     "violation_police_window_latest": violation_police_window_latest,
 })
+
+
+def log_tail_ingest(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Follow the files under sources["logs"]: complete lines once each, numbered per file,
+    resuming from the byte offsets stored in the checkpoint."""
+    from eventide.sources.tail import number_lines, tail_lines
+    lines = number_lines(tail_lines(spark, sources["logs"]))
+    return _append(lines, sink, checkpoint, trigger)
+
+
+JOBS["log_tail_ingest"] = log_tail_ingest

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.session import ship_package
+
 
 def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = list(frames)
@@ -24,6 +26,7 @@ def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
 def running_total(df: DataFrame, key: str, value: str, order: list[str], out_cols: list[str],
                   total: str = "running_total") -> DataFrame:
     """Emit, for every input row, the key's total of `value` so far (nulls add nothing)."""
+    ship_package(df.sparkSession)
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.select(*out_cols).schema.fields]
                        + [f"{total} long"])
 
@@ -43,6 +46,7 @@ def running_total(df: DataFrame, key: str, value: str, order: list[str], out_col
 
 def rapid_repeats(df: DataFrame, key: str, ts: str, order: list[str], within: int, out_cols: list[str]) -> DataFrame:
     """Rows whose `ts` is less than `within` from the largest earlier `ts` of their key."""
+    ship_package(df.sparkSession)
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     schema = ", ".join([f"{c} {fields[c]}" for c in out_cols] + ["previous_time long", "gap_ms long"])
 
@@ -66,6 +70,7 @@ def rapid_repeats(df: DataFrame, key: str, ts: str, order: list[str], within: in
 
 def count_windows(df: DataFrame, key: str, order: list[str], value: str, ts: str, n: int) -> DataFrame:
     """Per key, every complete group of n consecutive rows: (key, group_no, sum, first, last)."""
+    ship_package(df.sparkSession)
     key_type = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)[key]
     schema = f"{key} {key_type}, group_no long, speed_sum double, first_time long, last_time long"
     state_schema = "done long, buffered string"
@@ -92,6 +97,7 @@ def count_windows(df: DataFrame, key: str, order: list[str], value: str, ts: str
 
 def first_seen(df: DataFrame, keys: list[str], order: list[str], out_cols: list[str], flag: str = "is_new") -> DataFrame:
     """Every row, flagged when it is the first of its key (exact membership, kept in state)."""
+    ship_package(df.sparkSession)
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     schema = ", ".join([f"{c} {fields[c]}" for c in out_cols] + [f"{flag} boolean"])
 
@@ -113,6 +119,7 @@ def first_seen(df: DataFrame, keys: list[str], order: list[str], out_cols: list[
 def repeated_within(df: DataFrame, key: str, ts: str, tag: str, order: list[str], n: int, within: int) -> DataFrame:
     """Per key, every run of n consecutive rows whose last and first `ts` differ by less
     than `within` (matches overlap). The last n - 1 rows are kept in state."""
+    ship_package(df.sparkSession)
     key_type = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)[key]
     names = ["first", "second", "third"][:n]
     schema = ", ".join([f"{key} {key_type}"] + [f"{x}_time long" for x in names] + [f"{x}_{tag} string" for x in names])
