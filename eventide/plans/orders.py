@@ -46,7 +46,11 @@ def _window_start_ms(c: str = "es", size_ms: int = 5000):
 
 
 def order_lines_with_headers_frame(changes: DataFrame, size_ms: int = 5000) -> DataFrame:
-    rows = change_rows(decode_envelopes(changes))
+    return order_lines_join(change_rows(decode_envelopes(changes)), size_ms)
+
+
+def order_lines_join(rows: DataFrame, size_ms: int = 5000) -> DataFrame:
+    """Left join of line rows to header rows of the same order and window (from change_rows)."""
     lines = rows.filter(F.col("table") == LINE).select(
         *line_columns(), F.col("type").alias("line_type"), _window_start_ms("es", size_ms).alias("_w"))
     headers = rows.filter(F.col("table") == HEADER).select(

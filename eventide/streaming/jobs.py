@@ -448,3 +448,110 @@ def log_tail_ingest(spark, sources, sink, checkpoint, trigger=None, max_files=No
 
 
 JOBS["log_tail_ingest"] = log_tail_ingest
+
+
+# --- per-batch carries and high-water marks -------------------------------------------------
+
+from eventide.operators.ordering import arrival_buckets, global_row_number, max_before  # noqa: E402
+from eventide.streaming.sinks import _batch_path, _fs_exists  # noqa: E402
+
+
+def _previous(spark, root: str, batch_id: int):
+    """The carry written by the latest earlier batch, or None."""
+    if batch_id == 0 or not _fs_exists(spark, root):
+        return None
+    prior = spark.read.parquet(root).filter(F.col("batch_id") < batch_id)
+    last = prior.agg(F.max("batch_id")).first()[0]
+    return None if last is None else prior.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def global_count_windows(spark, sources, sink, checkpoint, trigger=None, max_files=None, n: int = 5):
+    """Groups of n consecutive sightings of the whole stream. Each micro-batch is numbered
+    in parallel (two-level row numbers) after the rows left over from the previous batch;
+    complete groups are appended and the remainder is carried, per batch id."""
+    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files)).drop("ts")
+    groups, carry_root = AppendTable(f"{sink}/groups"), f"{sink}/carry"
+    order = [F.asc("ingest_time"), F.asc("action_time"), F.asc_nulls_first("car"), F.asc_nulls_first("camera_id"),
+             F.asc_nulls_first("speed")]
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        carry = _previous(s, carry_root, batch_id)
+        done = 0 if carry is None else carry.agg(F.max("groups_done")).first()[0] or 0
+        rows = df.select("ingest_time", "action_time", "car", "camera_id", "speed")
+        if carry is not None:
+            rows = carry.select(*rows.columns).filter(F.col("ingest_time").isNotNull()).unionByName(rows)
+        numbered = global_row_number(rows, order, arrival_buckets("ingest_time"), "_pos") \
+            .withColumn("_g", F.floor((F.col("_pos") - 1) / n)).persist()
+        complete = numbered.groupBy("_g").agg(F.count(F.lit(1)).alias("sightings"), F.sum("speed").alias("speed_sum")) \
+            .filter(F.col("sightings") == n)
+        groups.write_batch(complete.select((F.col("_g") + 1 + done).cast("long").alias("group_no"), "sightings",
+                                           "speed_sum"), batch_id)
+        full = numbered.agg(F.count(F.lit(1))).first()[0] // n
+        left = numbered.filter(F.col("_g") >= full).drop("_pos", "_g").withColumn("groups_done", F.lit(done + full).cast("long"))
+        if left.isEmpty():
+            left = s.createDataFrame([(None, None, None, None, None, done + full)],
+                                     "ingest_time timestamp, action_time long, car string, camera_id string, "
+                                     "speed double, groups_done long")
+        left.write.mode("overwrite").parquet(_batch_path(carry_root, batch_id))
+        numbered.unpersist()
+    return start(once, write, checkpoint, "append", trigger)
+
+
+def late_event_tagging(spark, sources, sink, checkpoint, trigger=None, max_files=None,
+                       size_ms: int = 5000, delay_ms: int = 2000):
+    """Rows whose 5-second window closed before they arrived go to `<sink>/late`, the
+    others to `<sink>/on_time`. The high-water mark (largest event time seen) is stored per
+    batch id, so a replayed batch sees the same mark."""
+    events = shop.shop_events(_read(spark, sources, "browse_events", max_files)).filter(F.col("ts").isNotNull())
+    on_time, late, marks = AppendTable(f"{sink}/on_time"), AppendTable(f"{sink}/late"), f"{sink}/marks"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        prev = _previous(s, marks, batch_id)
+        mark = None if prev is None else prev.first()["mark"]
+        e = df.withColumn("_ms", F.unix_millis("ts"))
+        arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
+        m = max_before(e, "_ms", arrival, arrival_buckets(), "_seen").withColumn(
+            "_seen", F.greatest(F.col("_seen"), F.lit(mark).cast("long")))
+        ws = (F.floor(F.col("_ms") / size_ms) * size_ms).cast("long")
+        tagged = m.select("topic_partition", "kafka_offset", "order_id", "event_type", F.col("ts").alias("event_ts"),
+                          F.timestamp_millis(ws).alias("window_start"),
+                          F.coalesce(ws + size_ms <= F.col("_seen") - delay_ms, F.lit(False)).alias("is_late")).persist()
+        on_time.write_batch(tagged.filter(~F.col("is_late")), batch_id)
+        late.write_batch(tagged.filter("is_late"), batch_id)
+        top = e.agg(F.max("_ms")).first()[0]
+        new_mark = max(x for x in (mark, top) if x is not None) if (mark is not None or top is not None) else None
+        s.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite").parquet(_batch_path(marks, batch_id))
+        tagged.unpersist()
+    return start(events, write, checkpoint, "append", trigger)
+
+
+def per_batch_counts(spark, sources, sink, checkpoint, trigger=None, max_files=None):
+    """Word counts of each micro-batch alone (no state between batches), tagged with the batch id."""
+    docs = _read(spark, sources, "documents", max_files)
+    target = AppendTable(sink)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        target.write_batch(text.per_batch_counts_frame(df, F.lit(batch_id).cast("long")), batch_id)
+    return start(docs, write, checkpoint, "append", trigger or {"processingTime": "5 seconds"})
+
+
+def order_lines_with_headers(spark, sources, sink, checkpoint, trigger=None, max_files=None):
+    """Line-header window join recomputed for the orders each batch touched, so a header
+    or line arriving late still meets its partner."""
+    changes = _read(spark, sources, "order_changes", max_files)
+    rows = orders.change_rows(orders.decode_envelopes(changes))
+    keyed = rows.withColumn("_order", F.coalesce(F.expr("try_cast(_row['order_id'] as bigint)"),
+                                                 F.expr("try_cast(_row['oid'] as bigint)")))
+    return _per_key(spark, keyed.filter(F.col("_order").isNotNull()), "_order",
+                    lambda h: orders.order_lines_join(h).withColumn("_order", F.col("order_id")),
+                    sink, checkpoint, trigger)
+
+
+JOBS.update({
+    "global_count_windows": global_count_windows,
+    "late_event_tagging": late_event_tagging,
+    "per_batch_counts": per_batch_counts,
+    "order_lines_with_headers": order_lines_with_headers,
+})

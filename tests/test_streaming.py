@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import app_events, enforcement, feeds, shop, text, traffic, vehicles, weblogs
+from eventide.plans import app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, weblogs
 from eventide.streaming import jobs
 from eventide.streaming.recompute import read_results
 from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic
@@ -116,3 +116,35 @@ def test_stateful_replay(spark, data_root, tmp_path, job, streamed, static, batc
         got = read_results(spark, f"{sink}/results", KEYS[job])
     want = batch(spark, data)
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_global_count_windows_carry(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/sightings.parquet", str(tmp_path / "src"), "ingest_time", 5)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.global_count_windows(spark, {"sightings": src}, sink, ckpt, max_files=1).awaitTermination()
+    got = AppendTable(sink + "/groups").read(spark)
+    want = traffic.global_count_windows(spark, data)
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_late_event_tagging_stream(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/browse_events.parquet", str(tmp_path / "src"),
+                           ["kafka_time", "topic_partition", "kafka_offset"], 4)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.late_event_tagging(spark, {"browse_events": src}, sink, ckpt, max_files=1).awaitTermination()
+    got = AppendTable(sink + "/on_time").read(spark).unionByName(AppendTable(sink + "/late").read(spark))
+    want = shop.late_event_tagging(spark, data)
+    # copies of a message may fall in different files; the stream keeps the first copy
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_order_lines_with_headers_stream(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/order_changes.parquet", str(tmp_path / "src"), "kafka_time", 4)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.order_lines_with_headers(spark, {"order_changes": src}, sink, ckpt, max_files=1).awaitTermination()
+    got = read_results(spark, sink + "/results", "_order")
+    want = orders.order_lines_with_headers(spark, data)
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
