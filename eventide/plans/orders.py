@@ -155,7 +155,12 @@ def order_lines_with_header_fallback_frame(changes: DataFrame, size_ms: int = 50
     env = decode_envelopes(changes)
     arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
     seen = max_before(env.filter(F.col("es").isNotNull()), "es", arrival, arrival_buckets(), "_seen_max")
-    rows = change_rows(seen, extra=("_seen_max",))
+    return fallback_join(change_rows(seen, extra=("_seen_max",)), size_ms, delay_ms)
+
+
+def fallback_join(rows: DataFrame, size_ms: int = 5000, delay_ms: int = 2000) -> DataFrame:
+    """The line-header join with snapshot fallback over change rows that carry `_seen_max`
+    (the largest event time that had arrived before their envelope)."""
     lines = rows.filter(F.col("table") == LINE).select(
         "topic_partition", "kafka_offset", "pos",
         _get("id", "bigint").alias("line_id"), _get("order_id", "bigint").alias("order_id"),

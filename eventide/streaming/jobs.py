@@ -555,3 +555,42 @@ JOBS.update({
     "per_batch_counts": per_batch_counts,
     "order_lines_with_headers": order_lines_with_headers,
 })
+
+
+def order_lines_with_header_fallback(spark, sources, sink, checkpoint, trigger=None, max_files=None,
+                                     size_ms: int = 5000, delay_ms: int = 2000):
+    """Lines are tagged late at arrival against the stored high-water mark (late lines
+    also go to `<sink>/late`, the side output); the join with fallback is then recomputed
+    for the orders each batch touched, over their stored history."""
+    from eventide.streaming.recompute import History
+    env = orders.decode_envelopes(_read(spark, sources, "order_changes", max_files))
+    marks, late = f"{sink}/marks", AppendTable(f"{sink}/late")
+    history = History(f"{sink}/history", "_order")
+    results = KeyedTable(f"{sink}/results", ["_order"])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        prev = _previous(s, marks, batch_id)
+        mark = None if prev is None else prev.first()["mark"]
+        arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
+        seen = max_before(df.filter(F.col("es").isNotNull()), "es", arrival, arrival_buckets(), "_seen_max") \
+            .withColumn("_seen_max", F.greatest(F.col("_seen_max"), F.lit(mark).cast("long")))
+        rows = orders.change_rows(seen, extra=("_seen_max",)).withColumn(
+            "_order", F.coalesce(F.expr("try_cast(_row['order_id'] as bigint)"), F.expr("try_cast(_row['oid'] as bigint)")))
+        rows = rows.filter(F.col("_order").isNotNull()).persist()
+        late_lines = orders.fallback_join(rows.filter(F.col("table") == orders.LINE), size_ms, delay_ms) \
+            .filter("is_late").select("line_id", "order_id")
+        late.write_batch(late_lines, batch_id)
+        history.append(rows, batch_id)
+        out = orders.fallback_join(history.for_keys(rows, batch_id), size_ms, delay_ms).withColumn("_order", F.col("order_id"))
+        cols = [c for c in out.columns if c != "_order"]
+        packed = out.groupBy("_order").agg(F.collect_list(F.struct(*cols)).alias("rows"))
+        results.write_batch(rows.select("_order").distinct().join(packed, "_order", "left"), batch_id)
+        top = df.agg(F.max("es")).first()[0]
+        new_mark = max([x for x in (mark, top) if x is not None], default=None)
+        s.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite").parquet(_batch_path(marks, batch_id))
+        rows.unpersist()
+    return start(env, write, checkpoint, "append", trigger)
+
+
+JOBS["order_lines_with_header_fallback"] = order_lines_with_header_fallback

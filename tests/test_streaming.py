@@ -148,3 +148,14 @@ def test_order_lines_with_headers_stream(spark, data_root, tmp_path):
     got = read_results(spark, sink + "/results", "_order")
     want = orders.order_lines_with_headers(spark, data)
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_order_fallback_stream(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/order_changes.parquet", str(tmp_path / "src"),
+                           ["kafka_time", "topic_partition", "kafka_offset"], 4)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.order_lines_with_header_fallback(spark, {"order_changes": src}, sink, ckpt, max_files=1).awaitTermination()
+    got = read_results(spark, sink + "/results", "_order").filter("line_id is not null or order_id is not null")
+    want = orders.order_lines_with_header_fallback(spark, data)
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
