@@ -1,12 +1,14 @@
-"""Order-dependent computations without funnelling a whole table into one task.
-
-A global order (row numbers, prefix maxima over an arrival order) is computed in two
-levels. The caller names coarse *buckets*: columns that are a prefix of the order (for
-an arrival order, the arrival second). Level one aggregates per bucket (a table whose
-size is bounded by the number of buckets, not by the data) and takes prefix sums or
-maxima over it; level two numbers rows inside each bucket with a window partitioned by
-the bucket. Everything is a deterministic function of the data, so recomputing a lost
-partition gives the same answer.
+"""Order-dependent computations without funnelling a whole table, or a whole hot key,
+into one task.
+
+Row numbers, prefix maxima and running sums in an order are computed in two levels. The
+caller names coarse *buckets*: columns that are a prefix of the order (for an arrival
+order, the arrival second or hour). Level one aggregates per (partition key, bucket), a
+table whose size is bounded by the number of buckets and not by the rows, and takes the
+prefix over it; level two works inside each (partition key, bucket) with an ordinary
+window. A key holding a third of all rows is therefore spread over its buckets. Every
+step is a deterministic function of the data, so recomputing a lost partition gives the
+same answer.
 """
 
 from __future__ import annotations
@@ -27,40 +29,68 @@ def _bucketed(df: DataFrame, buckets: Sequence[Bucket]) -> tuple[DataFrame, list
     return out, names, order
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the per-bucket summary back, null keys matching null keys."""
+    renamed = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
+                             *[c for c in summary.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
+    return rows.join(renamed, cond, "inner").drop(*[f"_s_{k}" for k in keys])
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], buckets: Sequence[Bucket],
-                      name: str = "row_no") -> DataFrame:
-    """Number rows 1..N in `order` over the whole table.
+                      name: str = "row_no", partition: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..N in `order` (within each `partition` key, or over the whole table).
 
     `order` must be a total order and must begin with the buckets' order.
     """
+    part = list(partition)
     b, names, border = _bucketed(df, buckets)
-    sizes = b.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(*names, F.coalesce(
-        F.sum("_rows").over(Window.orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)),
+    sizes = b.groupBy(*part, *names).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select(*part, *names, F.coalesce(
+        F.sum("_rows").over(Window.partitionBy(*part).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(*names).orderBy(*order)
-    return (b.join(offsets, names, "inner")
+    local = Window.partitionBy(*part, *names).orderBy(*order)
+    return (_join_summary(b, offsets, part + names)
             .withColumn(name, (F.row_number().over(local) + F.col("_offset")).cast("long"))
             .drop("_offset", *names))
 
 
 def max_before(df: DataFrame, value: str, order: Sequence[Column], buckets: Sequence[Bucket],
-               name: str) -> DataFrame:
-    """Add `name` = the largest `value` among rows strictly earlier in `order` (null for the first).
-
-    The running maximum inside each bucket is combined with the maximum of all earlier
-    buckets, taken over the per-bucket summary.
-    """
+               name: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Add `name` = the largest `value` among rows strictly earlier in `order` (within the
+    partition key); null for the first row."""
+    part = list(partition)
     b, names, border = _bucketed(df, buckets)
-    per_bucket = b.groupBy(*names).agg(F.max(value).alias("_bucket_max"))
-    earlier = per_bucket.select(*names, F.max("_bucket_max").over(
-        Window.orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_max"))
-    local = Window.partitionBy(*names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (b.join(earlier, names, "inner")
+    per_bucket = b.groupBy(*part, *names).agg(F.max(value).alias("_bucket_max"))
+    earlier = per_bucket.select(*part, *names, F.max("_bucket_max").over(
+        Window.partitionBy(*part).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_max"))
+    local = Window.partitionBy(*part, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (_join_summary(b, earlier, part + names)
             .withColumn(name, F.greatest(F.max(value).over(local), F.col("_earlier_max")))
             .drop("_earlier_max", *names))
 
 
+def sum_through(df: DataFrame, value: str, order: Sequence[Column], buckets: Sequence[Bucket],
+                name: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Add `name` = the sum of `value` over this row and all earlier rows in `order`
+    (within the partition key); nulls add nothing, and the sum is null until a value appears."""
+    part = list(partition)
+    b, names, border = _bucketed(df, buckets)
+    per_bucket = b.groupBy(*part, *names).agg(F.sum(value).alias("_bucket_sum"))
+    earlier = per_bucket.select(*part, *names, F.sum("_bucket_sum").over(
+        Window.partitionBy(*part).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_sum"))
+    local = Window.partitionBy(*part, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = F.sum(value).over(local)
+    total = F.when(inside.isNull() & F.col("_earlier_sum").isNull(), F.lit(None)).otherwise(
+        F.coalesce(inside, F.lit(0)) + F.coalesce(F.col("_earlier_sum"), F.lit(0)))
+    return (_join_summary(b, earlier, part + names).withColumn(name, total).drop("_earlier_sum", *names))
+
+
 def arrival_buckets(ts: str = "kafka_time", unit: str = "second") -> list[Bucket]:
     """Buckets for an arrival order that starts with timestamp `ts`."""
     return [("_arrival_bucket", F.date_trunc(unit, F.col(ts)), True)]
+
+
+def time_buckets(ts: Column, unit: str = "hour", name: str = "_time_bucket") -> list[Bucket]:
+    """Buckets for an order that starts with the timestamp expression `ts`, nulls first."""
+    return [(name, F.date_trunc(unit, ts), True)]

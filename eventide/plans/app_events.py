@@ -87,12 +87,17 @@ select 'event_province', event, province, count(*) from a where event is not nul
 
 
 def new_device_flags_frame(messages: DataFrame) -> DataFrame:
+    """The first startup per (device type, device) is found by a partial aggregation (min
+    of the ordering key), then joined back, so a busy device is reduced map-side."""
     d = decode_access(messages).filter(
         F.col("parsed") & F.col("device").isNotNull() & F.col("deviceType").isNotNull() & F.col("time").isNotNull()
         & (F.col("event") == "startup"))
-    w = Window.partitionBy("deviceType", "device").orderBy("time", "topic_partition", "kafka_offset")
-    return d.select(F.col("deviceType").alias("device_type"), "device", "time", "topic_partition", "kafka_offset",
-                    (F.row_number().over(w) == 1).alias("is_new"))
+    first = d.groupBy("deviceType", "device").agg(F.min(F.struct("time", "topic_partition", "kafka_offset"))
+                                                   .alias("_first"))
+    j = d.join(first, ["deviceType", "device"])
+    is_new = F.struct("time", "topic_partition", "kafka_offset") == F.col("_first")
+    return j.select(F.col("deviceType").alias("device_type"), "device", "time", "topic_partition", "kafka_offset",
+                    is_new.alias("is_new"))
 
 
 def new_device_flags(spark: SparkSession, data_dir: str) -> DataFrame:

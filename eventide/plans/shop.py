@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import LOCAL_ZONE, local_to_utc, normalize_event_time, utc_to_local_text
 from eventide.operators.detectors import transition_status, transition_times
-from eventide.operators.ordering import arrival_buckets, max_before
+from eventide.operators.ordering import arrival_buckets, max_before, sum_through
 from eventide.operators.windows import window_aggregate
 from eventide.sources.messages import once_per_message
 from eventide.sources.tables import load
@@ -201,13 +201,15 @@ def event_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_user_spend_frame(events: DataFrame) -> DataFrame:
-    e = shop_events(events).filter(F.col("event_type") == "pay")
-    w = (Window.partitionBy("user_id")
-         .orderBy(F.asc_nulls_last("ts"), "kafka_time", "topic_partition", "kafka_offset")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    total = F.coalesce(F.sum(F.col("product_price").cast("long")).over(w), F.lit(0)).cast("long")
-    return e.select("topic_partition", "kafka_offset", "user_id", "event_time", "product_price",
-                    total.alias("running_total"))
+    """Running sums per user, in two levels over (user, hour) buckets of the order."""
+    e = shop_events(events).filter(F.col("event_type") == "pay").withColumn(
+        "_price", F.col("product_price").cast("long"))
+    order = [F.asc_nulls_last("ts"), F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
+    buckets = [("_late", F.col("ts").isNull(), True),
+               ("_hour", F.date_trunc("hour", F.coalesce(F.col("ts"), F.col("kafka_time"))), True)]
+    summed = sum_through(e, "_price", order, buckets, "_total", partition=["user_id"])
+    return summed.select("topic_partition", "kafka_offset", "user_id", "event_time", "product_price",
+                         F.coalesce(F.col("_total"), F.lit(0)).cast("long").alias("running_total"))
 
 
 def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import broadcast_if_bounded, interval_join, latest_per_key
-from eventide.operators.ordering import arrival_buckets, global_row_number
+from eventide.operators.ordering import arrival_buckets, global_row_number, max_before, sum_through, time_buckets
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import count_windows, window_aggregate
+from eventide.operators.windows import window_aggregate
 from eventide.sources.tables import load
 
 SIGHTING_ID = ["area_id", "road_id", "monitor_id", "camera_id", "action_time", "car", "speed"]
@@ -259,10 +259,12 @@ def arrival_order(*tail: str):
 
 
 def cloned_plate_alerts_frame(s: DataFrame, within_ms: int = 10_000) -> DataFrame:
+    """previous_time is a prefix maximum per car in arrival order, computed over
+    (car, arrival minute) buckets so a plate with very many sightings is spread out."""
     once = sightings_once(s)
-    w = Window.partitionBy("car").orderBy(*arrival_order("action_time", "camera_id", "speed")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prev = once.withColumn("previous_time", F.max("action_time").over(w))
+    order = arrival_order("action_time", "camera_id", "speed")
+    prev = max_before(once, "action_time", order, arrival_buckets("ingest_time", "minute"), "previous_time",
+                      partition=["car"])
     gap = F.abs(F.col("action_time") - F.col("previous_time"))
     return (prev.filter(F.col("previous_time").isNotNull() & (gap < within_ms))
             .select("car", "action_time", "previous_time", gap.alias("gap_ms"), "monitor_id", "camera_id", "speed"))
@@ -350,11 +352,17 @@ def sightings_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions and count windows ------------------------------------------------------
 
 def car_sessions_frame(s: DataFrame, gap_ms: int = 5_000) -> DataFrame:
+    """A session starts where a sighting follows the car's previous one by more than the
+    gap. The previous time and the running session number are two-level computations
+    over (car, minute) buckets, so a car with very many sightings is spread out."""
     once = sightings_once(s)
-    w = Window.partitionBy("car").orderBy("action_time")
-    flagged = once.withColumn("_new", F.coalesce(
-        (F.col("action_time") - F.lag("action_time").over(w) > gap_ms).cast("int"), F.lit(1)))
-    sessions = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    order = [F.asc("action_time"), F.asc_nulls_first("camera_id"), F.asc_nulls_first("speed"),
+             F.asc_nulls_first("monitor_id")]
+    buckets = time_buckets(F.col("ts"), "minute")
+    prev = max_before(once, "action_time", order, buckets, "_prev", partition=["car"])
+    flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("action_time") - F.col("_prev") > gap_ms),
+                                             1).otherwise(0))
+    sessions = sum_through(flagged, "_new", order, buckets, "_sid", partition=["car"])
     out = sessions.groupBy("car", "_sid").agg(
         F.min("action_time").alias("_first"), F.max("action_time").alias("_last"),
         F.count(F.lit(1)).alias("sightings"), F.sum("speed").alias("speed_sum"),
@@ -380,13 +388,16 @@ from g group by car, sid
 
 
 def car_count_windows_frame(s: DataFrame, n: int = 5) -> DataFrame:
+    """Positions per car in arrival order come from two-level row numbers over (car,
+    arrival minute) buckets; groups of n positions are then an ordinary aggregation."""
     once = sightings_once(s)
     order = arrival_order("action_time", "camera_id", "speed")
-    pos = F.struct(F.col("ingest_time"), F.col("action_time"), F.col("camera_id"), F.col("speed"))
-    out = count_windows(once, ["car"], order, n, [
-        F.sum("speed").alias("speed_sum"),
-        F.min_by("action_time", pos).alias("first_time"), F.max_by("action_time", pos).alias("last_time")])
-    return out.select("car", F.col("group_no").cast("long").alias("group_no"), "speed_sum", "first_time", "last_time")
+    numbered = global_row_number(once, order, arrival_buckets("ingest_time", "minute"), "_pos", partition=["car"])
+    grouped = numbered.withColumn("group_no", (F.floor((F.col("_pos") - 1) / n) + 1).cast("long"))
+    out = grouped.groupBy("car", "group_no").agg(
+        F.count(F.lit(1)).alias("_size"), F.sum("speed").alias("speed_sum"),
+        F.min_by("action_time", "_pos").alias("first_time"), F.max_by("action_time", "_pos").alias("last_time"))
+    return out.filter(F.col("_size") == n).select("car", "group_no", "speed_sum", "first_time", "last_time")
 
 
 def car_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:

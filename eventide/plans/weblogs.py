@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from eventide.functions.ip import ipv4_to_number
 from eventide.functions.times import local_to_utc
 from eventide.operators.joins import range_lookup
+from eventide.operators.ordering import global_row_number, time_buckets
 from eventide.operators.windows import window_aggregate
 from eventide.sources.logs import access_requests, lines_once, marker_requests, url_requests
 from eventide.sources.tables import load
@@ -244,12 +245,15 @@ select substr(lt, 1, 10)::date "day", js->>'$.url' url, count(*) score from ur w
 
 
 def url_count_time_series_frame(logs: DataFrame, metric: str = "metric") -> DataFrame:
-    """Running request count per sanitised URL tag, one point per request."""
+    """Running request count per sanitised URL tag, one point per request; a popular URL
+    is numbered in two levels over (tag, hour) buckets."""
     r = url_requests(logs).filter(F.col("log_time").isNotNull())
     tagged = r.withColumn("tag_type", F.translate(F.col("req.url"), ":%()", "----"))
-    w = Window.partitionBy("tag_type").orderBy("log_time", "file_name", "line_no")
-    return tagged.select(F.lit(metric).alias("metric"), "tag_type", F.col("log_time").alias("ts"),
-                         F.row_number().over(w).cast("long").alias("value"), "file_name", "line_no")
+    order = [F.asc("log_time"), F.asc("file_name"), F.asc("line_no")]
+    numbered = global_row_number(tagged, order, time_buckets(F.col("log_time"), "hour"), "value",
+                                 partition=["tag_type"])
+    return numbered.select(F.lit(metric).alias("metric"), "tag_type", F.col("log_time").alias("ts"), "value",
+                           "file_name", "line_no")
 
 
 def url_count_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
