@@ -94,3 +94,48 @@ def arrival_buckets(ts: str = "kafka_time", unit: str = "second") -> list[Bucket
 def time_buckets(ts: Column, unit: str = "hour", name: str = "_time_bucket") -> list[Bucket]:
     """Buckets for an order that starts with the timestamp expression `ts`, nulls first."""
     return [(name, F.date_trunc(unit, ts), True)]
+
+
+def previous_row(df: DataFrame, cols: Sequence[str], order: Sequence[str], buckets: Sequence[Bucket],
+                 name: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Add struct `name` holding `cols` of the previous row in ascending `order` (column
+    names, nulls first) within the partition key; null for the first row.
+
+    Inside a bucket this is `lag`; the first row of a bucket takes the last row of the
+    nearest earlier non-empty bucket from the per-bucket summary.
+    """
+    part = list(partition)
+    b, names, border = _bucketed(df, buckets)
+    payload = F.struct(*[F.col(c) for c in cols])
+    rank = F.struct(*[F.col(c) for c in order])
+    per_bucket = b.groupBy(*part, *names).agg(F.max_by(payload, rank).alias("_bucket_last"))
+    earlier = per_bucket.select(*part, *names, F.last("_bucket_last", ignorenulls=True).over(
+        Window.partitionBy(*part).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_last"))
+    local = Window.partitionBy(*part, *names).orderBy(*[F.asc_nulls_first(c) for c in order])
+    return (_join_summary(b, earlier, part + names)
+            .withColumn(name, F.coalesce(F.lag(payload).over(local), F.col("_earlier_last")))
+            .drop("_earlier_last", *names))
+
+
+def next_rows(df: DataFrame, cols: Sequence[str], order: Sequence[str], buckets: Sequence[Bucket],
+              n: int, name: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Add array `name` of up to n structs of `cols` from the rows that follow in ascending
+    `order` within the partition key.
+
+    Inside a bucket these are `lead`s; rows near a bucket's end continue with the first
+    rows of the next non-empty buckets (at most n buckets are needed), taken from the
+    per-bucket summary of each bucket's first n rows.
+    """
+    part = list(partition)
+    b, names, border = _bucketed(df, buckets)
+    payload = F.struct(*[F.col(c) for c in cols])
+    keyed = F.struct(F.struct(*[F.col(c) for c in order]).alias("k"), payload.alias("v"))
+    firsts = b.groupBy(*part, *names).agg(
+        F.transform(F.slice(F.sort_array(F.collect_list(keyed)), 1, n), lambda x: x["v"]).alias("_firsts"))
+    following = firsts.select(*part, *names, F.slice(F.flatten(F.collect_list("_firsts").over(
+        Window.partitionBy(*part).orderBy(*border).rowsBetween(1, n))), 1, n).alias("_following"))
+    local = Window.partitionBy(*part, *names).orderBy(*[F.asc_nulls_first(c) for c in order])
+    leads = F.filter(F.array(*[F.lead(payload, i).over(local) for i in range(1, n + 1)]), lambda x: x.isNotNull())
+    return (_join_summary(b, following, part + names)
+            .withColumn(name, F.slice(F.concat(leads, F.coalesce(F.col("_following"), F.array())), 1, n))
+            .drop("_following", *names))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def windowed(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -29,11 +29,13 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
                       *[F.col(k) for k in keys], *[c for c in out.columns if c not in ("_w", *keys)])
 
 
-def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
+def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets, n: int,
                   aggs: Sequence[Column], group_name: str = "group_no") -> DataFrame:
     """Cut each key's rows, in `order`, into consecutive groups of `n` and aggregate every
-    complete group; an incomplete last group is never emitted."""
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    numbered = df.withColumn("_pos", pos).withColumn(group_name, F.floor((F.col("_pos") - 1) / n) + 1)
-    out = numbered.groupBy(*keys, group_name).agg(F.count(F.lit(1)).alias("_size"), *aggs)
+    complete group; an incomplete last group is never emitted. Positions come from
+    two-level row numbers over (key, bucket), see ordering.global_row_number."""
+    from eventide.operators.ordering import global_row_number
+    numbered = global_row_number(df, order, buckets, "_pos", partition=keys)
+    grouped = numbered.withColumn(group_name, (F.floor((F.col("_pos") - 1) / n) + 1).cast("long"))
+    out = grouped.groupBy(*keys, group_name).agg(F.count(F.lit(1)).alias("_size"), *aggs)
     return out.filter(F.col("_size") == n).drop("_size")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.operators.joins import interval_join
+from eventide.operators.ordering import previous_row, sum_through
 from eventide.sources.tables import load
 
 
@@ -106,6 +107,7 @@ def violation_response_reconcile_frame(violations: DataFrame, police: DataFrame,
     The walk that holds at most one waiting row is equivalent to: link each row to its
     predecessor when they are of different sides and less than the timeout apart; in each
     run of linked rows pair positions 1-2, 3-4, ...; any row left alone is unmatched.
+    Predecessors and run numbers are two-level computations over (car, minute) buckets.
     """
     v = timed_violations(violations).select(
         "car", F.lit(0).alias("_side"), F.col("violation_time").alias("_t"), "violation", "violation_time", "detail",
@@ -115,12 +117,14 @@ def violation_response_reconcile_frame(violations: DataFrame, police: DataFrame,
         F.lit(None).cast("long").alias("violation_time"), F.lit(None).cast("string").alias("detail"),
         "police_id", "police_time")
     seq = v.unionByName(p)
-    w = Window.partitionBy("car").orderBy("_t", "_side", "violation", "detail", "police_id")
-    linked = ((F.lag("_side").over(w) != F.col("_side")) & (F.col("_t") - F.lag("_t").over(w) < timeout_ms))
-    runs = seq.withColumn("_run_start", F.when(linked, 0).otherwise(1)) \
-        .withColumn("_run", F.sum("_run_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pos = runs.withColumn("_pos", F.row_number().over(Window.partitionBy("car", "_run").orderBy(
-        "_t", "_side", "violation", "detail", "police_id")))
+    order = ["_t", "_side", "violation", "detail", "police_id"]
+    buckets = [("_minute", F.floor(F.col("_t") / 60_000), True)]
+    prev = previous_row(seq, ["_side", "_t"], order, buckets, "_prev", partition=["car"])
+    linked = (F.col("_prev._side") != F.col("_side")) & (F.col("_t") - F.col("_prev._t") < timeout_ms)
+    starts = prev.withColumn("_run_start", F.when(linked, 0).otherwise(1))
+    runs = sum_through(starts, "_run_start", [F.asc_nulls_first(c) for c in order], buckets, "_run",
+                       partition=["car"])
+    pos = runs.withColumn("_pos", F.row_number().over(Window.partitionBy("car", "_run").orderBy(*order)))
     pairs = pos.withColumn("_pair", F.floor((F.col("_pos") - 1) / 2))
     out = pairs.groupBy("car", "_run", "_pair").agg(
         F.count(F.lit(1)).alias("_n"), F.max("violation").alias("violation"),

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import broadcast_if_bounded, interval_join, latest_per_key
-from eventide.operators.ordering import arrival_buckets, global_row_number, max_before, sum_through, time_buckets
+from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, sum_through,
+                                         time_buckets)
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import window_aggregate
+from eventide.operators.windows import count_windows, window_aggregate
 from eventide.sources.tables import load
 
 SIGHTING_ID = ["area_id", "road_id", "monitor_id", "camera_id", "action_time", "car", "speed"]
@@ -289,11 +290,11 @@ def dangerous_driving_alerts_frame(s: DataFrame, limits: DataFrame, factor: floa
                                    default: float = 10.0, within_ms: int = 5_000) -> DataFrame:
     limited = with_limit(sightings_once(s), limits, default)
     fast = limited.filter(F.col("speed") > F.col("limit_speed") * factor)
-    w = Window.partitionBy("car").orderBy("action_time", "camera_id", "speed")
-    seq = (fast.withColumn("second_time", F.lead("action_time", 1).over(w))
-           .withColumn("third_time", F.lead("action_time", 2).over(w))
-           .withColumn("second_monitor_id", F.lead("monitor_id", 1).over(w))
-           .withColumn("third_monitor_id", F.lead("monitor_id", 2).over(w)))
+    nxt = next_rows(fast, ["action_time", "monitor_id"], ["action_time", "camera_id", "speed"],
+                    time_buckets(F.col("ts"), "minute"), 2, "_next", partition=["car"])
+    second, third = F.get(F.col("_next"), 0), F.get(F.col("_next"), 1)
+    seq = (nxt.withColumn("second_time", second["action_time"]).withColumn("third_time", third["action_time"])
+           .withColumn("second_monitor_id", second["monitor_id"]).withColumn("third_monitor_id", third["monitor_id"]))
     hits = seq.filter(F.col("third_time").isNotNull() & (F.col("third_time") - F.col("action_time") < within_ms))
     return hits.select("car", F.col("action_time").alias("first_time"), "second_time", "third_time",
                        F.col("monitor_id").alias("first_monitor_id"), "second_monitor_id", "third_monitor_id")
@@ -392,12 +393,11 @@ def car_count_windows_frame(s: DataFrame, n: int = 5) -> DataFrame:
     arrival minute) buckets; groups of n positions are then an ordinary aggregation."""
     once = sightings_once(s)
     order = arrival_order("action_time", "camera_id", "speed")
-    numbered = global_row_number(once, order, arrival_buckets("ingest_time", "minute"), "_pos", partition=["car"])
-    grouped = numbered.withColumn("group_no", (F.floor((F.col("_pos") - 1) / n) + 1).cast("long"))
-    out = grouped.groupBy("car", "group_no").agg(
-        F.count(F.lit(1)).alias("_size"), F.sum("speed").alias("speed_sum"),
-        F.min_by("action_time", "_pos").alias("first_time"), F.max_by("action_time", "_pos").alias("last_time"))
-    return out.filter(F.col("_size") == n).select("car", "group_no", "speed_sum", "first_time", "last_time")
+    pos = F.struct("ingest_time", "action_time", "camera_id", "speed")
+    out = count_windows(once, ["car"], order, arrival_buckets("ingest_time", "minute"), n, [
+        F.sum("speed").alias("speed_sum"), F.min_by("action_time", pos).alias("first_time"),
+        F.max_by("action_time", pos).alias("last_time")])
+    return out.select("car", "group_no", "speed_sum", "first_time", "last_time")
 
 
 def car_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:

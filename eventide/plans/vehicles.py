@@ -6,10 +6,11 @@ copies count once, unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import local_date
 from eventide.operators.joins import latest_per_key
+from eventide.operators.ordering import next_rows, time_buckets
 from eventide.sources.tables import load
 
 REPORT_COLS = ["sim_no", "plate_no", "send_time", "online", "latitude", "longitude", "velocity", "direction",
@@ -66,8 +67,9 @@ def vehicle_inactivity_alerts_frame(reports: DataFrame, gap_ms: int = 180_000) -
     r = known_reports(reports)
     moments = latest_per_key(r, ["sim_no", "send_time"], ["ingest_time", "mileage"],
                              ["plate_no", "latitude", "longitude"])
-    w = Window.partitionBy("sim_no").orderBy("send_time")
-    nxt = moments.withColumn("next_send_time", F.lead("send_time").over(w))
+    buckets = time_buckets(F.timestamp_millis("send_time"), "hour")
+    nxt = next_rows(moments, ["send_time"], ["send_time"], buckets, 1, "_next", partition=["sim_no"]) \
+        .withColumn("next_send_time", F.get(F.col("_next"), 0)["send_time"])
     silent = nxt.filter(F.col("next_send_time").isNull() | (F.col("next_send_time") - F.col("send_time") > gap_ms))
     return silent.select("sim_no", "plate_no", F.col("send_time").alias("last_send_time"), "next_send_time",
                          "latitude", "longitude")

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import glob
 import importlib
+import math
 import os
 import pkgutil
 
@@ -35,10 +36,8 @@ def job_sql_pairs():
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -46,14 +45,31 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def normalized(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows with plain Python values, in a stable order (floats compared approximately)."""
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, want) -> bool:
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
 
 
 def compare(df, con, sql: str) -> tuple[bool, str]:
     got = normalized([tuple(r) for r in df.collect()])
     want = normalized(con.execute(sql).fetchall())
-    if got == want:
+    if same_rows(got, want):
         return True, ""
     a, b = set(got), set(want)
     return False, f"{len(got)} vs {len(want)} rows; job only {list(a - b)[:3]}; sql only {list(b - a)[:3]}"

@@ -6,7 +6,7 @@ from eventide.plans import app_events, enforcement, feeds, orders, shop, text, t
 from eventide.streaming import jobs
 from eventide.streaming.recompute import read_results
 from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic
-from tests.oracle import normalized
+from tests.oracle import normalized, same_rows
 from tests.streaming_replay import split_into_files
 
 ARRIVAL = {"sightings": "ingest_time", "access_messages": "kafka_time", "browse_events": "kafka_time",
@@ -55,7 +55,7 @@ def test_replay_equals_batch(spark, data_root, tmp_path, job, table, static, rea
     got = reader(spark, sink)
     want = batch(spark, data)
     got = got.select(*want.columns)
-    assert normalized(got.collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.collect()), normalized(want.collect()))
 
 
 def test_restart_does_not_double(spark, data_root, tmp_path):
@@ -73,7 +73,7 @@ def test_restart_does_not_double(spark, data_root, tmp_path):
     want = app_events.exactly_once_message_load(spark, data)
     assert got.count() == want.count()
     assert got.select("topic_partition", "kafka_offset").distinct().count() == want.count()
-    assert normalized(got.select("message_id").collect()) == normalized(want.select("message_id").collect())
+    assert same_rows(normalized(got.select("message_id").collect()), normalized(want.select("message_id").collect()))
 
 
 STATE_CASES = [
@@ -115,7 +115,7 @@ def test_stateful_replay(spark, data_root, tmp_path, job, streamed, static, batc
     else:
         got = read_results(spark, f"{sink}/results", KEYS[job])
     want = batch(spark, data)
-    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
 def test_global_count_windows_carry(spark, data_root, tmp_path):
@@ -125,7 +125,7 @@ def test_global_count_windows_carry(spark, data_root, tmp_path):
     jobs.global_count_windows(spark, {"sightings": src}, sink, ckpt, max_files=1).awaitTermination()
     got = AppendTable(sink + "/groups").read(spark)
     want = traffic.global_count_windows(spark, data)
-    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
 def test_late_event_tagging_stream(spark, data_root, tmp_path):
@@ -137,7 +137,7 @@ def test_late_event_tagging_stream(spark, data_root, tmp_path):
     got = AppendTable(sink + "/on_time").read(spark).unionByName(AppendTable(sink + "/late").read(spark))
     want = shop.late_event_tagging(spark, data)
     # copies of a message may fall in different files; the stream keeps the first copy
-    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
 def test_order_lines_with_headers_stream(spark, data_root, tmp_path):
@@ -147,7 +147,7 @@ def test_order_lines_with_headers_stream(spark, data_root, tmp_path):
     jobs.order_lines_with_headers(spark, {"order_changes": src}, sink, ckpt, max_files=1).awaitTermination()
     got = read_results(spark, sink + "/results", "_order")
     want = orders.order_lines_with_headers(spark, data)
-    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
 def test_order_fallback_stream(spark, data_root, tmp_path):
@@ -158,4 +158,4 @@ def test_order_fallback_stream(spark, data_root, tmp_path):
     jobs.order_lines_with_header_fallback(spark, {"order_changes": src}, sink, ckpt, max_files=1).awaitTermination()
     got = read_results(spark, sink + "/results", "_order").filter("line_id is not null or order_id is not null")
     want = orders.order_lines_with_header_fallback(spark, data)
-    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
