@@ -18,8 +18,9 @@ ACCESS_TIME_PATTERN = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
 
 
 def lines_once(logs: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no)."""
-    return logs.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no); rows sharing them are exact copies, so a
+    whole-row distinct (a hash aggregation) is used."""
+    return logs.dropDuplicates()
 
 
 def bracket_local_time(line: Column) -> Column:

@@ -28,8 +28,10 @@ CASE_SCHEMA = ", ".join(f"`{f}` string" for f in CASE_FIELDS)
 
 
 def once_per_message(df: DataFrame) -> DataFrame:
-    """Drop exact copies of a message (same partition and offset)."""
-    return df.dropDuplicates(MESSAGE_ID)
+    """Drop copies of a message. Rows with the same partition and offset are exact copies,
+    so a whole-row distinct is used: it plans as a hash aggregation with map-side
+    reduction (keeping "any" copy per id would need a sort-based first())."""
+    return df.dropDuplicates()
 
 
 def is_json_object(value: Column) -> Column:
