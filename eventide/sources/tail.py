@@ -8,8 +8,8 @@ the next batch. Each micro-batch has one input partition per file that grew, rea
 parallel by the executors. After a restart Spark hands back the last committed offsets,
 so every file resumes exactly where it stopped.
 
-Line numbers are assigned downstream by a running count per file (`number_lines`),
-which keeps the driver from reading file contents.
+Line numbers are assigned downstream from each file's line count so far (see the
+log_tail_ingest streaming job), which keeps the driver from reading file contents.
 """
 
 from __future__ import annotations
@@ -116,12 +116,3 @@ def register(spark: SparkSession) -> None:
 def tail_lines(spark: SparkSession, root: str) -> DataFrame:
     register(spark)
     return spark.readStream.format("tail_lines").option("path", root).load()
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add 1-based `line_no` per file, continuing across micro-batches in keyed state."""
-    from eventide.streaming.state import running_total
-    ones = lines.withColumn("_one", F.lit(1))
-    out = running_total(ones, "file_name", "_one", ["byte_offset"], ["file_name", "byte_offset", "line"],
-                        total="line_no")
-    return out.select("file_name", "line_no", "line")

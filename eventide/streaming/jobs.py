@@ -439,12 +439,37 @@ JOBS.update({
 })
 
 
-def log_tail_ingest(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    """Follow the files under sources["logs"]: complete lines once each, numbered per file,
-    resuming from the byte offsets stored in the checkpoint."""
-    from eventide.sources.tail import number_lines, tail_lines
-    lines = number_lines(tail_lines(spark, sources["logs"]))
-    return _append(lines, sink, checkpoint, trigger)
+def log_tail_ingest(spark, sources, sink, checkpoint, trigger=None, max_files=None,
+                    block_bytes: int = 64 << 20) -> StreamingQuery:
+    """Follow the files under sources["logs"]: complete lines once each, resuming from the
+    byte offsets stored in the checkpoint. Line numbers continue each file's count from
+    the previous batch (a per-file carry written per batch id) and are assigned in two
+    levels over (file, byte block), so a fast-growing file is numbered in parallel."""
+    from eventide.sources.tail import tail_lines
+    lines = tail_lines(spark, sources["logs"])
+    target, counts_root = AppendTable(sink), f"{sink}_line_counts"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        prev = _previous(s, counts_root, batch_id)
+        numbered = global_row_number(df, [F.asc("byte_offset")],
+                                     [("_block", F.floor(F.col("byte_offset") / block_bytes), True)],
+                                     "_n", partition=["file_name"])
+        if prev is not None:
+            numbered = numbered.join(prev, "file_name", "left")
+        else:
+            numbered = numbered.withColumn("lines_before", F.lit(None).cast("long"))
+        out = numbered.select("file_name", (F.col("_n") + F.coalesce(F.col("lines_before"), F.lit(0))).alias("line_no"),
+                              "line").persist()
+        target.write_batch(out, batch_id)
+        batch_counts = out.groupBy("file_name").agg(F.max("line_no").alias("lines_now"))
+        carried = batch_counts if prev is None else prev.join(batch_counts, "file_name", "full")
+        totals = carried.select("file_name", F.coalesce(
+            F.col("lines_now"), F.col("lines_before") if prev is not None else F.lit(None)).cast("long")
+            .alias("lines_before"))
+        totals.write.mode("overwrite").parquet(_batch_path(counts_root, batch_id))
+        out.unpersist()
+    return start(lines, write, checkpoint, "append", trigger)
 
 
 JOBS["log_tail_ingest"] = log_tail_ingest
