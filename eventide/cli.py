@@ -50,6 +50,11 @@ def main(argv: list[str] | None = None) -> None:
         line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns if c != "report"])
         df.select("report", line.alias("value")).write.mode("overwrite").partitionBy("report").text(a.out)
         return
+    if a.job == "access_log_etl":
+        # malformed access lines are counted beside the output
+        from eventide.plans.weblogs import rejected_access_lines
+        from eventide.sources.tables import load
+        rejected_access_lines(load(spark, a.data, "server_logs")).write.mode("overwrite").json(f"{a.out}_rejected")
     if a.format == "text":
         line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
         df.select(line.alias("value")).write.mode("overwrite").text(a.out)

@@ -14,11 +14,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.plans import app_events, feeds, orders, shop, text, traffic, vehicles, warehouse, weblogs
+from eventide.operators.ordering import arrival_buckets, global_row_number, max_before
+from eventide.plans import (app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, warehouse,
+                           weblogs)
+from eventide.streaming import state as keyed
+from eventide.streaming.recompute import per_key_results
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import window_aggregate
 from eventide.streaming.runner import read, start
-from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic, fan_out
+from eventide.streaming.sinks import (AppendTable, KeyedTable, LedgerTable, MessageTopic, _batch_path, _fs_exists,
+                                     fan_out)
 
 
 def _read(spark, sources, name, max_files):
@@ -189,12 +194,9 @@ arrival_time_window_counts = _messages_agg("access_messages", app_events.arrival
 product_views_local_windows = _messages_agg("browse_events", shop.product_views_local_windows_frame,
                                             ["product_id", "window_start_local"])
 window_price_sums = _messages_agg("browse_events", shop.window_price_sums_frame, ["product_id", "window_start"])
-keyword_window_counts = _messages_agg("server_logs", weblogs.keyword_window_counts_frame, ["window_start", "keyword"])
 url_hit_counts_upsert = _messages_agg("server_logs", weblogs.url_hit_counts_frame, ["url"])
 request_leaderboards = _messages_agg("server_logs", weblogs.request_leaderboards_frame, ["board", "member"])
-daily_url_counts = _messages_agg("server_logs", weblogs.daily_url_counts_frame, ["day", "url"])
 live_word_totals = _messages_agg("documents", text.live_word_totals_frame, ["word"])
-latest_vehicle_positions = _messages_agg("gps_reports", vehicles.latest_vehicle_positions_frame, ["sim_no"])
 customer_balances = _messages_agg("orders", warehouse.customer_balances_frame, ["o_custkey"])
 case_metrics_upsert = _messages_agg("case_reports", feeds.case_metrics_upsert_frame, ["id"])
 
@@ -211,19 +213,74 @@ def order_state_upsert(spark, sources, sink, checkpoint, trigger=None, max_files
     return start(out, KeyedTable(sink, ["oid"], deleted="deleted").write_batch, checkpoint, "update", trigger)
 
 
+def latest_vehicle_positions(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """The latest report per terminal, delivered once per batch to two sinks: a key-value
+    hash of JSON documents (`<sink>/hash`, field = sim_no) and a keyed table (`<sink>/table`)."""
+    latest = vehicles.latest_vehicle_positions_frame(_read(spark, sources, "gps_reports", max_files))
+    table = KeyedTable(f"{sink}/table", ["sim_no"])
+    kv = KeyedTable(f"{sink}/hash", ["field"])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        # The batch is written once; the hash is filled from the rows just written, so the
+        # stateful aggregation is not run a second time.
+        table.write_batch(df, batch_id)
+        written = df.sparkSession.read.parquet(_batch_path(table.path, batch_id))
+        kv.write_batch(written.selectExpr("sim_no AS field", "to_json(struct(*)) AS value"), batch_id)
+    return start(latest, write, checkpoint, "update", trigger)
+
+
+def daily_url_counts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Counts per URL and local day, upserted into one table per day named `<sink>/<yyyyMMdd>`."""
+    counts = weblogs.daily_url_counts_frame(_read(spark, sources, "server_logs", max_files))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        for (day,) in df.select(F.date_format("day", "yyyyMMdd")).distinct().collect():
+            KeyedTable(f"{sink}/{day}", ["day", "url"]).write_batch(
+                df.filter(F.date_format("day", "yyyyMMdd") == day), batch_id)
+        df.unpersist()
+    return start(counts, write, checkpoint, "update", trigger)
+
+
+def keyword_window_counts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Keyword counts per 5-second window, upserted (`<sink>/counts`) and published per
+    batch as one JSON message per window on `<sink>/topic` (key = window start)."""
+    counts = weblogs.keyword_window_counts_frame(_read(spark, sources, "server_logs", max_files))
+    table, topic = KeyedTable(f"{sink}/counts", ["window_start", "keyword"]), MessageTopic(f"{sink}/topic")
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        msgs = df.groupBy("window_start", "window_end").agg(
+            F.map_from_entries(F.collect_list(F.struct("keyword", "keyword_count"))).alias("counts"))
+        topic.write_batch(msgs.select(F.lit("keyword-counts").alias("topic"),
+                                      F.col("window_start").cast("string").alias("key"),
+                                      F.to_json(F.struct("window_start", "window_end", "counts")).alias("value")),
+                          batch_id)
+    return start(counts, fan_out(table.write_batch, publish), checkpoint, "update", trigger)
+
+
 # --- rankings over upserted counts ------------------------------------------------------
 
-def _ranked(spark, counts: DataFrame, count_keys, group, order, n, sink, checkpoint, trigger):
+def _ranked(spark, counts: DataFrame, count_keys, group, order, n, sink, checkpoint, trigger, topic: str | None = None):
     """Counts are upserted; the ranking of every window touched by a batch is recomputed
-    from the stored counts and upserted by (group, rank)."""
+    from the stored counts and upserted by (group, rank). With `topic`, each recomputed
+    ranking is also published as one JSON message per group on `<sink>/topic`."""
     store = KeyedTable(f"{sink}/counts", count_keys)
     ranking = KeyedTable(f"{sink}/ranking", list(group) + ["rank"])
+    messages = MessageTopic(f"{sink}/topic") if topic else None
 
     def write(df: DataFrame, batch_id: int) -> None:
         store.write_batch(df, batch_id)
         touched = df.select(*group).distinct()
         current = store.read(df.sparkSession).join(touched, list(group), "left_semi")
-        ranking.write_batch(top_n_per_group(current, group, order, n), batch_id)
+        ranked = top_n_per_group(current, group, order, n).persist()
+        ranking.write_batch(ranked, batch_id)
+        if messages:
+            rows = F.sort_array(F.collect_list(F.struct(*ranked.columns)))
+            grouped = ranked.groupBy(*group).agg(rows.alias("ranking"))
+            messages.write_batch(grouped.select(F.lit(topic).alias("topic"),
+                                                F.to_json(F.struct(*group)).alias("key"),
+                                                F.to_json(F.struct(*group, "ranking")).alias("value")), batch_id)
+        ranked.unpersist()
     return start(counts, write, checkpoint, "update", trigger)
 
 
@@ -249,7 +306,8 @@ def smoothest_monitors_top5(spark, sources, sink, checkpoint, trigger=None, max_
         F.count_if((sp >= 60) & (sp < 90)).alias("normal_count"), F.count_if(sp < 60).alias("low_count")], "10 seconds")
     order = [F.desc("high_count"), F.desc("middle_count"), F.desc("normal_count"), F.desc("low_count"),
              F.asc("monitor_id"), F.asc("area_id"), F.asc("road_id")]
-    return _ranked(spark, counts, ["window_start"] + traffic.GATE, ["window_start"], order, n, sink, checkpoint, trigger)
+    return _ranked(spark, counts, ["window_start"] + traffic.GATE, ["window_start"], order, n, sink, checkpoint, trigger,
+                   topic="smoothest-monitors")
 
 
 JOBS = {
@@ -291,9 +349,6 @@ JOBS = {
 
 # --- keyed state (applyInPandasWithState) ---------------------------------------------------
 
-from eventide.streaming import state as keyed  # noqa: E402
-from eventide.streaming.recompute import per_key_results  # noqa: E402
-from eventide.plans import enforcement  # noqa: E402
 
 
 def running_user_spend(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
@@ -477,8 +532,6 @@ JOBS["log_tail_ingest"] = log_tail_ingest
 
 # --- per-batch carries and high-water marks -------------------------------------------------
 
-from eventide.operators.ordering import arrival_buckets, global_row_number, max_before  # noqa: E402
-from eventide.streaming.sinks import _batch_path, _fs_exists  # noqa: E402
 
 
 def _previous(spark, root: str, batch_id: int):
