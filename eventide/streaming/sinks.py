@@ -154,3 +154,33 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], proper
         conn.createStatement().executeUpdate(merge)
     finally:
         conn.close()
+
+
+def write_console(df: DataFrame, label: str | None = None, checkpoint: str | None = None):
+    """Print rows, tagged with a label and the task's partition number (a stream starts a
+    console query, a batch prints a sample-free full show of the result)."""
+    tagged = df.withColumn("task", F.spark_partition_id())
+    if label:
+        tagged = tagged.withColumn("label", F.lit(label))
+    if df.isStreaming:
+        w = tagged.writeStream.format("console").option("truncate", False)
+        if checkpoint:
+            w = w.option("checkpointLocation", checkpoint)
+        return w.start()
+    tagged.show(truncate=False, n=2 ** 31 - 1)
+    return None
+
+
+def write_files(df: DataFrame, path: str, fmt: str = "csv", sep: str = ",", header: bool = True,
+                single_file: bool = False) -> None:
+    """Overwrite a text, CSV or Parquet output. `single_file` is for small reports only:
+    it funnels the rows through one task."""
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("sep", sep).option("header", header).csv(path)
+    elif fmt == "text":
+        out.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+                   .alias("value")).write.mode("overwrite").text(path)
+    else:
+        writer.format(fmt).save(path)
