@@ -157,8 +157,9 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], proper
 
 
 def write_console(df: DataFrame, label: str | None = None, checkpoint: str | None = None):
-    """Print rows, tagged with a label and the task's partition number (a stream starts a
-    console query, a batch prints a sample-free full show of the result)."""
+    """Print rows, tagged with a label and the task's partition number. A stream starts a
+    console query; a batch is printed by the tasks themselves (to executor output), so
+    nothing is gathered on the driver."""
     tagged = df.withColumn("task", F.spark_partition_id())
     if label:
         tagged = tagged.withColumn("label", F.lit(label))
@@ -167,7 +168,7 @@ def write_console(df: DataFrame, label: str | None = None, checkpoint: str | Non
         if checkpoint:
             w = w.option("checkpointLocation", checkpoint)
         return w.start()
-    tagged.show(truncate=False, n=2 ** 31 - 1)
+    tagged.foreachPartition(lambda rows: [print(*r) for r in rows])
     return None
 
 
