@@ -30,8 +30,19 @@ def _read(spark, sources, name, max_files):
     return read(spark, sources[name], max_files)
 
 
-def _upsert(agg: DataFrame, keys, sink: str, checkpoint: str, trigger):
-    return start(agg, KeyedTable(sink, keys).write_batch, checkpoint, "update", trigger)
+COMPACT_EVERY = 100
+
+
+def _upsert(agg: DataFrame, keys, sink: str, checkpoint: str, trigger, compact_every: int = COMPACT_EVERY):
+    """Update-mode results upserted per batch; every `compact_every` batches the table is
+    snapshotted so reads do not replay the whole change history."""
+    table = KeyedTable(sink, keys)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        table.write_batch(df, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(df.sparkSession, batch_id)
+    return start(agg, write, checkpoint, "update", trigger)
 
 
 def _append(df: DataFrame, sink: str, checkpoint: str, trigger):

@@ -50,27 +50,70 @@ class KeyedTable:
     """Upsert target: the current row of a key is the one written by the latest batch.
 
     `deleted` names a boolean column; a key whose latest row has it true is absent.
+    `compact(upto)` writes the current table as a snapshot; readers then start from the
+    newest snapshot and apply only the batches after it, so reads stay proportional to
+    the table plus recent changes rather than to the whole change history.
     """
 
     def __init__(self, path: str, keys: Sequence[str], deleted: str | None = None):
-        self.path = path
+        self.path = path.rstrip("/")
         self.keys = list(keys)
         self.deleted = deleted
 
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not _fs_exists(spark, self.path):
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        if not _fs_exists(spark, self._snapshots):
+            return None
+        jvm = spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._snapshots)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+                if st.getPath().getName().startswith("upto=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        return max(done) if done else None
+
+    def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        snap = self._latest_snapshot(spark)
+        parts = []
+        if _fs_exists(spark, self.path):
+            changes = spark.read.parquet(self.path)
+            if snap is not None:
+                changes = changes.filter(F.col(BATCH_COL) > snap)
+            if upto is not None:
+                changes = changes.filter(F.col(BATCH_COL) <= upto)
+            parts.append(changes)
+        if snap is not None:
+            base = spark.read.parquet(f"{self._snapshots}/upto={snap}").withColumn(BATCH_COL, F.lit(snap))
+            parts.append(base.select(*parts[0].columns) if parts else base)
+        if not parts:
             return None
-        rows = spark.read.parquet(self.path)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         latest = rows.withColumn("_r", F.row_number().over(
             Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_COL))))
-        out = latest.filter(F.col("_r") == 1).drop("_r", BATCH_COL)
-        if self.deleted:
+        return latest.filter(F.col("_r") == 1).drop("_r", BATCH_COL)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        out = self._rows(spark)
+        if out is not None and self.deleted:
             out = out.filter(~F.col(self.deleted)).drop(self.deleted)
         return out
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the table as of batch `upto` as a snapshot (deleted keys kept as tombstones
+        until then, dropped from the snapshot)."""
+        current = self._rows(spark, upto)
+        if current is None:
+            return
+        if self.deleted:
+            current = current.filter(~F.col(self.deleted))
+        current.write.mode("overwrite").parquet(f"{self._snapshots}/upto={upto}")
+
 
 class LedgerTable:
     """Exactly-once delivery: rows are staged per batch, then a commit marker publishes

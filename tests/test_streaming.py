@@ -175,3 +175,16 @@ def test_jdbc_upsert_embedded_database(spark, tmp_path):
                     stage_column_types="url VARCHAR(200)")
     got = spark.read.jdbc(url, "counts", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert sorted((r.URL, r.SCORE) for r in got.collect()) == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_keyed_table_compaction(spark, tmp_path):
+    t = KeyedTable(str(tmp_path / "t"), ["k"], deleted="gone")
+    schema = "k string, v long, gone boolean"
+    t.write_batch(spark.createDataFrame([("a", 1, False), ("b", 1, False)], schema), 0)
+    t.write_batch(spark.createDataFrame([("a", 2, False), ("c", 1, False)], schema), 1)
+    t.compact(spark, 1)
+    t.write_batch(spark.createDataFrame([("b", 0, True), ("c", 5, False)], schema), 2)
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == [("a", 2), ("c", 5)]
+    t.compact(spark, 2)
+    t.write_batch(spark.createDataFrame([("b", 7, False)], schema), 3)
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == [("a", 2), ("b", 7), ("c", 5)]
