@@ -2,14 +2,14 @@
 
 import pytest
 
-from eventide.plans import app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, weblogs
+from eventide.plans import app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, warehouse, weblogs
 from eventide.streaming import jobs
 from eventide.streaming.recompute import read_results
 from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic
 from tests.oracle import normalized, same_rows
 from tests.streaming_replay import split_into_files
 
-ARRIVAL = {"sightings": "ingest_time", "access_messages": "kafka_time", "browse_events": "kafka_time",
+ARRIVAL = {"orders": "o_orderkey", "sightings": "ingest_time", "access_messages": "kafka_time", "browse_events": "kafka_time",
            "server_logs": "line_no", "gps_reports": "ingest_time", "case_reports": "kafka_time",
            "documents": "doc_id", "order_changes": "kafka_time", "tracking_batches": "kafka_time"}
 
@@ -40,6 +40,25 @@ CASES = [
     ("event_time_split", "browse_events", [], lambda s, p: AppendTable(p).read(s), shop.event_time_split),
     ("sightings_json_publish", "sightings", [], lambda s, p: MessageTopic(p).read(s), traffic.sightings_json_publish),
     ("ip_locations", "server_logs", ["ip_ranges"], lambda s, p: AppendTable(p).read(s), weblogs.ip_locations),
+    ("gate_sliding_totals", "sightings", [], lambda s, p: KeyedTable(p, ["monitor_id", "window_start"]).read(s),
+     traffic.gate_sliding_totals),
+    ("monitor_car_counts_upsert", "sightings", [], lambda s, p: KeyedTable(p, traffic.GATE).read(s),
+     traffic.monitor_car_counts_upsert),
+    ("area_distinct_cars_approx", "sightings", [], lambda s, p: KeyedTable(p, ["window_start", "area_id"]).read(s),
+     traffic.area_distinct_cars_approx),
+    ("vehicle_online_events", "gps_reports", [], lambda s, p: MessageTopic(p).read(s), vehicles.vehicle_online_events),
+    ("url_hit_counts_upsert", "server_logs", [], lambda s, p: KeyedTable(p, ["url"]).read(s),
+     weblogs.url_hit_counts_upsert),
+    ("keyword_window_counts", "server_logs", [],
+     lambda s, p: KeyedTable(p + "/counts", ["window_start", "keyword"]).read(s), weblogs.keyword_window_counts),
+    ("arrival_time_window_counts", "access_messages", [],
+     lambda s, p: KeyedTable(p, ["level", "window_start", "event"]).read(s), app_events.arrival_time_window_counts),
+    ("product_views_local_windows", "browse_events", [],
+     lambda s, p: KeyedTable(p, ["product_id", "window_start_local"]).read(s), shop.product_views_local_windows),
+    ("order_state_upsert", "order_changes", [], lambda s, p: KeyedTable(p, ["oid"], deleted="deleted").read(s),
+     orders.order_state_upsert),
+    ("customer_balances", "orders", [], lambda s, p: KeyedTable(p, ["o_custkey"]).read(s),
+     warehouse.customer_balances),
 ]
 
 
