@@ -7,10 +7,10 @@ count once and keep their earliest arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
-from eventide.operators.joins import broadcast_if_bounded, interval_join, latest_per_key
+from eventide.operators.joins import broadcast_if_bounded, latest_per_key
 from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, sum_through,
                                          time_buckets)
 from eventide.operators.topn import top_n_per_group
