@@ -3,7 +3,7 @@ rows, with per-title name, tag, date and HTML summaries built by ordered aggrega
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 CATALOG_SCHEMA = (
     "data struct<info: struct<area: string, year: string, channel_cn: string, expire: long>, "
@@ -50,29 +50,38 @@ def flatten_catalog(titles: DataFrame) -> DataFrame:
         "format_pos", F.col("_i.name").alias("item_name"), F.col("_i.size").alias("item_size"), "item_pos",
         F.col("_f.address").alias("address"), F.col("_f.passwd").alias("passwd"), F.col("_f.way_cn").alias("way"),
         "file_pos")
-    return flat.join(_paths(flat), "_id", "left").drop("_id")
+    return _with_paths(flat).drop("_id")
 
 
-def _paths(flat: DataFrame) -> DataFrame:
-    """Per title the HTML download summary, fragments ordered by season, format, item, file."""
-    def frag(df, keys, html):
-        return df.select("_id", F.struct(*[F.coalesce(F.col(k), F.lit(-1)).alias(f"k{i}") for i, k in enumerate(keys)],
-                                         *[F.lit(-1).alias(f"k{i}") for i in range(len(keys), 5)], html.alias("h")).alias("f"))
-    season = flat.filter(F.col("season_pos").isNotNull()).dropDuplicates(["_id", "season_pos"])
-    fmt = flat.filter(F.col("format_pos").isNotNull()).dropDuplicates(["_id", "season_pos", "format_pos"])
-    item = flat.filter(F.col("item_pos").isNotNull()).dropDuplicates(["_id", "season_pos", "format_pos", "item_pos"])
-    files = flat.filter(F.col("file_pos").isNotNull())
+def _with_paths(flat: DataFrame) -> DataFrame:
+    """Add the per-title HTML download summary in one pass: every row contributes the
+    fragments it opens (the first row of a season opens and closes the season, the first
+    row of a format or item prints its header, every file row prints its links), and a
+    window over the title gathers and orders them by season, format, item and file."""
+    def pos(c):
+        return F.coalesce(F.col(c), F.lit(-1))
+
+    def frag(k, html):
+        return F.struct(*[x.cast("long").alias(f"k{n}") for n, x in enumerate(k)], html.alias("h"))
+    first_file = F.coalesce(F.col("file_pos"), F.lit(0)) == 0
+    first_item = first_file & (F.coalesce(F.col("item_pos"), F.lit(0)) == 0)
+    first_format = first_item & (F.coalesce(F.col("format_pos"), F.lit(0)) == 0)
     way = F.when(F.coalesce(F.col("way"), F.lit("")) != "", F.concat(
         F.lit("<p>" + WAY_LABEL), F.lit("<a href='"), _text(F.col("address")), F.lit("' target='_blank'>"),
         F.lit("<span class='text-primary'>"), F.col("way"), F.lit("</span></a></p>"))).otherwise(F.lit(""))
     pwd = F.when(F.coalesce(F.col("passwd"), F.lit("")) != "", _p(F.lit(PASSWORD_LABEL), F.col("passwd"))) \
         .otherwise(F.lit(""))
-    parts = (frag(season, ["season_pos"], F.concat(F.lit("<div class='left'>"), _p(_text(F.col("season")))))
-             .unionByName(frag(season.withColumn("_end", F.lit(1_000_000)), ["season_pos", "_end"], F.lit("</div>")))
-             .unionByName(frag(fmt, ["season_pos", "format_pos"],
-                               _p(F.lit("<bold class='text-danger'>"), _text(F.col("format")), F.lit("</bold>"))))
-             .unionByName(frag(item, ["season_pos", "format_pos", "item_pos"],
-                               _p(_text(F.col("item_name")), F.lit("-"), _text(F.col("item_size")))))
-             .unionByName(frag(files, ["season_pos", "format_pos", "item_pos", "file_pos"], F.concat(way, pwd))))
-    return parts.groupBy("_id").agg(F.array_join(F.transform(F.sort_array(F.collect_list("f")), lambda x: x["h"]), "")
-                                    .alias("path"))
+    s_, f_, i_, x_ = pos("season_pos"), pos("format_pos"), pos("item_pos"), pos("file_pos")
+    none = F.lit(-1)
+    frags = F.filter(F.array(
+        F.when(F.col("season_pos").isNotNull() & first_format,
+               frag([s_, none, none, none], F.concat(F.lit("<div class='left'>"), _p(_text(F.col("season")))))),
+        F.when(F.col("season_pos").isNotNull() & first_format, frag([s_, F.lit(1 << 40), none, none], F.lit("</div>"))),
+        F.when(F.col("format_pos").isNotNull() & first_item,
+               frag([s_, f_, none, none], _p(F.lit("<bold class='text-danger'>"), _text(F.col("format")),
+                                             F.lit("</bold>")))),
+        F.when(F.col("item_pos").isNotNull() & first_file,
+               frag([s_, f_, i_, none], _p(_text(F.col("item_name")), F.lit("-"), _text(F.col("item_size"))))),
+        F.when(F.col("file_pos").isNotNull(), frag([s_, f_, i_, x_], F.concat(way, pwd)))), lambda x: x.isNotNull())
+    gathered = F.flatten(F.collect_list(frags).over(Window.partitionBy("_id")))
+    return flat.withColumn("path", F.array_join(F.transform(F.sort_array(gathered), lambda x: x["h"]), ""))
