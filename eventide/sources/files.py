@@ -41,3 +41,16 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited text stream from a socket (not replayable; for demos and tests)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: str | list[str], starting: str = "latest",
+               schema: str | None = None) -> DataFrame:
+    """Subscribe to topics from the earliest or latest offsets (resuming from the checkpoint
+    once a query has run), as (topic_partition, kafka_offset, kafka_time, value) strings, or
+    decoded against a JSON `schema` into column `j`. Needs the Kafka connector package."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topics if isinstance(topics, str) else ",".join(topics))
+           .option("startingOffsets", starting).load())
+    rows = raw.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("kafka_offset"),
+                      F.col("timestamp").alias("kafka_time"), F.col("value").cast("string").alias("value"))
+    return rows.withColumn("j", F.from_json("value", schema)) if schema else rows
