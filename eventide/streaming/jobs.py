@@ -683,3 +683,12 @@ def order_lines_with_header_fallback(spark, sources, sink, checkpoint, trigger=N
 
 
 JOBS["order_lines_with_header_fallback"] = order_lines_with_header_fallback
+
+
+def read_order_statuses(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
+    """The order_payment_timeouts results split into completions and the side output of
+    timed-out and orphan orders."""
+    from eventide.streaming.recompute import read_results
+    rows = read_results(spark, f"{sink}/results", "order_id")
+    done = F.col("status").isin("completed", "completed_late")
+    return rows.filter(done), rows.filter(~done)
