@@ -207,3 +207,29 @@ def test_keyed_table_compaction(spark, tmp_path):
     t.compact(spark, 2)
     t.write_batch(spark.createDataFrame([("b", 7, False)], schema), 3)
     assert sorted(tuple(r) for r in t.read(spark).collect()) == [("a", 2), ("b", 7), ("c", 5)]
+
+
+def test_decode_and_quarantine_stream(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/access_messages.parquet", str(tmp_path / "src"), "kafka_time")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.access_message_decode(spark, {"access_messages": src}, sink, ckpt, max_files=1).awaitTermination()
+    want = app_events.access_message_decode(spark, data)
+    valid = AppendTable(sink + "/valid").read(spark)
+    bad = AppendTable(sink + "/quarantine").read(spark)
+    assert same_rows(normalized(valid.select(*want.columns).collect()), normalized(want.filter("valid").collect()))
+    assert same_rows(normalized(bad.collect()),
+                     normalized(want.filter("not valid").select("topic_partition", "kafka_offset", "raw").collect()))
+
+
+def test_watchlist_cells_stream(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    src = split_into_files(spark, f"{data}/sightings.parquet", str(tmp_path / "src"), "ingest_time")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    jobs.watchlist_sightings(spark, {"sightings": src, "violations": f"{data}/violations.parquet"}, sink, ckpt,
+                             max_files=1).awaitTermination()
+    cells = KeyedTable(sink, ["row_key", "qualifier"]).read(spark)
+    want = traffic.watchlist_sightings(spark, data)
+    assert cells.select("row_key").distinct().count() == want.select("row_key").distinct().count()
+    got_cars = {(r.row_key, r.value) for r in cells.filter("qualifier = 'car'").collect()}
+    assert got_cars == {(r.row_key, r.car) for r in want.collect()}
