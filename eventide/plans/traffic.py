@@ -22,12 +22,21 @@ GATE = ["area_id", "road_id", "monitor_id"]
 LOCAL_PROVINCE_PREFIX = "京"  # plate prefix of the local province
 
 
-def sightings_once(sightings: DataFrame) -> DataFrame:
-    """One row per sighting, arriving at its earliest ingest_time, with `ts` = event time."""
+def sightings_once(sightings: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """One row per sighting, arriving at its earliest ingest_time, with `ts` = event time.
+
+    On a stream the first arrival of each sighting is kept. By default the dedup state
+    holds every sighting seen; with `copy_horizon` (e.g. "2 hours") copies are assumed to
+    arrive within that span of the first, and the state is trimmed by a watermark on
+    ingest_time.
+    """
     cols = [c for c in SIGHTING_ID if c in sightings.columns]
     if sightings.isStreaming:
-        # A stream keeps the first arrival of each sighting (dedup state keyed by the sighting).
-        return sightings.dropDuplicates(cols).withColumn("ts", epoch_ms_to_ts("action_time"))
+        if copy_horizon:
+            deduped = sightings.withWatermark("ingest_time", copy_horizon).dropDuplicatesWithinWatermark(cols)
+        else:
+            deduped = sightings.dropDuplicates(cols)
+        return deduped.withColumn("ts", epoch_ms_to_ts("action_time"))
     if "ingest_time" in sightings.columns:
         once = sightings.groupBy(*cols).agg(F.min("ingest_time").alias("ingest_time"))
     else:

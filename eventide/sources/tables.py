@@ -19,9 +19,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a Parquet source folder (or glob); the schema comes from a batch read."""
+    """Streaming scan of a Parquet source folder; the schema comes from a batch read.
+
+    A single file is read as its folder filtered to that file's name.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(path):
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)

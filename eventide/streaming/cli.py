@@ -26,7 +26,10 @@ def main(argv: list[str] | None = None) -> None:
     sources = dict(s.split("=", 1) for s in a.source)
     trigger = {"availableNow": True} if a.available_now or a.trigger_seconds is None else \
         {"processingTime": f"{a.trigger_seconds} seconds"}
-    spark = build_session(f"eventide-stream-{a.job}")
+    # Large keyed state (dedup, windows, detectors) lives in RocksDB rather than the JVM heap.
+    spark = build_session(f"eventide-stream-{a.job}", extra={
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"})
     query = JOBS[a.job](spark, sources, a.sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
     query.awaitTermination()
 
