@@ -5,7 +5,7 @@ import importlib
 
 import pytest
 
-from tests.oracle import compare, duck, job_sql_pairs
+from tests.sql_check import compare, duck, job_sql_pairs
 
 PAIRS = job_sql_pairs()
 

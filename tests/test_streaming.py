@@ -6,7 +6,7 @@ from eventide.plans import app_events, enforcement, feeds, orders, shop, text, t
 from eventide.streaming import jobs
 from eventide.streaming.recompute import read_results
 from eventide.streaming.sinks import AppendTable, KeyedTable, LedgerTable, MessageTopic
-from tests.oracle import normalized, same_rows
+from tests.sql_check import normalized, same_rows
 from tests.streaming_replay import split_into_files
 
 ARRIVAL = {"orders": "o_orderkey", "sightings": "ingest_time", "access_messages": "kafka_time", "browse_events": "kafka_time",
