@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventide.streaming.sinks import KeyedTable, _batch_path
 
-BUCKETS = 64
+BUCKETS = 256
 
 
 class History:
@@ -31,10 +31,14 @@ class History:
             .parquet(_batch_path(self.path, batch_id))
 
     def for_keys(self, touched: DataFrame, upto_batch: int) -> DataFrame:
+        """History rows of the touched keys. The touched buckets (at most `buckets` small
+        numbers) are listed first, so the scan reads only their partition folders."""
         spark = touched.sparkSession
-        hist = spark.read.parquet(self.path).filter(F.col("batch_id") <= upto_batch)
         keys = touched.select(self.key).distinct().withColumn(
             "_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
+        buckets = [r[0] for r in keys.select("_bucket").distinct().collect()]
+        hist = spark.read.parquet(self.path).filter(
+            (F.col("batch_id") <= upto_batch) & F.col("_bucket").isin(buckets))
         return hist.join(keys, ["_bucket", self.key], "left_semi").drop("_bucket", "batch_id")
 
 
