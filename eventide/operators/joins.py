@@ -57,8 +57,9 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, start: str, end:
 
     Ranges are exploded into fixed-width buckets of the value (2^bucket_bits wide); for
     disjoint ranges over 32-bit values that table holds at most #ranges + 2^(32-bits)
-    rows, a proven bound, so it is broadcast. The join is an equi-join on the bucket plus
-    the range test, never a nested loop.
+    rows, so it is broadcast after a size check (overlapping ranges beyond the bound fall
+    back to a shuffle join on the bucket). The join is an equi-join on the bucket plus the
+    range test, never a nested loop.
     """
     shift = bucket_bits
     exploded = ranges.select(
@@ -67,7 +68,7 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, start: str, end:
     keyed = df.withColumn("_rb", F.shiftright(F.col(value), shift))
     cond = ((keyed["_rb"] == exploded["_rb"]) & (keyed[value] >= exploded["_rs"])
             & (keyed[value] <= exploded["_re"]))
-    joined = keyed.join(F.broadcast(exploded), cond, "left")
+    joined = keyed.join(broadcast_if_bounded(exploded), cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 
