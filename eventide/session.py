@@ -27,6 +27,9 @@ def build_session(app_name: str = "eventide", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULTS)
+    # Case mapping of text must not depend on the machine's locale.
+    for side in ("driver", "executor"):
+        conf[f"spark.{side}.extraJavaOptions"] = "-Duser.language=en -Duser.country=US"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
