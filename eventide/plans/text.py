@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from eventide.functions.text import clean_text, java_split, printable_ascii, split_tokens
+from eventide.functions.text import clean_text as cleaned_text, java_split, printable_ascii, split_tokens
 from eventide.operators.ordering import global_row_number
 from eventide.sources.tables import load
 
@@ -151,12 +151,12 @@ def split_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text_frame(docs: DataFrame) -> DataFrame:
-    cleaned = clean_text(F.col("text"))
+    cleaned = cleaned_text(F.col("text"))
     return docs.select("doc_id", cleaned.alias("cleaned"),
                        (F.length("text") - F.length(cleaned)).cast("long").alias("removed"))
 
 
-def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with control characters, symbols and non-BMP characters removed."""
     return clean_text_frame(load(spark, data_dir, "documents"))
 

@@ -17,7 +17,7 @@ JOBS = [traffic.gate_tumbling_totals, traffic.overspeed_alerts, traffic.cloned_p
         enforcement.violation_response_reconcile, app_events.app_top_products_sliding, orders.order_state_upsert,
         orders.order_lines_with_header_fallback, shop.late_event_tagging, shop.running_user_spend,
         calendar.payment_due_dates, weblogs.ip_locations, weblogs.access_counts_by_province,
-        weblogs.url_count_time_series, feeds.tracking_events_load, text.word_frequency_ranking, text.clean_text_job,
+        weblogs.url_count_time_series, feeds.tracking_events_load, text.word_frequency_ranking, text.clean_text,
         warehouse.lineitem_star_enrichment, warehouse.part_category_by_substring, vehicles.vehicle_inactivity_alerts]
 
 

@@ -25,7 +25,7 @@ def _java_split(tx, sep=","):
 
 def test_clean_text_matches_unicode_database(spark, data_root):
     for ds in ("odd", "sf0.01"):
-        got = {r.doc_id: (r.cleaned, r.removed) for r in text.clean_text_job(spark, f"{data_root}/{ds}").collect()}
+        got = {r.doc_id: (r.cleaned, r.removed) for r in text.clean_text(spark, f"{data_root}/{ds}").collect()}
         docs = pd.read_parquet(f"{data_root}/{ds}/documents.parquet")
         for did, tx in zip(docs.doc_id, docs.text):
             want = (None, None) if tx is None else (_clean(tx), len(tx) - len(_clean(tx)))
