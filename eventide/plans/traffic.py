@@ -492,3 +492,20 @@ r as (select 'area_road' report, area_id key1, road_id key2, count(*) sightings,
       union all select 'hour', h, null, count(*), avg(speed) from l group by 1,2,3)
 select *, cast(row_number() over (partition by report order by mean_speed desc, key1, key2) as integer) as rank from r
 """
+
+
+def gate_speed_percentiles_frame(s: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 95th percentile speed per gate and local hour of day (UTC+08:00), for
+    reviewing configured limits. Percentiles are approximate (bounded memory per group,
+    rank error about 1/accuracy), so a busy gate costs no more than a quiet one."""
+    once = sightings_once(s).filter(F.col("speed").isNotNull())
+    hour = utc_to_local_text("ts", pattern="HH").alias("local_hour")
+    pct = F.percentile_approx("speed", [0.5, 0.95], accuracy)
+    out = once.groupBy(*GATE, hour).agg(F.count(F.lit(1)).alias("sightings"), pct.alias("_p"))
+    return out.select(*GATE, "local_hour", "sightings", F.col("_p")[0].alias("median_speed"),
+                      F.col("_p")[1].alias("p95_speed"))
+
+
+def gate_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile speed per gate and local hour of day."""
+    return gate_speed_percentiles_frame(load(spark, data_dir, "sightings"))

@@ -97,3 +97,19 @@ def test_exactly_once_ids_are_stable(spark, data_root):
     b = {(r.topic_partition, r.kafka_offset): r.message_id
          for r in app_events.exactly_once_message_load(spark, f"{data_root}/odd").collect()}
     assert a == b and len(set(a.values())) == len(a)
+
+
+def test_gate_speed_percentiles_within_rank_error(spark, data_root):
+    import numpy as np
+    got = traffic.gate_speed_percentiles(spark, f"{data_root}/odd").toPandas()
+    src = pd.read_parquet(f"{data_root}/odd/sightings.parquet").drop(columns=["ingest_time"]).drop_duplicates()
+    src = src[src.speed.notna()]
+    src["local_hour"] = (pd.to_datetime(src.action_time, unit="ms") + pd.Timedelta(hours=8)).dt.strftime("%H")
+    groups = src.groupby(["area_id", "road_id", "monitor_id", "local_hour"]).speed
+    assert len(got) == groups.ngroups
+    for r in got.itertuples():
+        v = np.sort(groups.get_group((r.area_id, r.road_id, r.monitor_id, r.local_hour)).to_numpy())
+        assert r.sightings == len(v)
+        for q, est in ((0.5, r.median_speed), (0.95, r.p95_speed)):
+            lo, hi = np.searchsorted(v, est, side="left") / len(v), np.searchsorted(v, est, side="right") / len(v)
+            assert est in v and lo - 1 / len(v) - 0.001 <= q <= hi + 0.001
