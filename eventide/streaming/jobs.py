@@ -692,3 +692,12 @@ def read_order_statuses(spark: SparkSession, sink: str) -> tuple[DataFrame, Data
     rows = read_results(spark, f"{sink}/results", "order_id")
     done = F.col("status").isin("completed", "completed_late")
     return rows.filter(done), rows.filter(~done)
+
+
+def vehicle_online_duration(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Online time per terminal and day, recomputed for the terminals each batch touched."""
+    r = _read(spark, sources, "gps_reports", max_files)
+    return _per_key(spark, r, "sim_no", vehicles.vehicle_online_duration_frame, sink, checkpoint, trigger)
+
+
+JOBS["vehicle_online_duration"] = vehicle_online_duration
