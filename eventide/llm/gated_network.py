@@ -1,7 +1,7 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
 Each word enters as an embedding of the word, if it is in the vocabulary, beside the mean embedding
-of its letter triples. Two recurrent passes read a window of words from either end; attention
+of its parts, a few letters each. Two recurrent passes read a window of words from either end; attention
 weighs their states, and the pooled state gives one logit per window.
 """
 
@@ -15,21 +15,21 @@ WINDOW = 32
 STRIDE = 24
 STATE = 8
 EMBED = 8
-TRIPLES = 1 << 12
+PARTS = 1 << 14
 
 
 class Lexicon(NamedTuple):
-    """Distinct words: index into the vocabulary (0: unknown), and their letter triples one after another."""
+    """Distinct words: index into the vocabulary (0: unknown), and the hashed parts of each, one word after another."""
 
     known: np.ndarray
-    triples: np.ndarray
+    parts: np.ndarray
     first: np.ndarray
 
 
 def initial(vocabulary: int, seed: int = 7) -> dict[str, np.ndarray]:
     random = np.random.default_rng(seed)
     draw = lambda *shape: (random.standard_normal(shape) * 0.3).astype(np.float32)
-    weights = {"words": draw(vocabulary + 1, EMBED) * 0.1, "triples": draw(TRIPLES, EMBED) * 0.1, "attend": draw(2 * STATE),
+    weights = {"words": draw(vocabulary + 1, EMBED) * 0.1, "parts": draw(PARTS, EMBED) * 0.1, "attend": draw(2 * STATE),
                "out": draw(2 * STATE), "bias": np.zeros(1, np.float32)}
     for side in ("ahead", "back"):
         weights |= {f"{side}_in": draw(2 * EMBED, 3 * STATE), f"{side}_bias": np.zeros(3 * STATE, np.float32), f"{side}_state": draw(STATE, 3 * STATE)}
@@ -38,7 +38,7 @@ def initial(vocabulary: int, seed: int = 7) -> dict[str, np.ndarray]:
 
 def inputs(weights: dict, lexicon: Lexicon) -> np.ndarray:
     """The input vector of each distinct word."""
-    sums = np.add.reduceat(weights["triples"][lexicon.triples], lexicon.first[:-1], axis=0)
+    sums = np.add.reduceat(weights["parts"][lexicon.parts], lexicon.first[:-1], axis=0)
     return np.hstack([weights["words"][lexicon.known], sums / np.diff(lexicon.first)[:, None]]).astype(np.float32)
 
 
@@ -98,10 +98,10 @@ def gradients(weights: dict, lexicon: Lexicon, at: np.ndarray, filled: np.ndarra
             carried = total * hold + to_own @ weights[f"{side}_state"].T
         out |= {f"{side}_state": to_state, f"{side}_in": vectors.T @ to_entering, f"{side}_bias": to_entering.sum(axis=0)}
         to_vectors += to_entering @ weights[f"{side}_in"].T
-    out["words"], out["triples"] = np.zeros_like(weights["words"]), np.zeros_like(weights["triples"])
+    out["words"], out["parts"] = np.zeros_like(weights["words"]), np.zeros_like(weights["parts"])
     np.add.at(out["words"], lexicon.known, to_vectors[:, :EMBED])
     counts = np.diff(lexicon.first)
-    np.add.at(out["triples"], lexicon.triples, np.repeat(to_vectors[:, EMBED:] / counts[:, None], counts, axis=0))
+    np.add.at(out["parts"], lexicon.parts, np.repeat(to_vectors[:, EMBED:] / counts[:, None], counts, axis=0))
     return out
 
 

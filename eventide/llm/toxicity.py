@@ -23,8 +23,10 @@ from eventide.sources.tables import load
 #: The network learns from at most so many labelled documents, toxic and not, of at most so many characters.
 TOXIC_DOCS, OTHER_DOCS, TRAINING_CHARS = 800, 2400, 20_000
 #: Words of fewer training documents are unknown to the vocabulary.
-WORD_DOCS = 3
-ROUNDS, EPOCHS, BATCH = 4, 4, 128
+WORD_DOCS = 4
+ROUNDS, EPOCHS, BATCH = 4, 3, 128
+#: Bytes of a word that are looked at together.
+PART = 5
 
 
 class Model(NamedTuple):
@@ -40,17 +42,22 @@ def lexicon(data: np.ndarray, found: Words, vocabulary: np.ndarray) -> tuple[net
     place = np.searchsorted(vocabulary, hashes)
     known = np.where(np.append(vocabulary, 0)[place] == hashes, place + 1, 0) if len(vocabulary) else np.zeros(len(hashes), int)
     start, size = found.start[first], found.end[first] - found.start[first]
-    ends = np.cumsum(size + 1)
-    # Bytes of all distinct words with a gap after each; every position ends one triple.
-    letters = np.zeros(ends[-1] + 2, np.uint64)
-    row = np.repeat(np.arange(len(size)), size)
-    inner = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    letters[2 + (ends - size - 1)[row] + inner] = FOLD[data[start[row] + inner]]
-    triples = (mix(letters[:-2] << np.uint64(16) | letters[1:-1] << np.uint64(8) | letters[2:]) % np.uint64(net.TRIPLES)).astype(np.int64)
-    return net.Lexicon(known, triples, np.concatenate([[0], ends])), at
-
-
-def best_window(logits: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    # All distinct words one after another, with gaps before and after; every byte, and the gap behind, ends one part.
+    parts = size + 1
+    letters = np.zeros((size + PART).sum(), np.uint64)
+    row = np.repeat(np.arange(len(size)), parts)
+    inner = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    at_end = (np.cumsum(size + PART) - size - 1)[row] + inner
+    inside = inner < size[row]
+    letters[at_end[inside]] = FOLD[data[(start[row] + inner)[inside]]]
+    packed = np.zeros(len(at_end), np.uint64)
+    for k in range(PART):
+        packed |= letters[at_end - k] << np.uint64(8 * k)
+    parts_at = (mix(packed) % np.uint64(net.PARTS)).astype(np.int64)
+    return net.Lexicon(known, parts_at, np.concatenate([[0], np.cumsum(parts)])), at
+
+
+def best_window(logits: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The window with the highest logit of each row that has any."""
     order = np.lexsort((logits, row))
     return order[np.flatnonzero(np.append(row[order][1:] != row[order][:-1], True))]
@@ -78,8 +85,10 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model | None:
     logits = telling[position].max(axis=1)
     random, weights = np.random.default_rng(seed), net.initial(len(vocabulary))
     steering = net.Adam(weights)
-    for _ in range(ROUNDS):
-        best = best_window(logits, row, len(texts))
+    for turn in range(ROUNDS):
+        best = best_window(logits, row)
+        if turn:  # labels of documents that still look harmless teach only accidents of their text
+            best = best[~toxic[row[best]] | (logits[best] > 0)]
         others = np.flatnonzero(~toxic[row])
         for _ in range(EPOCHS):
             chosen = random.permutation(np.concatenate([best, random.choice(others, min(len(others), 2 * len(texts)))]))
@@ -88,12 +97,13 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model | None:
                 used, local = np.unique(at[position[batch]], return_inverse=True)
                 part = lex.first[used], lex.first[used + 1]
                 sizes = part[1] - part[0]
-                triples = lex.triples[np.repeat(part[0] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-                own = net.Lexicon(lex.known[used], triples, np.concatenate([[0], np.cumsum(sizes)]))
+                pieces = lex.parts[np.repeat(part[0] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+                own = net.Lexicon(lex.known[used], pieces, np.concatenate([[0], np.cumsum(sizes)]))
                 share = np.where(labels, 0.5 * len(toxic) / max(1, toxic.sum()), 1)
                 steering.apply(net.gradients(weights, own, local.reshape(len(batch), -1), inside[batch], labels, share))
         logits = net.score(weights, net.inputs(weights, lex), at, start, size)
-    best = best_window(logits, row, len(texts))
+    best = best_window(logits, row)
+    best = best[~toxic[row[best]] | (logits[best] > 0)]
     return Model(weights, vocabulary, *calibrate(logits[best], toxic[row[best]]))
 
 
