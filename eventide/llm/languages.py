@@ -75,7 +75,7 @@ def predict_languages(docs: DataFrame, teaches: Column, id_col: str = "doc_id",
     scored = rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, entropy double, letters long, usual boolean").checkpoint()
     limits = scored.filter("usual").groupBy("lang_pred").agg(F.percentile_approx("entropy", USUAL_SHARE, 1000).alias("usual_entropy"))
     limit = F.col("usual_entropy") * REJECT_FACTOR + LETTER_SPREAD / F.sqrt("letters")
-    return (scored.join(limits, "lang_pred", "left")
+    return (scored.join(F.broadcast(limits), "lang_pred", "left")
             .select(F.col("id").alias(id_col), "lang_pred", "score", "entropy",
                     F.coalesce((F.col("letters") > 0) & (F.col("entropy") <= limit), F.lit(False)).alias("accepted")))
 
