@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .groupBy("key").agg(F.collect_set(F.struct("start", "end", "original")).alias("copies")))
     same = f"filter(copies, c -> {CHUNK_TEXT.format('c.')} = c.original)"
     kept = "filter(lines, (line, k) -> NOT exists(gone, c -> k + 1 BETWEEN c.start AND c.end))"
-    return (lined.join(copies, "key", "left")
+    return (lined.drop("lines").join(copies, "key", "left").withColumn("lines", F.split(text, "\n", -1))
             .withColumn("gone", F.coalesce(F.expr(same), F.expr("slice(copies, 1, 0)")))
             .withColumn("kept", F.when(F.size("gone") > 0, F.expr(kept)).otherwise(F.col("lines")))
             .select(F.col("doc").withField(f"`{text_col}`", F.when(F.col(f"doc.`{text_col}`").isNotNull(), F.array_join("kept", "\n"))).alias("doc"),
