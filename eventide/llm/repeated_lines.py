@@ -28,8 +28,8 @@ CHUNK_TEXT = "array_join(slice(lines, {0}start, {0}end - {0}start + 1), '\n')"
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns of `docs`, with repeated passages cut out of the text, under `doc`, and the
-    number of lines before (n_lines) and of lines removed (n_removed) beside it.
+    """All rows and columns of `docs`, with repeated passages cut out of the text, under `doc`; beside
+    it the bytes and lines of the text as it was (n_bytes, n_lines) and the lines removed (n_removed).
 
     The first occurrence stays: in the smallest identifier, a missing one last, then at the earliest
     line. Rows equal in identifier and text are one document here and are cut alike. A text that
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             .withColumn("gone", F.coalesce(F.expr(same), F.expr("slice(copies, 1, 0)")))
             .withColumn("kept", F.when(F.size("gone") > 0, F.expr(kept)).otherwise(F.col("lines")))
             .select(F.col("doc").withField(f"`{text_col}`", F.when(F.col(f"doc.`{text_col}`").isNotNull(), F.array_join("kept", "\n"))).alias("doc"),
-                    F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_removed")))
+                    F.octet_length(text).alias("n_bytes"), F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_removed")))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
