@@ -17,9 +17,13 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Milliseconds of the first and last moment of the years 1 to 9999, the range of a timestamp.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def epoch_ms_to_ts(c) -> Column:
-    """Epoch milliseconds (UTC) to a timestamp."""
-    return F.timestamp_millis(col_of(c))
+    """Epoch milliseconds (UTC) to a timestamp; null outside the years 1 to 9999."""
+    return F.when(col_of(c).between(FIRST_MS, LAST_MS), F.timestamp_millis(col_of(c)))
 
 
 def ts_to_epoch_ms(c) -> Column:
@@ -62,7 +66,7 @@ def normalize_event_time(c, zone: str = LOCAL_ZONE) -> Column:
     n = F.length(t)
     as_long = F.expr("try_cast(trim({}) as bigint)".format(_sql_of(c)))
     epoch = F.when(digits & (n <= 10), F.timestamp_seconds(as_long)).when(
-        digits & (n > 10) & (n <= 15), F.timestamp_millis(as_long))
+        digits, epoch_ms_to_ts(as_long))
     return F.coalesce(
         local(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
         local(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),

@@ -1,8 +1,6 @@
 """Joins and enrichment: interval and window joins, range lookups, dimension lookups.
 
-Dimensions are broadcast only behind a size check (`broadcast_if_bounded`); beyond the
-bound the join stays a shuffle join and adaptive execution may still pick a broadcast
-from runtime sizes.
+No join asks for a broadcast: adaptive execution picks one from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -11,19 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_bounded(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when the dimension holds at most `max_rows` rows, else leave it alone.
-
-    The check reads at most max_rows + 1 rows of the (small, by assumption) dimension.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """One row per key: the values of `cols` from the row greatest in `order` (a struct
     comparison, nulls lowest). Built with max_by, so a hot key is reduced map-side."""
@@ -57,9 +42,7 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, start: str, end:
 
     Ranges are exploded into fixed-width buckets of the value (2^bucket_bits wide); for
     disjoint ranges over 32-bit values that table holds at most #ranges + 2^(32-bits)
-    rows, so it is broadcast after a size check (overlapping ranges beyond the bound fall
-    back to a shuffle join on the bucket). The join is an equi-join on the bucket plus the
-    range test, never a nested loop.
+    rows. The join is an equi-join on the bucket plus the range test, never a nested loop.
     """
     shift = bucket_bits
     exploded = ranges.select(
@@ -68,7 +51,7 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, start: str, end:
     keyed = df.withColumn("_rb", F.shiftright(F.col(value), shift))
     cond = ((keyed["_rb"] == exploded["_rb"]) & (keyed[value] >= exploded["_rs"])
             & (keyed[value] <= exploded["_re"]))
-    joined = keyed.join(broadcast_if_bounded(exploded), cond, "left")
+    joined = keyed.join(exploded, cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_r_{c}").alias(c) for c in cols])
 
 

@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from eventide.session import ship_package
+from eventide.session import ensure_checkpoint_dir, ship_package
 
 
 def http_get(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, str | None]:
@@ -89,8 +89,10 @@ def with_retries(send: Callable[[], int | None], attempts: int, backoff_s: float
 
 def deliver(df: DataFrame, body: str, post: Callable[[str], int | None], attempts: int = 3,
             concurrency: int = 10) -> DataFrame:
-    """Send each row's `body`, retrying a bounded number of times; adds delivered,
-    attempts and last_status. Callers split failures into a dead-letter table."""
+    """Send each row's `body` now, retrying a bounded number of times; adds delivered,
+    attempts and last_status. The outcome is stored, so reading it, whole or split into
+    delivered rows and dead letters, sends nothing again."""
+    ensure_checkpoint_dir(df.sparkSession)
     ship_package(df.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
@@ -103,7 +105,7 @@ def deliver(df: DataFrame, body: str, post: Callable[[str], int | None], attempt
                 out["attempts"] = [r[1] for r in res]
                 out["last_status"] = pd.array([r[2] for r in res], dtype="Int32")
                 yield out
-    return df.mapInPandas(run, f"{schema}, delivered boolean, attempts int, last_status int")
+    return df.mapInPandas(run, f"{schema}, delivered boolean, attempts int, last_status int").checkpoint()
 
 
 def json_field(text: str | None, *path: str):

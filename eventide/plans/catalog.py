@@ -1,9 +1,9 @@
 """Flattening a nested title catalog: each title's seasons, formats, items and files as
-rows, with per-title name, tag, date and HTML summaries built by ordered aggregation."""
+rows, with the title's names, tags, date and an HTML outline of its downloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 CATALOG_SCHEMA = (
     "data struct<info: struct<area: string, year: string, channel_cn: string, expire: long>, "
@@ -11,77 +11,56 @@ CATALOG_SCHEMA = (
     "items: map<string, array<struct<name: string, size: string, "
     "files: array<struct<address: string, passwd: string, way_cn: string>>>>>>>>")
 
-# HTML labels of the title summary: Chinese name, English name, alias, area, year, date listed.
-ARTICLE_LABELS = ["中文名：", "英文名：", "别名：", "地区：", "年份：", "收录时间："]
-WAY_LABEL = "下载方式："  # "download via"
-PASSWORD_LABEL = "密码："  # "password"
 
+def escaped(c: Column) -> Column:
+    """Text made safe for HTML; null becomes empty."""
+    text = F.coalesce(c.cast("string"), F.lit(""))
+    for char, name in (("&", "&amp;"), ("<", "&lt;"), ('"', "&quot;")):
+        text = F.replace(text, F.lit(char), F.lit(name))
+    return text
 
-def _p(*parts) -> F.Column:
-    return F.concat(F.lit("<p>"), *parts, F.lit("</p>"))
 
+def listed(entries: Column, entry) -> Column:
+    """An HTML list with one item per array entry; empty without entries."""
+    items = F.array_join(F.transform(entries, lambda x: F.concat(F.lit("<li>"), entry(x), F.lit("</li>"))), "")
+    return F.when(F.size(entries) > 0, F.concat(F.lit("<ul>"), items, F.lit("</ul>"))).otherwise(F.lit(""))
 
-def _text(c: F.Column) -> F.Column:
-    return F.coalesce(c.cast("string"), F.lit(""))
+
+def outline(seasons: Column) -> Column:
+    """Seasons, formats, items and download links as nested lists, in catalog order."""
+    def link(file: Column) -> Column:
+        key = F.when(F.coalesce(file["passwd"], F.lit("")) != "", F.concat(F.lit(" <code>"), escaped(file["passwd"]), F.lit("</code>")))
+        return F.concat(F.lit('<a href="'), escaped(file["address"]), F.lit('">'), escaped(file["way_cn"]), F.lit("</a>"), F.coalesce(key, F.lit("")))
+
+    def item(entry: Column) -> Column:
+        return F.concat(escaped(entry["name"]), F.lit(", "), escaped(entry["size"]), listed(entry["files"], link))
+
+    def season(entry: Column) -> Column:
+        return F.concat(escaped(entry["season_cn"]),
+                        listed(entry["formats"], lambda f: F.concat(escaped(f), listed(F.try_element_at(entry["items"], f), item))))
+    return listed(seasons, season)
 
 
 def flatten_catalog(titles: DataFrame) -> DataFrame:
     """One row per file (or per item, format or season when the level below is empty).
 
-    Input columns: cnname, enname, aliasname and data (the nested JSON document).
+    Input columns: cnname, enname, aliasname and data (the nested JSON document). The outline of
+    a title stands on its first row alone, so that it isn't repeated for every file.
     """
-    t = titles.withColumn("_id", F.xxhash64("cnname", "enname", "aliasname", "data")) \
-        .withColumn("_d", F.from_json("data", CATALOG_SCHEMA).getField("data"))
+    t = titles.withColumn("_d", F.from_json("data", CATALOG_SCHEMA).getField("data"))
     info = F.col("_d.info")
-    date = F.date_format(F.timestamp_seconds(info.getField("expire")), "yyyy-MM-dd")
     titled = t.select(
-        "_id", "_d", F.concat_ws("-", "cnname", "enname").alias("title"),
+        "_d", "cnname", "enname", "aliasname", F.concat_ws("-", "cnname", "enname").alias("title"),
         F.concat_ws(",", info.getField("channel_cn"), info.getField("area"), info.getField("year")).alias("tag"),
-        date.alias("date"),
-        F.concat(*[_p(F.lit(label), _text(v)) for label, v in zip(
-            ARTICLE_LABELS, [F.col("cnname"), F.col("enname"), F.col("aliasname"), info.getField("area"),
-                             info.getField("year"), date])]).alias("article"))
+        F.date_format(F.timestamp_seconds(info.getField("expire")), "yyyy-MM-dd").alias("date"))
     seasons = titled.select("*", F.posexplode_outer("_d.list").alias("season_pos", "_s"))
     formats = seasons.select("*", F.posexplode_outer("_s.formats").alias("format_pos", "format"))
-    items = formats.select("*", F.posexplode_outer(F.col("_s.items").getItem(F.col("format"))).alias("item_pos", "_i"))
+    items = formats.select("*", F.posexplode_outer(F.try_element_at("_s.items", F.col("format"))).alias("item_pos", "_i"))
     files = items.select("*", F.posexplode_outer("_i.files").alias("file_pos", "_f"))
-    flat = files.select(
-        "_id", "title", "tag", "date", "article", F.col("_s.season_cn").alias("season"), "season_pos", "format",
-        "format_pos", F.col("_i.name").alias("item_name"), F.col("_i.size").alias("item_size"), "item_pos",
-        F.col("_f.address").alias("address"), F.col("_f.passwd").alias("passwd"), F.col("_f.way_cn").alias("way"),
-        "file_pos")
-    return _with_paths(flat).drop("_id")
-
-
-def _with_paths(flat: DataFrame) -> DataFrame:
-    """Add the per-title HTML download summary in one pass: every row contributes the
-    fragments it opens (the first row of a season opens and closes the season, the first
-    row of a format or item prints its header, every file row prints its links), and a
-    window over the title gathers and orders them by season, format, item and file."""
-    def pos(c):
-        return F.coalesce(F.col(c), F.lit(-1))
-
-    def frag(k, html):
-        return F.struct(*[x.cast("long").alias(f"k{n}") for n, x in enumerate(k)], html.alias("h"))
-    first_file = F.coalesce(F.col("file_pos"), F.lit(0)) == 0
-    first_item = first_file & (F.coalesce(F.col("item_pos"), F.lit(0)) == 0)
-    first_format = first_item & (F.coalesce(F.col("format_pos"), F.lit(0)) == 0)
-    way = F.when(F.coalesce(F.col("way"), F.lit("")) != "", F.concat(
-        F.lit("<p>" + WAY_LABEL), F.lit("<a href='"), _text(F.col("address")), F.lit("' target='_blank'>"),
-        F.lit("<span class='text-primary'>"), F.col("way"), F.lit("</span></a></p>"))).otherwise(F.lit(""))
-    pwd = F.when(F.coalesce(F.col("passwd"), F.lit("")) != "", _p(F.lit(PASSWORD_LABEL), F.col("passwd"))) \
-        .otherwise(F.lit(""))
-    s_, f_, i_, x_ = pos("season_pos"), pos("format_pos"), pos("item_pos"), pos("file_pos")
-    none = F.lit(-1)
-    frags = F.filter(F.array(
-        F.when(F.col("season_pos").isNotNull() & first_format,
-               frag([s_, none, none, none], F.concat(F.lit("<div class='left'>"), _p(_text(F.col("season")))))),
-        F.when(F.col("season_pos").isNotNull() & first_format, frag([s_, F.lit(1 << 40), none, none], F.lit("</div>"))),
-        F.when(F.col("format_pos").isNotNull() & first_item,
-               frag([s_, f_, none, none], _p(F.lit("<bold class='text-danger'>"), _text(F.col("format")),
-                                             F.lit("</bold>")))),
-        F.when(F.col("item_pos").isNotNull() & first_file,
-               frag([s_, f_, i_, none], _p(_text(F.col("item_name")), F.lit("-"), _text(F.col("item_size"))))),
-        F.when(F.col("file_pos").isNotNull(), frag([s_, f_, i_, x_], F.concat(way, pwd)))), lambda x: x.isNotNull())
-    gathered = F.flatten(F.collect_list(frags).over(Window.partitionBy("_id")))
-    return flat.withColumn("path", F.array_join(F.transform(F.sort_array(gathered), lambda x: x["h"]), ""))
+    positions = ["season_pos", "format_pos", "item_pos", "file_pos"]
+    first = F.greatest(F.lit(0), *positions) == 0
+    return files.select(
+        "title", "cnname", "enname", "aliasname", "tag", "date", F.when(first, outline(F.col("_d.list"))).alias("outline"),
+        F.col("_s.season_cn").alias("season"), "season_pos", "format", "format_pos", F.col("_i.name").alias("item_name"),
+        F.col("_i.size").alias("item_size"), "item_pos", F.col("_f.address").alias("address"), F.col("_f.passwd").alias("passwd"),
+        F.col("_f.way_cn").alias("way"), "file_pos")

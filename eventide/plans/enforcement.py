@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from eventide.functions.times import LAST_MS
 from eventide.operators.joins import interval_join
 from eventide.operators.ordering import previous_row, sum_through
 from eventide.sources.tables import load
 
 
 def timed_violations(violations: DataFrame) -> DataFrame:
+    """Distinct violations with their creation time; text that is no moment up to the year 9999 is left out."""
     v = violations.dropDuplicates()
     return (v.filter(F.col("create_time").rlike(r"^[0-9]+$"))
             .withColumn("violation_time", F.expr("try_cast(create_time as bigint)"))
-            .filter(F.col("violation_time").isNotNull()))
+            .filter(F.col("violation_time") <= LAST_MS))
 
 
 VIOLATIONS_SQL = """

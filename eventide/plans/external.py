@@ -4,8 +4,8 @@ filling, message delivery and paged API ingestion. Service clients are parameter
 
 from __future__ import annotations
 
-import math
 import urllib.parse
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators.joins import latest_per_key
 from eventide.operators.remote import call_per_key, deliver, http_get, http_post, json_field
-from eventide.session import ship_package
+from eventide.session import ensure_checkpoint_dir, ship_package
 
 
 
 # --- dead links ----------------------------------------------------------------------
 
 def link_status(url: str, fetch: Callable = http_get, timeout: float = 10.0) -> dict:
-    status, body, error = fetch(url, timeout)
+    try:
+        status, body, error = fetch(url, timeout)
+    except Exception as e:  # a check that breaks off found no working page
+        status, body, error = None, None, type(e).__name__
     if error:
         reason = "timeout" if "timeout" in error.lower() else "failed"
     elif status != 200:
@@ -100,25 +103,42 @@ def post_http(url: str, timeout: float = 10.0) -> Callable[[str], int | None]:
 # --- paged API ---------------------------------------------------------------------------
 
 def paged_api_frame(spark: SparkSession, fetch_page: Callable[[int, int], dict], row_schema: str,
-                    page_size: int = 20) -> DataFrame:
-    """Ingest a paged API answering {"total": n, "rows": [...]} until a page is short or
-    empty. Page 1 gives the total; the remaining pages are fetched in parallel, one task
-    per range of pages."""
+                    page_size: int = 20, attempts: int = 3) -> DataFrame:
+    """Ingest a paged API answering {"rows": [...]} until a page is short or empty.
+
+    Pages are fetched in parallel, in rounds of twice as many pages each, and stored, so every
+    page is asked for once. A page that fails is tried again; one that keeps failing fails the
+    job, as its rows would be missing.
+    """
     ship_package(spark)
-    first = fetch_page(1, page_size) or {}
-    total = int(first.get("total") or 0)
-    pages = max(1, math.ceil(total / page_size))
-    field_names = [f.split()[0].strip("`") for f in row_schema.split(",")]
+    folder = f"{ensure_checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}"
+    names = [f.split()[0].strip("`") for f in row_schema.split(",")]
+
+    def fetch(number: int) -> list[dict]:
+        for attempt in range(attempts):
+            try:
+                return fetch_page(number, page_size)["rows"] or []
+            except Exception:
+                if attempt == attempts - 1:
+                    raise
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for p in pdf["id"]:
-                page = fetch_page(int(p), page_size) or {}
-                rows = page.get("rows") or []
-                out.extend({f: r.get(f) for f in field_names} | {"page": int(p)} for r in rows)
-            yield pd.DataFrame(out, columns=field_names + ["page"])
-    return spark.range(1, pages + 1).repartition(min(pages, 64)).mapInPandas(run, f"{row_schema}, page long")
+            for number in pdf["id"]:
+                rows = fetch(int(number))
+                found = pd.DataFrame([{f: r.get(f) for f in names} for r in rows], columns=names)
+                # A page without rows still reports that it was read.
+                yield found.assign(page=int(number), page_rows=len(rows)) if rows else pd.DataFrame(
+                    [dict.fromkeys(names) | {"page": int(number), "page_rows": 0}])
+
+    start, width, last = 1, 16, None
+    while last is None:
+        path = f"{folder}/{start}"
+        (spark.range(start, start + width, numPartitions=max(16, width // 64))
+         .mapInPandas(run, f"{row_schema}, page long, page_rows long").write.parquet(path))
+        last = spark.read.parquet(path).filter(F.col("page_rows") < page_size).agg(F.min("page")).first()[0]
+        start, width = start + width, 2 * width
+    return spark.read.parquet(f"{folder}/*").filter((F.col("page") <= last) & (F.col("page_rows") > 0)).drop("page_rows")
 
 
 def upsert_by_code(rows: DataFrame, code: str = "reqCode", order: str = "page") -> DataFrame:

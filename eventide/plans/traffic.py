@@ -7,10 +7,10 @@ count once and keep their earliest arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
-from eventide.operators.joins import broadcast_if_bounded, latest_per_key
+from eventide.operators.joins import latest_per_key
 from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, sum_through,
                                          time_buckets)
 from eventide.operators.topn import top_n_per_group
@@ -22,21 +22,14 @@ GATE = ["area_id", "road_id", "monitor_id"]
 LOCAL_PROVINCE_PREFIX = "京"  # plate prefix of the local province
 
 
-def sightings_once(sightings: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def sightings_once(sightings: DataFrame) -> DataFrame:
     """One row per sighting, arriving at its earliest ingest_time, with `ts` = event time.
 
-    On a stream the first arrival of each sighting is kept. By default the dedup state
-    holds every sighting seen; with `copy_horizon` (e.g. "2 hours") copies are assumed to
-    arrive within that span of the first, and the state is trimmed by a watermark on
-    ingest_time.
+    On a stream the first arrival of each sighting is kept, however late it comes.
     """
     cols = [c for c in SIGHTING_ID if c in sightings.columns]
     if sightings.isStreaming:
-        if copy_horizon:
-            deduped = sightings.withWatermark("ingest_time", copy_horizon).dropDuplicatesWithinWatermark(cols)
-        else:
-            deduped = sightings.dropDuplicates(cols)
-        return deduped.withColumn("ts", epoch_ms_to_ts("action_time"))
+        return sightings.dropDuplicates(cols).withColumn("ts", epoch_ms_to_ts("action_time"))
     if "ingest_time" in sightings.columns:
         once = sightings.groupBy(*cols).agg(F.min("ingest_time").alias("ingest_time"))
     else:
@@ -50,9 +43,8 @@ def gate_limits(limits: DataFrame) -> DataFrame:
 
 
 def with_limit(sightings: DataFrame, limits: DataFrame, default: float) -> DataFrame:
-    """Attach `limit_speed` (the gate's configured limit, else `default`). The limit table
-    has one row per gate, so it is broadcast behind a size check."""
-    dim = broadcast_if_bounded(gate_limits(limits))
+    """Attach `limit_speed` (the gate's configured limit, else `default`)."""
+    dim = gate_limits(limits)
     joined = sightings.join(dim, GATE, "left")
     return joined.withColumn("limit_speed", F.coalesce(F.col("speed_limit"), F.lit(float(default)))).drop("speed_limit")
 
@@ -509,3 +501,38 @@ def gate_speed_percentiles_frame(s: DataFrame, accuracy: int = 10_000) -> DataFr
 def gate_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile speed per gate and local hour of day."""
     return gate_speed_percentiles_frame(load(spark, data_dir, "sightings"))
+
+
+# --- travel times ----------------------------------------------------------------------
+
+def gate_travel_times_frame(sightings: DataFrame, longest_ms: int = 1_800_000) -> DataFrame:
+    """Travel times from gate to gate of a road by local hour, from each car's consecutive sightings.
+
+    A car's time is cut into buckets as long as the longest passage. The first sighting of a
+    bucket also closes the bucket before it, so one car's sightings never form a single group.
+    """
+    rows = (sightings.select(*SIGHTING_ID).dropDuplicates().withColumn("at", F.struct("action_time", *GATE))
+            .select("car", "at", F.floor(F.col("action_time") / longest_ms).alias("bucket"), F.lit(True).alias("own")))
+    closing = rows.groupBy("car", "bucket").agg(F.min("at").alias("at")).select("car", "at", (F.col("bucket") - 1).alias("bucket"), F.lit(False).alias("own"))
+    following = F.lead("at").over(Window.partitionBy("car", "bucket").orderBy("at"))
+    steps = rows.unionAll(closing).withColumn("next", following).filter("own and next is not null")
+    took = F.col("next.action_time") - F.col("at.action_time")
+    same_road = (F.col("at.area_id") == F.col("next.area_id")) & (F.col("at.road_id") == F.col("next.road_id"))
+    hour = F.hour(F.from_utc_timestamp(epoch_ms_to_ts("at.action_time"), "+08:00"))
+    return (steps.filter(same_road & (F.col("at.monitor_id") != F.col("next.monitor_id")) & (took <= longest_ms))
+            .groupBy("at.area_id", "at.road_id", F.col("at.monitor_id").alias("from_monitor_id"), F.col("next.monitor_id").alias("to_monitor_id"), hour.alias("hour"))
+            .agg(F.count("*").alias("passages"), (F.avg(took) / 1000).alias("mean_seconds"), (F.min(took) / 1000).alias("min_seconds")))
+
+
+def gate_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel times between neighbouring gates by hour of day."""
+    return gate_travel_times_frame(load(spark, data_dir, "sightings"))
+
+
+GATE_TRAVEL_TIMES_SQL = """
+with s as (select distinct area_id, road_id, monitor_id, camera_id, action_time, car, speed from sightings),
+n as (select *, lead(struct_pack(a := area_id, r := road_id, m := monitor_id, t := action_time)) over (partition by car order by action_time, area_id, road_id, monitor_id) x from s)
+select area_id, road_id, monitor_id from_monitor_id, x.m to_monitor_id, hour(epoch_ms(action_time) + interval 8 hour)::int as hour,
+  count(*) passages, avg(x.t - action_time) / 1000 mean_seconds, min(x.t - action_time) / 1000 min_seconds
+from n where x.a = area_id and x.r = road_id and x.m <> monitor_id and x.t - action_time <= 1800000 group by all
+"""

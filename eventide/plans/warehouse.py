@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.operators.joins import backfill, backfill_by_substring, broadcast_if_bounded, lookup_one
+from eventide.operators.joins import backfill, backfill_by_substring, lookup_one
 from eventide.operators.topn import top_n_per_group
 from eventide.sources.tables import load
 
@@ -22,7 +22,7 @@ def gift_top_hosts_frame(orders: DataFrame, customer: DataFrame, nation: DataFra
     totals = orders.groupBy("o_custkey").agg(
         F.round(F.sum(F.col("o_totalprice").cast("decimal(20,4)")), 2).cast("decimal(20,2)").alias("total"))
     hosts = customer.select("c_custkey", "c_nationkey").join(totals, customer["c_custkey"] == totals["o_custkey"])
-    areas = broadcast_if_bounded(nation.select(F.col("n_nationkey"), F.col("n_name").alias("area")))
+    areas = nation.select(F.col("n_nationkey"), F.col("n_name").alias("area"))
     placed = hosts.join(areas, hosts["c_nationkey"] == areas["n_nationkey"], "left")
     ranked = top_n_per_group(placed, ["area"], [F.desc("total"), F.asc("c_custkey")], n)
     entry = F.concat(F.col("c_custkey").cast("string"), F.lit(":"), F.col("total").cast("string"))
@@ -72,8 +72,8 @@ from orders left join c on o_custkey = c_custkey
 def lineitem_star_enrichment_frame(lineitem, orders, customer, part, supplier, nation, region) -> DataFrame:
     """A chain of left joins; the small nation and region dimensions are broadcast after a
     size check, the large ones are shuffle joins sized by adaptive execution."""
-    geo = broadcast_if_bounded(nation.join(broadcast_if_bounded(region), nation["n_regionkey"] == region["r_regionkey"],
-                                           "left").select("n_nationkey", "n_name", "r_name"))
+    geo = nation.join(region, nation["n_regionkey"] == region["r_regionkey"],
+                                           "left").select("n_nationkey", "n_name", "r_name")
     cgeo = geo.select(F.col("n_nationkey").alias("_cn"), F.col("n_name").alias("customer_nation"),
                       F.col("r_name").alias("customer_region"))
     sgeo = geo.select(F.col("n_nationkey").alias("_sn"), F.col("n_name").alias("supplier_nation"),

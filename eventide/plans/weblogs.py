@@ -8,7 +8,7 @@ from eventide.functions.ip import ipv4_to_number
 from eventide.operators.joins import range_lookup
 from eventide.operators.ordering import global_row_number, time_buckets
 from eventide.operators.windows import window_aggregate
-from eventide.sources.logs import access_requests, lines_once, marker_requests, url_requests
+from eventide.sources.logs import access_requests, marker_requests, url_requests
 from eventide.sources.tables import load
 
 IP_RANGE_COLS = ["province", "city", "area_code"]
@@ -31,7 +31,7 @@ def locate(df: DataFrame, ip_col: str, ranges: DataFrame, cols=IP_RANGE_COLS) ->
 
 
 def ip_locations_frame(logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    lines = lines_once(logs).filter(F.col("file_name").endswith("access.log"))
+    lines = logs.filter(F.col("file_name").endswith("access.log"))
     with_ip = lines.withColumn("ip", F.substring_index("line", " ", 1))
     located = locate(with_ip, "ip", ranges)
     return located.select("file_name", "line_no", "ip", "ip_num", "province", "city", "area_code")
@@ -174,7 +174,7 @@ from ur
 
 def dropped_marker_lines(logs: DataFrame) -> DataFrame:
     """Number of marker lines without a decodable request with a url."""
-    lines = lines_once(logs).filter(F.instr("line", "[Statistics Info]^") > 0)
+    lines = logs.filter(F.instr("line", "[Statistics Info]^") > 0)
     kept = url_requests(logs).select("file_name", "line_no")
     return lines.join(kept, ["file_name", "line_no"], "left_anti").agg(F.count(F.lit(1)).alias("dropped"))
 
@@ -228,8 +228,8 @@ select js->>'$.url' url, count(*) score from ur group by 1
 
 
 def daily_url_counts_frame(logs: DataFrame) -> DataFrame:
-    r = url_requests(logs).filter(F.col("local_time").isNotNull())
-    return r.groupBy(F.to_date(F.substring("local_time", 1, 10)).alias("day"), F.col("req.url").alias("url")) \
+    r = url_requests(logs).withColumn("day", F.expr("try_cast(substring(local_time, 1, 10) as date)")).filter("day is not null")
+    return r.groupBy("day", F.col("req.url").alias("url")) \
         .agg(F.count(F.lit(1)).alias("score"))
 
 
@@ -291,7 +291,7 @@ select time_bucket(interval 5 second, log_time) window_start, time_bucket(interv
 
 def log_tail_ingest_frame(logs: DataFrame) -> DataFrame:
     """The lines of the followed files, once each (the result the tailing source converges to)."""
-    return lines_once(logs).select("file_name", "line_no", "line")
+    return logs.select("file_name", "line_no", "line")
 
 
 def log_tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

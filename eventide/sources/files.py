@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 def read_lines(spark: SparkSession, paths: str | list[str], streaming: bool = False) -> DataFrame:
     """One row per text line (`value`), from local or distributed storage, batch or stream."""
     if streaming:
-        return spark.readStream.text(paths if isinstance(paths, str) else paths[0])
+        return reduce(DataFrame.unionAll, [spark.readStream.text(p) for p in ([paths] if isinstance(paths, str) else paths)])
     return spark.read.text(paths)
 
 

@@ -17,12 +17,6 @@ _BRACKET_TIME = r"\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\]"
 ACCESS_TIME_PATTERN = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
 
 
-def lines_once(logs: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); rows sharing them are exact copies, so a
-    whole-row distinct (a hash aggregation) is used."""
-    return logs.dropDuplicates()
-
-
 def bracket_local_time(line: Column) -> Column:
     """Text of the line's first `[yyyy-MM-dd HH:mm:ss]`, or null."""
     t = F.regexp_extract(line, _BRACKET_TIME, 1)
@@ -32,9 +26,8 @@ def bracket_local_time(line: Column) -> Column:
 def marker_requests(logs: DataFrame, marker: str = MARKER) -> DataFrame:
     """Lines holding the marker whose text after its first occurrence is a JSON object,
     with `req` (the decoded request), `local_time` (bracketed text) and `log_time` (UTC)."""
-    lines = lines_once(logs)
     pos = F.instr(F.col("line"), marker)
-    tagged = lines.filter(pos > 0).withColumn(
+    tagged = logs.filter(pos > 0).withColumn(
         "_json", F.expr(f"substring(line, instr(line, '{marker}') + {len(marker)})"))
     decoded = tagged.withColumn("req", F.from_json("_json", REQUEST_SCHEMA)).filter(
         F.json_object_keys("_json").isNotNull())
@@ -43,8 +36,9 @@ def marker_requests(logs: DataFrame, marker: str = MARKER) -> DataFrame:
 
 
 def url_requests(logs: DataFrame) -> DataFrame:
-    """Marker requests with a non-null url."""
-    return marker_requests(logs).filter(F.col("req.url").isNotNull())
+    """Marker requests whose url is text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_json"), "$.url", "variant"))
+    return marker_requests(logs).filter(F.col("req.url").isNotNull()).filter(kind == "STRING")
 
 
 def access_requests(logs: DataFrame, suffix: str = "access.log") -> DataFrame:
@@ -54,7 +48,7 @@ def access_requests(logs: DataFrame, suffix: str = "access.log") -> DataFrame:
     fields 4 and 5 form a parseable `[dd/MMM/yyyy:HH:mm:ss Z]`. Nine fields mean the
     request has no protocol.
     """
-    lines = lines_once(logs).filter(F.col("file_name").endswith(suffix))
+    lines = logs.filter(F.col("file_name").endswith(suffix))
     f = F.split(F.col("line"), " ", -1)
     n = F.size(f)
 

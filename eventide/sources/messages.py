@@ -28,10 +28,10 @@ CASE_SCHEMA = ", ".join(f"`{f}` string" for f in CASE_FIELDS)
 
 
 def once_per_message(df: DataFrame) -> DataFrame:
-    """Drop copies of a message. Rows with the same partition and offset are exact copies,
-    so a whole-row distinct is used: it plans as a hash aggregation with map-side
-    reduction (keeping "any" copy per id would need a sort-based first())."""
-    return df.dropDuplicates()
+    """Drop copies of a message. Rows with the same partition and offset are exact copies, so
+    a batch uses a whole-row distinct, a hash aggregation with map-side reduction; a stream
+    keeps only the message ids in its state."""
+    return df.dropDuplicates(MESSAGE_ID) if df.isStreaming else df.dropDuplicates()
 
 
 def is_json_object(value: Column) -> Column:
@@ -47,12 +47,17 @@ def decode(df: DataFrame, schema: str, name: str = "j", value: str = "value") ->
 
 def decode_access(df: DataFrame) -> DataFrame:
     """App-access messages to typed columns plus `parsed` (a JSON object)."""
-    d = decode(once_per_message(df), ACCESS_SCHEMA)
+    d = decode(once_per_message(df), ACCESS_SCHEMA).withColumn("_v", F.try_parse_json("value"))
+
+    def text(name: str, path: str) -> Column:
+        """A field that holds text; another JSON type counts as null."""
+        kind = F.schema_of_variant(F.try_variant_get("_v", path, "variant"))
+        return F.when(kind == "STRING", F.col(f"j.{name}")).alias(name.rpartition(".")[2])
     return d.select(
         "topic_partition", "kafka_offset", "kafka_time", "value", F.col("j_ok").alias("parsed"),
-        *[F.col(f"j.{c}").alias(c) for c in ["device", "deviceType", "os", "event", "net", "channel", "uid", "nu",
-                                            "ip", "time", "version", "province", "city"]],
-        F.col("j.product.category").alias("category"), F.col("j.product.name").alias("product_name"))
+        *[F.col(f"j.{c}").alias(c) if c in ("nu", "time") else text(c, f"$.{c}")
+          for c in ["device", "deviceType", "os", "event", "net", "channel", "uid", "nu", "ip", "time", "version", "province", "city"]],
+        text("product.category", "$.product.category"), text("product.name", "$.product.name").alias("product_name"))
 
 
 def decode_envelopes(df: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@
 (file_name relative to root). The offset is a byte position per file; a line is emitted
 only once its terminating newline has been written, so an incomplete last line waits for
 the next batch. Each micro-batch has one input partition per file that grew, read in
-parallel by the executors. After a restart Spark hands back the last committed offsets,
+parallel by the executors, a few megabytes at a time. Lines keep every character, a carriage
+return before the newline included. After a restart Spark hands back the last committed offsets,
 so every file resumes exactly where it stopped.
 
 Line numbers are assigned downstream from each file's line count so far (see the
@@ -21,6 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 SCHEMA = "file_name string, byte_offset long, line string"
 _TAIL_PROBE = 1 << 16
+_READ_BYTES = 4 << 20
 
 
 def _fs(root: str):
@@ -57,8 +59,7 @@ class TailLinesReader(DataSourceStreamReader):
         from pyarrow import fs
         filesystem, base = _fs(self.root)
         infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
-        return {posixpath.relpath(i.path, base): i.size for i in infos if i.type == fs.FileType.File
-                and not posixpath.basename(i.path).startswith((".", "_"))}
+        return {posixpath.relpath(i.path, base): i.size for i in infos if i.type == fs.FileType.File}
 
     def initialOffset(self) -> dict:
         return {}
@@ -84,12 +85,14 @@ class TailLinesReader(DataSourceStreamReader):
         filesystem, base = _fs(partition.root)
         with filesystem.open_input_file(posixpath.join(base, partition.rel)) as f:
             f.seek(partition.start)
-            data = f.read(partition.end - partition.start)
-        pos = partition.start
-        for raw in data.split(b"\n")[:-1]:
-            line = raw[:-1] if raw.endswith(b"\r") else raw
-            yield (partition.rel, pos, line.decode("utf-8"))
-            pos += len(raw) + 1
+            pos, read, rest = partition.start, partition.start, b""
+            while read < partition.end:
+                chunk = f.read(min(_READ_BYTES, partition.end - read))
+                read += len(chunk)
+                *lines, rest = (rest + chunk).split(b"\n")
+                for line in lines:
+                    yield (partition.rel, pos, line.decode("utf-8"))
+                    pos += len(line) + 1
 
     def commit(self, end: dict) -> None:
         pass

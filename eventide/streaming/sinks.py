@@ -117,26 +117,25 @@ class KeyedTable:
 
 class LedgerTable:
     """Exactly-once delivery: rows are staged per batch, then a commit marker publishes
-    the batch; a batch whose marker exists is skipped on replay."""
+    the batch; a batch whose marker is complete is skipped on replay. Batches are told
+    apart by the streaming query too, so a new checkpoint can write to an old table."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return _batch_path(f"{self.path}/commits", batch_id)
-
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        if _fs_exists(spark, self._marker(batch_id)):
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        marker = _batch_path(f"{self.path}/commits/query_id={query}", batch_id)
+        if _fs_exists(spark, f"{marker}/_SUCCESS"):
             return
-        df.write.mode("overwrite").parquet(_batch_path(f"{self.path}/data", batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite") \
-            .parquet(self._marker(batch_id))
+        df.write.mode("overwrite").parquet(_batch_path(f"{self.path}/data/query_id={query}", batch_id))
+        spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write.mode("overwrite").parquet(marker)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        committed = spark.read.parquet(f"{self.path}/commits")
-        data = spark.read.parquet(f"{self.path}/data")
-        return data.join(F.broadcast(committed.select(BATCH_COL).distinct()), BATCH_COL, "left_semi").drop(BATCH_COL)
+        batch = ["query_id", BATCH_COL]
+        committed = spark.read.parquet(f"{self.path}/commits").select(*batch).distinct()
+        return spark.read.parquet(f"{self.path}/data").join(committed, batch, "left_semi").drop(*batch)
 
 
 class MessageTopic(AppendTable):

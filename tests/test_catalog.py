@@ -5,6 +5,12 @@ import json
 from eventide.plans.catalog import flatten_catalog
 
 
+def test_equal_titles_keep_their_own_outline(spark):
+    doc = json.dumps({"data": {"list": [{"season_cn": "<S>"}]}})  # made up, with markup in a name
+    out = flatten_catalog(spark.createDataFrame([("a", "b", "c", doc)] * 2, "cnname string, enname string, aliasname string, data string"))
+    assert [r.outline for r in out.collect()] == ["<ul><li>&lt;S></li></ul>"] * 2
+
+
 def test_flatten_catalog(spark):
     doc = {"data": {"info": {"area": "US", "year": "2020", "channel_cn": "tv", "expire": 1700000000},
                     "list": [{"season_cn": "S1", "formats": ["HD", "SD"],
@@ -21,9 +27,8 @@ def test_flatten_catalog(spark):
         ("S1", "HD", "e1", "u1"), ("S1", "HD", "e1", "u2"), ("S1", "SD", None, None), ("S2", None, None, None)]
     r = named[0]
     assert r.tag == "tv,US,2020" and r.date == "2023-11-14"
-    assert r.path == ("<div class='left'><p>S1</p><p><bold class='text-danger'>HD</bold></p><p>e1-1G</p>"
-                      "<p>下载方式：<a href='u1' target='_blank'><span class='text-primary'>web</span></a></p>"
-                      "<p>密码：p</p><p><bold class='text-danger'>SD</bold></p></div>"
-                      "<div class='left'><p>S2</p></div>")
+    assert [r.outline for r in named if r.outline] == [
+        '<ul><li>S1<ul><li>HD<ul><li>e1, 1G<ul><li><a href="u1">web</a> <code>p</code></li><li><a href="u2"></a></li></ul></li></ul></li>'
+        '<li>SD</li></ul></li><li>S2</li></ul>']
     empty = [r for r in out if r.title == "空-Empty"]
     assert len(empty) == 1 and empty[0].date is None and empty[0].season is None

@@ -1,5 +1,7 @@
 """External-service jobs with in-process clients standing in for the services."""
 
+import pytest
+
 from eventide.operators.remote import with_retries
 from eventide.plans import external
 
@@ -34,12 +36,41 @@ def test_bounded_retries():
     assert with_retries(lambda: 503, 3) == (False, 3, 503)
 
 
-def test_paged_api_stops_at_total(spark):
-    data = [{"reqCode": f"r{i % 7}", "v": i} for i in range(45)]  # made-up API rows
+@pytest.mark.parametrize("n", [0, 20, 45, 700])
+def test_paged_api_reads_to_the_last_page(spark, n):
+    data = [{"reqCode": f"r{i % 7}", "v": i} for i in range(n)]  # made-up API rows, without a total
 
     def page(p, size):
-        return {"total": len(data), "rows": data[(p - 1) * size: p * size]}
+        return {"rows": data[(p - 1) * size: p * size]}
     rows = external.paged_api_frame(spark, page, "reqCode string, v long", 20)
-    assert rows.count() == 45
-    latest = {r.reqCode: r.v for r in external.upsert_by_code(rows).collect()}
-    assert len(latest) == 7
+    assert sorted(r.v for r in rows.collect()) == list(range(n))
+    assert external.upsert_by_code(rows).count() == min(n, 7)
+
+
+def test_paged_api_fails_when_a_page_is_missing(spark):
+    def page(p, size):
+        if p == 2:
+            raise TimeoutError
+        return {"rows": [{"v": 1}] * size if p < 3 else []}
+    with pytest.raises(Exception, match="TimeoutError"):
+        external.paged_api_frame(spark, page, "v long", 20)
+
+
+def test_delivery_happens_once(spark, tmp_path):
+    log = str(tmp_path / "sent")
+
+    def post(body):
+        with open(log, "a") as f:
+            f.write(body + "\n")
+        return 200 if body == "good" else 500
+    out = external.movie_message_delivery_frame(
+        spark.createDataFrame([("movie", "good"), ("movie", "bad"), ("other", "x")], "msgType string, body string"), post)
+    assert out.filter("delivered").count() == 1 and out.filter("not delivered").count() == 1 and out.count() == 2
+    assert sorted(open(log).read().split()) == ["bad"] * 3 + ["good"]
+
+
+def test_a_check_that_raises_is_a_dead_link(spark):
+    def fetch(url, timeout):
+        raise ValueError
+    pages = spark.createDataFrame([("http://a/odd",)], "url string")  # made-up URL
+    assert [r.reason for r in external.dead_links_frame(pages, fetch).collect()] == ["failed"]

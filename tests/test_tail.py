@@ -26,7 +26,7 @@ def test_tail_resumes_and_waits_for_complete_lines(spark, tmp_path):
     with open(b, "ab") as f:
         f.write(b"y\r\n")
     got = _run(spark, str(root), sink, ckpt)
-    assert got == [("b.log", 1, "x"), ("b.log", 2, "y"), ("h1/app.log", 1, "first"), ("h1/app.log", 2, "second é"),
+    assert got == [("b.log", 1, "x"), ("b.log", 2, "y\r"), ("h1/app.log", 1, "first"), ("h1/app.log", 2, "second é"),
                    ("h1/app.log", 3, "third 三"), ("h1/app.log", 4, "fourth")]
     assert _run(spark, str(root), sink, ckpt) == got
     assert os.path.exists(ckpt)
