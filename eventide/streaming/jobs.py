@@ -626,15 +626,24 @@ def per_batch_counts(spark, sources, sink, checkpoint, trigger=None, max_files=N
     return start(docs, write, checkpoint, "append", trigger or {"processingTime": "5 seconds"})
 
 
+def _order_of_line():
+    """What a joined line is kept under: its order, or a negative number of its own without one."""
+    return F.coalesce("order_id", -F.abs(F.xxhash64("line_id")))
+
+
+def _order_of_change():
+    """The same for a changed header or line."""
+    number = lambda name: F.expr(f"try_cast(_row['{name}'] as bigint)")
+    return F.coalesce(number("order_id"), number("oid"), -F.abs(F.xxhash64(number("id"))))
+
+
 def order_lines_with_headers(spark, sources, sink, checkpoint, trigger=None, max_files=None):
     """Line-header window join recomputed for the orders each batch touched, so a header
     or line arriving late still meets its partner."""
     changes = _read(spark, sources, "order_changes", max_files)
     rows = orders.change_rows(orders.decode_envelopes(changes))
-    keyed = rows.withColumn("_order", F.coalesce(F.expr("try_cast(_row['order_id'] as bigint)"),
-                                                 F.expr("try_cast(_row['oid'] as bigint)")))
-    return _per_key(spark, keyed.filter(F.col("_order").isNotNull()), "_order",
-                    lambda h: orders.order_lines_join(h).withColumn("_order", F.col("order_id")),
+    return _per_key(spark, rows.withColumn("_order", _order_of_change()), "_order",
+                    lambda h: orders.order_lines_join(h).withColumn("_order", _order_of_line()),
                     sink, checkpoint, trigger)
 
 
@@ -664,14 +673,12 @@ def order_lines_with_header_fallback(spark, sources, sink, checkpoint, trigger=N
         arrival = [F.asc("kafka_time"), F.asc("topic_partition"), F.asc("kafka_offset")]
         seen = max_before(df.filter(F.col("es").isNotNull()), "es", arrival, arrival_buckets(), "_seen_max") \
             .withColumn("_seen_max", F.greatest(F.col("_seen_max"), F.lit(mark).cast("long")))
-        rows = orders.change_rows(seen, extra=("_seen_max",)).withColumn(
-            "_order", F.coalesce(F.expr("try_cast(_row['order_id'] as bigint)"), F.expr("try_cast(_row['oid'] as bigint)")))
-        rows = rows.filter(F.col("_order").isNotNull()).persist()
+        rows = orders.change_rows(seen, extra=("_seen_max",)).withColumn("_order", _order_of_change()).persist()
         late_lines = orders.fallback_join(rows.filter(F.col("table") == orders.LINE), size_ms, delay_ms) \
             .filter("is_late").select("line_id", "order_id")
         late.write_batch(late_lines, batch_id)
         history.append(rows, batch_id)
-        out = orders.fallback_join(history.for_keys(rows, batch_id), size_ms, delay_ms).withColumn("_order", F.col("order_id"))
+        out = orders.fallback_join(history.for_keys(rows, batch_id), size_ms, delay_ms).withColumn("_order", _order_of_line())
         cols = [c for c in out.columns if c != "_order"]
         packed = out.groupBy("_order").agg(F.collect_list(F.struct(*cols)).alias("rows"))
         results.write_batch(rows.select("_order").distinct().join(packed, "_order", "left"), batch_id)
