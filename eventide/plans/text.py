@@ -78,11 +78,11 @@ order by occurrences desc, token limit 20
 def word_frequency_ranking_frame(docs: DataFrame) -> DataFrame:
     """Every token ranked by count, descending, ties by token.
 
-    The global ranking is numbered in two levels over buckets of (count, first character),
-    so no single task ranks the whole vocabulary.
+    The global ranking is numbered in two levels over buckets of (count, first four
+    characters), so that words seen once are spread too.
     """
     counts = ascii_tokens(docs, r"[ \t\n\r\f]+").groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
-    buckets = [("_occ", F.col("occurrences"), False), ("_first", F.substring("token", 1, 1), True)]
+    buckets = [("_occ", F.col("occurrences"), False), ("_first", F.substring("token", 1, 4), True)]
     ranked = global_row_number(counts, [F.desc("occurrences"), F.asc("token")], buckets, "rank")
     return ranked.select("rank", "occurrences", "token")
 
