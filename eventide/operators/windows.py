@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def windowed(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -39,3 +39,22 @@ def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     grouped = numbered.withColumn(group_name, (F.floor((F.col("_pos") - 1) / n) + 1).cast("long"))
     out = grouped.groupBy(*keys, group_name).agg(F.count(F.lit(1)).alias("_size"), *aggs)
     return out.filter(F.col("_size") == n).drop("_size")
+
+
+def sessions(df: DataFrame, keys: Sequence[str], at: str, gap: int, bucket: int, parts: Sequence[Column],
+             merged: Sequence[Column]) -> DataFrame:
+    """Groups each key's rows while each follows the one before by at most `gap` (all times are
+    numbers in the same unit): the keys, first and last time, and `merged`.
+
+    Sessions are first built inside buckets of time, with the aggregates `parts`; only these few
+    pieces are then put in order per key and joined where they touch, with `merged` over `parts`.
+    """
+    def numbered(rows: DataFrame, within: Sequence[str], start: str, end: str) -> DataFrame:
+        own = Window.partitionBy(*within).orderBy(start, end)
+        opens = F.coalesce((F.col(start) - F.lag(end).over(own) > gap).cast("int"), F.lit(1))
+        return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(own))
+    within = [*keys, "_bucket"]
+    pieces = (numbered(df.withColumn("_bucket", F.floor(F.col(at) / bucket)), within, at, at).groupBy(*within, "_session")
+              .agg(F.min(at).alias("first"), F.max(at).alias("last"), *parts).drop("_session"))
+    return (numbered(pieces, keys, "first", "last").groupBy(*keys, "_session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), *merged).drop("_session"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import window_aggregate
+from eventide.operators.windows import sessions, window_aggregate
 from eventide.sources.messages import decode_access, once_per_message
 from eventide.sources.tables import load
 
@@ -167,6 +167,34 @@ select 'all', make_timestamp(wus), make_timestamp(wus + 5000000), null, count(*)
 """
 
 
+def arrival_sliding_sessions_frame(messages: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", gap_us: int = 5_000_000) -> DataFrame:
+    """Message counts by arrival time, in sliding windows and in sessions."""
+    d = decode_access(messages).withColumn("event", F.when(F.col("parsed"), F.col("event")))
+    window = F.window("kafka_time", size, slide)
+    slid = d.groupBy(window.alias("w"), "event").agg(F.count("*").alias("messages"))
+    every = slid.groupBy("w").agg(F.sum("messages").alias("messages")).withColumn("event", F.lit(None).cast("string"))
+    shape = lambda rows, kind: rows.select(F.lit(kind).alias("kind"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event", "messages")
+    own = sessions(d.withColumn("at", F.unix_micros("kafka_time")), ["event"], "at", gap_us, 60_000_000, [F.count("*").alias("n")], [F.sum("n").alias("messages")])
+    return shape(slid, "sliding").unionAll(shape(every, "sliding_all")).unionAll(own.select(
+        F.lit("session").alias("kind"), F.timestamp_micros("first").alias("window_start"), F.timestamp_micros(F.col("last") + gap_us).alias("window_end"), "event", "messages"))
+
+
+def arrival_sliding_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App messages in sliding windows and sessions of their arrival time."""
+    return arrival_sliding_sessions_frame(load(spark, data_dir, "access_messages"))
+
+
+ARRIVAL_SLIDING_SESSIONS_SQL = "with " + DECODED_SQL + """,
+e as (select epoch_us(m.kafka_time) t, a.event from m left join a using (topic_partition, kafka_offset)),
+w as (select (t // 5000000 - k) * 5000000 s, event from e, (values (0), (1)) v(k)),
+g as (select *, coalesce((t - lag(t) over (partition by event order by t) > 5000000)::int, 1) opens from e),
+n as (select *, sum(opens) over (partition by event order by t) session from g)
+select 'sliding' kind, make_timestamp(s) window_start, make_timestamp(s + 10000000) window_end, event, count(*) messages from w group by all
+union all select 'sliding_all', make_timestamp(s), make_timestamp(s + 10000000), null, count(*) from w group by all
+union all select 'session', make_timestamp(min(t)), make_timestamp(max(t) + 5000000), event, count(*) from n group by event, session
+"""
+
+
 def exactly_once_message_load_frame(messages: DataFrame) -> DataFrame:
     """Non-blank messages with a replay-stable id (a hash of the source position)."""
     m = once_per_message(messages).filter(~F.col("value").rlike(r"^\s*$"))

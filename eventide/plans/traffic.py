@@ -14,7 +14,7 @@ from eventide.operators.joins import latest_per_key
 from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, sum_through,
                                          time_buckets)
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import count_windows, window_aggregate
+from eventide.operators.windows import count_windows, sessions, window_aggregate
 from eventide.sources.tables import load
 
 SIGHTING_ID = ["area_id", "road_id", "monitor_id", "camera_id", "action_time", "car", "speed"]
@@ -354,23 +354,13 @@ def sightings_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions and count windows ------------------------------------------------------
 
 def car_sessions_frame(s: DataFrame, gap_ms: int = 5_000) -> DataFrame:
-    """A session starts where a sighting follows the car's previous one by more than the
-    gap. The previous time and the running session number are two-level computations
-    over (car, minute) buckets, so a car with very many sightings is spread out."""
-    once = sightings_once(s)
-    order = [F.asc("action_time"), F.asc_nulls_first("camera_id"), F.asc_nulls_first("speed"),
-             F.asc_nulls_first("monitor_id")]
-    buckets = time_buckets(F.col("ts"), "minute")
-    prev = max_before(once, "action_time", order, buckets, "_prev", partition=["car"])
-    flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("action_time") - F.col("_prev") > gap_ms),
-                                             1).otherwise(0))
-    sessions = sum_through(flagged, "_new", order, buckets, "_sid", partition=["car"])
-    out = sessions.groupBy("car", "_sid").agg(
-        F.min("action_time").alias("_first"), F.max("action_time").alias("_last"),
-        F.count(F.lit(1)).alias("sightings"), F.sum("speed").alias("speed_sum"),
-        F.count_distinct("monitor_id").alias("gates"))
-    return out.select("car", epoch_ms_to_ts("_first").alias("session_start"),
-                      epoch_ms_to_ts(F.col("_last") + gap_ms).alias("session_end"), "sightings", "speed_sum", "gates")
+    """A session starts where a sighting follows the car's previous one by more than the gap."""
+    out = sessions(sightings_once(s), ["car"], "action_time", gap_ms, 60_000,
+                   [F.count("*").alias("n"), F.sum("speed").alias("speed"), F.collect_set("monitor_id").alias("seen")],
+                   [F.sum("n").alias("sightings"), F.sum("speed").alias("speed_sum"),
+                    F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("gates")])
+    return out.select("car", epoch_ms_to_ts("first").alias("session_start"),
+                      epoch_ms_to_ts(F.col("last") + gap_ms).alias("session_end"), "sightings", "speed_sum", "gates")
 
 
 def car_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
