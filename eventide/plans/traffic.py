@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import latest_per_key
-from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, sum_through,
-                                         time_buckets)
+from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, time_buckets)
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import count_windows, sessions, window_aggregate
 from eventide.sources.tables import load

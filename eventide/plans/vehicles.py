@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import local_date
 from eventide.operators.joins import latest_per_key
-from eventide.operators.ordering import max_before, next_rows, sum_through, time_buckets
+from eventide.operators.ordering import next_rows, time_buckets
+from eventide.operators.windows import sessions
 from eventide.sources.tables import load
 
 REPORT_COLS = ["sim_no", "plate_no", "send_time", "online", "latitude", "longitude", "velocity", "direction",
@@ -135,21 +136,11 @@ select "day", null, count(*), avg(velocity), avg(altitude) from d group by 1
 def vehicle_online_duration_frame(reports: DataFrame, gap_ms: int = 180_000) -> DataFrame:
     """Time each terminal spent reporting, per local day: reports no more than the silence
     gap apart form one online span (from its first to its last report); spans are
-    attributed to the local day (UTC+08:00) they start in. Spans come from a two-level
-    previous-report time and running span number over (terminal, hour) buckets."""
-    r = known_reports(reports).select("sim_no", "send_time").distinct()
-    order = [F.asc("send_time")]
-    buckets = time_buckets(F.timestamp_millis("send_time"), "hour")
-    prev = max_before(r, "send_time", order, buckets, "_prev", partition=["sim_no"])
-    flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("send_time") - F.col("_prev") > gap_ms),
-                                             1).otherwise(0))
-    spans = sum_through(flagged, "_new", order, buckets, "_span", partition=["sim_no"]) \
-        .groupBy("sim_no", "_span").agg(F.min("send_time").alias("_start"), F.max("send_time").alias("_end"),
-                                        F.count(F.lit(1)).alias("_reports"))
-    daily = spans.withColumn("day", local_date(F.timestamp_millis("_start")))
-    return daily.groupBy("day", "sim_no").agg(
-        F.count(F.lit(1)).alias("spans"), F.sum(F.col("_end") - F.col("_start")).alias("online_ms"),
-        F.sum("_reports").alias("reports"))
+    attributed to the local day (UTC+08:00) they start in."""
+    times = known_reports(reports).select("sim_no", "send_time").distinct()
+    spans = sessions(times, ["sim_no"], "send_time", gap_ms, 3_600_000, [F.count("*").alias("n")], [F.sum("n").alias("n")])
+    return spans.groupBy(local_date(F.timestamp_millis("first")).alias("day"), "sim_no").agg(
+        F.count("*").alias("spans"), F.sum(F.col("last") - F.col("first")).alias("online_ms"), F.sum("n").alias("reports"))
 
 
 def vehicle_online_duration(spark: SparkSession, data_dir: str) -> DataFrame:
