@@ -51,13 +51,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     firsts = places.join(repeated, "hash").filter(own).dropDuplicates(["hash"]).select("hash", F.col("chunk").alias("original"))
     copies = (places.drop("chunk").join(repeated, "hash").filter(~own).join(firsts, "hash")
               .groupBy("key").agg(F.collect_set(F.struct("start", "end", "original")).alias("copies")))
-    same = f"filter(copies, c -> {CHUNK_TEXT.format('c.')} = c.original)"
-    kept = "filter(lines, (line, k) -> NOT exists(gone, c -> k + 1 BETWEEN c.start AND c.end))"
-    return (lined.drop("lines").join(copies, "key", "left").withColumn("lines", F.split(text, "\n", -1))
-            .withColumn("gone", F.coalesce(F.expr(same), F.expr("slice(copies, 1, 0)")))
-            .withColumn("kept", F.when(F.size("gone") > 0, F.expr(kept)).otherwise(F.col("lines")))
-            .select(F.col("doc").withField(f"`{text_col}`", F.when(F.col(f"doc.`{text_col}`").isNotNull(), F.array_join("kept", "\n"))).alias("doc"),
-                    F.octet_length(text).alias("n_bytes"), F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_removed")))
+    same = F.expr(f"filter(copies, c -> {CHUNK_TEXT.format('c.')} = c.original)")
+    kept = F.expr("if(size(gone) = 0, lines, filter(lines, (line, k) -> NOT exists(gone, c -> k + 1 BETWEEN c.start AND c.end)))")
+    once = lambda value: F.explode(F.array(value))  # computed once per row, however often it is read
+    return (lined.drop("lines").join(copies, "key", "left").select("doc", "copies", once(F.split(text, "\n", -1)).alias("lines"))
+            .select("doc", "lines", once(F.coalesce(same, F.array().cast("array<struct<start: int, end: int, original: string>>"))).alias("gone"))
+            .select("doc", F.size("lines").alias("n_lines"), once(kept).alias("kept"))
+            .select("doc", "n_lines", F.size("kept").alias("n_kept"), once(F.array_join("kept", "\n")).alias("left"))
+            .select(F.col("doc").withField(f"`{text_col}`", F.when(F.col(f"doc.`{text_col}`").isNotNull(), F.col("left"))).alias("doc"),
+                    F.octet_length(text).alias("n_bytes"), "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_removed")))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
