@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; bounds the memory of a task, whatever the rows hold.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Bytes hashed at once; a longer word widens it.
 BLOCK = 1 << 19
 
@@ -54,7 +54,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose text column holds at most `max_bytes`, or one row."""
+    """The same rows in batches whose text column holds at most `max_bytes`, or one row. Batches without rows are left out."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -65,6 +65,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker lives on, beside others that need the memory
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
