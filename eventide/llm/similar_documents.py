@@ -28,8 +28,11 @@ SHINGLE = 5
 COUNT_BITS = 18
 #: A document is tried against so many groups of its batch; more only mean smaller groups.
 TRIED_GROUPS = 8
-#: Documents compared at once on either side when families are opened.
+#: Documents compared at once on either side.
 BLOCK = 128
+SKETCH_BITS = 2048
+#: A first, shorter sketch is kept as numbers, so that pairs of documents are weeded out before anything is sent.
+HINTS = ["hint0", "hint1", "hint2", "hint3"]
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -53,9 +56,17 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= 75 * (low + high - both)
 
 
+def sketch(tokens: np.ndarray, slots: int = SKETCH_BITS) -> bytes:
+    """For each slot whether an odd number of tokens falls into it.
+
+    The sketches of two sets never differ in more slots than the sets differ in tokens.
+    """
+    return np.packbits(np.bincount((tokens & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1).tobytes()
+
+
 def required(n: int) -> int:
     """How many of their rarest tokens two similar documents share, if the smaller has n tokens."""
-    return n // 50 + 1
+    return max(n // 50, min(n // 6, 8)) + 1
 
 
 def rarest(tokens: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -113,16 +124,18 @@ def batch_groups(ids: list, sets: list[np.ndarray], frequency: np.ndarray) -> tu
 def matrix(rows: DataFrame, frequency: np.ndarray) -> DataFrame:
     """Members (n_tokens is set: id belongs to grp) and entries of the token-group matrix (n_tokens is null)."""
     shared = rows.sparkSession.sparkContext.broadcast(frequency)
-    names = ["token", "grp", "need", "id", "n_tokens"]
+    names = ["token", "grp", "need", "id", "n_tokens", "sketch", *HINTS]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             ids = batch.column("id").to_pylist()
             sets = shingle_sets(batch.column("text"))
             leaders, tokens = batch_groups(ids, sets, shared.value)
+            hints = np.frombuffer(b"".join(sketch(s, 64 * len(HINTS)) for s in sets), np.int64).reshape(len(ids), -1).T
             spread = mix(np.arange(len(ids), dtype=np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array([ids[k] for k in leaders], pa.int64()), pa.nulls(len(ids), pa.int32()),
-                                              batch.column("id"), pa.array([len(s) for s in sets], pa.int64())], names)
+                                              batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([sketch(s) for s in sets], pa.binary()), *map(pa.array, hints)], names)
             if tokens:
                 unions = [np.unique(np.concatenate(t)) for t in tokens.values()]
                 sizes = [len(u) for u in unions]
@@ -132,70 +145,116 @@ def matrix(rows: DataFrame, frequency: np.ndarray) -> DataFrame:
                 n = sum(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(unions).view(np.int64)), pa.array(np.repeat([ids[k] for k in tokens], sizes), pa.int64()),
-                     pa.array(np.repeat([required(smallest[k]) for k in tokens], sizes), pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+                     pa.array(np.repeat([required(smallest[k]) for k in tokens], sizes), pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                     pa.nulls(n, pa.binary()), *(pa.nulls(n, pa.int64()) for _ in HINTS)], names)
+
+    return rows.select("id", "text").mapInArrow(run, "token long, grp long, need int, id long, n_tokens long, sketch binary, " + ", ".join(f"{h} long" for h in HINTS))
+
 
-    return rows.select("id", "text").mapInArrow(run, "token long, grp long, need int, id long, n_tokens long")
+def packed(tokens: np.ndarray) -> bytes:
+    """Sorted tokens by their first 48 bits, which tell the few thousand of two documents apart."""
+    return tokens.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete shuffle files that no plan needs any more.
+
+    It does so when the driver's JVM collects garbage, which a large heap rarely does by itself.
+    """
+    spark._jvm.System.gc()
 
 
 def sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Columns id and tokens (64-bit hashes, sorted) for the wanted identifiers."""
+    """Columns id and tokens (packed) for the wanted identifiers and a few others."""
     bits = rows.sparkSession.sparkContext.broadcast(filters.build(wanted.select(F.xxhash64("id").alias("hash"))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             batch = batch.filter(pa.array(filters.passes(bits.value, batch.column("hash").to_numpy().view(np.uint64))))
             if batch.num_rows:
-                tokens = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
+                tokens = pa.array([packed(s) for s in shingle_sets(batch.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], ["id", "tokens"])
 
-    found = rows.filter("id IS NOT NULL").select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, "id long, tokens binary")
-    return found.join(wanted, "id", "left_semi")
-
+    return rows.filter("id IS NOT NULL").select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, "id long, tokens binary")
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs a, b whose documents are similar."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(batch.column("x"), batch.column("y"))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+def may_match(table: pa.Table, best_only: bool = False) -> pa.Table:
+    """The documents of a block whose sketch allows a similar one on the other side, or only the likeliest pair of them."""
+    asks = np.array(table.column("asks").to_pylist(), bool)
+    bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(asks), -1)
+    sizes = table.column("n_tokens").to_numpy()
+    apart = np.bitwise_count(bits[asks][:, None] ^ bits[~asks][None]).sum(axis=2)
+    spare = sizes[asks][:, None] + sizes[~asks][None] - 7 * apart.astype(np.int64)  # not negative if a quarter of the union may differ
+    near = spare >= 0
+    if best_only and near.any():
+        near &= np.arange(near.size).reshape(near.shape) == spare.argmax()
+    keep = np.zeros(len(asks), bool)
+    keep[asks], keep[~asks] = near.any(axis=1), near.any(axis=0)
+    return table.drop_columns(["n_tokens", "sketch"]).filter(pa.array(keep))
 
 
 def compare(table: pa.Table) -> pa.Table:
     """A link from each asking document of a block to one similar document on the other side, if there is any."""
-    rows = [(i, asks, np.frombuffer(t, np.uint64)) for i, asks, t in zip(*(table.column(c).to_pylist() for c in ("id", "asks", "tokens")))]
-    targets = [(i, t) for i, asks, t in rows if not asks]
-    union = np.unique(np.concatenate([t for _, t in targets])) if targets else np.zeros(0, np.uint64)
+    rows = [(i, asks, unpacked(t)) for i, asks, t in zip(*(table.column(c).to_pylist() for c in ("id", "asks", "tokens")))]
+    asked = [(i, t) for i, asks, t in rows if not asks]
+    union = np.unique(np.concatenate([t for _, t in asked])) if asked else np.zeros(0, np.uint64)
     links = []
     for i, asks, tokens in rows:
         if asks and 4 * len(np.intersect1d(tokens, union, assume_unique=True)) >= 3 * len(tokens):
-            match = next((j for j, t in targets if similar(tokens, t)), None)
+            match = next((j for j, t in asked if similar(tokens, t)), None)
             links += [(i, match)] if match is not None else []
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def open_families(entries: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between documents of different families whose matrix rows overlap enough. families: id and family."""
-    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
-    held = (entries.join(families.toDF("grp", "family"), "grp").groupBy("token", "family").agg(F.min("need").alias("need")))
-    other = held.toDF("token", "other", "other_need")
-    pairs = (held.join(other, "token").filter("family < other").groupBy("family", "other")
+def links_between(pairs: DataFrame, families: DataFrame, members: DataFrame, rows: DataFrame, best_only: bool = False) -> DataFrame:
+    """Links a, b between documents of paired families. pairs: asking and asked; families: id and family.
+
+    Both sides are cut into blocks that meet each other once; sketches decide which documents send
+    their tokens there, all that may be similar or only the likeliest pair of each block.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    pairs = pairs.join(sizes.toDF("asking", "asking_blocks"), "asking").join(sizes.toDF("asked", "asked_blocks"), "asked")
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    block = ["asking", "asked", "i", "j"]
+    asking = (pairs.join(families.toDF("id", "asking"), "asking")
+              .select("asking", "asked", own("asking_blocks").alias("i"), every("asked_blocks").alias("j"), "id", F.lit(True).alias("asks")))
+    asked = (pairs.join(families.toDF("id", "asked"), "asked")
+             .select("asking", "asked", every("asking_blocks").alias("i"), own("asked_blocks").alias("j"), "id", F.lit(False).alias("asks")))
+    near = (asking.unionAll(asked).join(members.select("id", "n_tokens", "sketch"), "id").groupBy(*block)
+            .applyInArrow(lambda table: may_match(table, best_only), "asking long, asked long, i long, j long, id long, asks boolean").distinct().checkpoint())
+    release(rows.sparkSession)
+    found = near.join(sets_of(rows, near.select("id").distinct()), "id").groupBy(*block).applyInArrow(compare, "a long, b long").checkpoint()
+    release(rows.sparkSession)
+    return found
+
+
+def overlapping(entries: DataFrame, families: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of families (the smaller one asking) whose matrix rows share as many tokens as a similar pair must.
+
+    Two families of one document each must also have sketches that allow it.
+    """
+    here = Window.partitionBy("token")
+    held = (entries.join(families.toDF("grp", "family"), "grp").select("token", "family", "need").repartition("token")
+            .withColumns({"first": F.min("family").over(here), "last": F.max("family").over(here)}).filter("first <> last")
+            .groupBy("token", "family").agg(F.min("need").alias("need")))
+    sizes = (families.groupBy("family").agg(F.count("*").alias("size"), F.first("id").alias("id"))
+             .join(members.select("id", "n_tokens", *HINTS), "id", "left").drop("id"))
+    sizes = sizes.filter("size = 1").unionAll(sizes.filter("size > 1").dropDuplicates(["family"]))
+    pairs = (held.join(held.toDF("token", "other", "other_need"), "token").filter("family < other").groupBy("family", "other")
              .agg(F.count("*").alias("shared"), F.min(F.least("need", "other_need")).alias("need")).filter("shared >= need")
-             .join(sizes, "family").join(sizes.toDF("other", "other_size"), "other"))
+             .join(sizes, "family").join(sizes.toDF("other", *(f"other_{c}" for c in sizes.columns[1:])), "other"))
+    apart = sum(F.bit_count(F.col(h).bitwiseXOR(F.col(f"other_{h}"))) for h in HINTS)
+    pairs = pairs.filter((F.col("size") > 1) | (F.col("other_size") > 1) | (7 * apart <= F.col("n_tokens") + F.col("other_n_tokens")))
     small = F.col("size") <= F.col("other_size")
-    pairs = (pairs.select(F.when(small, F.col("family")).otherwise(F.col("other")).alias("asking"), F.least("size", "other_size").alias("n_asking"),
-                          F.when(small, F.col("other")).otherwise(F.col("family")).alias("asked"), F.greatest("size", "other_size").alias("n_asked"))
-             .withColumns({"asking_blocks": F.ceil(F.col("n_asking") / BLOCK), "asked_blocks": F.ceil(F.col("n_asked") / BLOCK)}).checkpoint())
-    member = families.join(sets, "id")
-    place = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    asking = (pairs.join(member.withColumnRenamed("family", "asking"), "asking")
-              .select("asking", "asked", place("asking_blocks").alias("i"), every("asked_blocks").alias("j"), "id", F.lit(True).alias("asks"), "tokens"))
-    asked = (pairs.join(member.withColumnRenamed("family", "asked"), "asked")
-             .select("asking", "asked", every("asking_blocks").alias("i"), place("asked_blocks").alias("j"), "id", F.lit(False).alias("asks"), "tokens"))
-    return asking.unionAll(asked).groupBy("asking", "asked", "i", "j").applyInArrow(compare, "a long, b long")
+    return pairs.select(F.when(small, F.col("family")).otherwise(F.col("other")).alias("asking"),
+                        F.when(small, F.col("other")).otherwise(F.col("family")).alias("asked")).distinct().checkpoint()
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,23 +272,29 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     frequency = token_frequencies(rows)
     same = Window.partitionBy("token", F.col("n_tokens").isNull())
     path = f"{root}/token-groups-{uuid.uuid4().hex}"
-    (matrix(rows, frequency).withColumn("groups", F.count("*").over(same)).filter("n_tokens IS NOT NULL OR groups > 1").drop("groups")
+    (matrix(rows, frequency).withColumns({"groups": F.count("*").over(same), "first": F.min("grp").over(same)})
+     .filter("n_tokens IS NOT NULL OR groups > 1").drop("groups")
      .withColumn("member", F.col("n_tokens").isNotNull()).write.partitionBy("member").parquet(path))
-    stored = spark.read.schema("token long, grp long, need int, id long, n_tokens long, member boolean").parquet(path)
-    members, entries = stored.filter("member").select("id", "grp", "n_tokens"), stored.filter("NOT member").select("token", "grp", "need")
-    # Groups with too few shared tokens can't be similar to any other group; a partner may be a quarter smaller.
-    entries = entries.join(entries.groupBy("grp").agg(F.count("*").alias("n"), F.min("need").alias("least")).filter("n >= 0.75 * (least - 1)").select("grp"), "grp")
+    stored = spark.read.schema("token long, grp long, need int, id long, n_tokens long, sketch binary, first long, member boolean, " + ", ".join(f"{h} long" for h in HINTS)).parquet(path)
+    release(spark)
+    members, entries = stored.filter("member"), stored.filter("NOT member")
     inner = members.filter("id <> grp").select(F.col("id").alias("a"), F.col("grp").alias("b"))
-    wanted = members.join(entries.select("grp").distinct(), "grp", "left_semi").select("id").distinct()
-    sets = sets_of(rows, wanted).checkpoint()
-    first = entries.groupBy("token").agg(F.min("grp").alias("b"))
-    nearest = (entries.join(first, "token").filter("grp <> b").groupBy(F.col("grp").alias("a"), "b").agg(F.count("*").alias("votes"))
-               .groupBy("a").agg(F.max_by("b", F.struct("votes", -F.col("b"))).alias("b")))
-    links = inner.unionAll(verified(nearest, sets)).checkpoint()
-    named = components.connected(links)
-    families = wanted.join(named.toDF("id", "component"), "id", "left").select("id", F.coalesce("component", "id").alias("family"))
-    across = open_families(entries, families.checkpoint(), sets)
-    final = components.connected(links.unionAll(across))
+    # Each group is first tried with the one group that leads most of its tokens.
+    nearest = (entries.groupBy("grp", "first").agg(F.count("*").alias("votes"), F.min("need").alias("need")).filter("grp <> first AND votes >= 0.75 * (need - 1)")
+               .groupBy("grp").agg(F.max_by("first", F.struct("votes", -F.col("first"))).alias("asked")).checkpoint())
+    askers = nearest.select(F.col("grp").alias("id"), F.bitwise_not("asked").alias("family"))  # all that try one leader
+    leaders = nearest.select(F.col("asked").alias("id"), F.col("asked").alias("family")).distinct()
+    tried = links_between(leaders.select(F.bitwise_not("family").alias("asking"), F.col("family").alias("asked")), askers.unionAll(leaders), members, rows)
+    links = inner.unionAll(tried).checkpoint()
+    # Groups with too few shared tokens can't be similar to any other group; a partner may be a quarter smaller.
+    open_ = entries.groupBy("grp").agg(F.count("*").alias("n"), F.min("need").alias("need")).filter("n >= 0.75 * (need - 1)").select("grp")
+    wanted = members.join(open_, "grp", "left_semi").select("id").distinct().checkpoint()
+    # One link joins two families, so the likeliest pair of documents is tried first; what stays apart is compared in full.
+    for best_only in (True, False):
+        families = (wanted.join(components.connected(links).toDF("id", "component"), "id", "left")
+                    .select("id", F.coalesce("component", "id").alias("family")).checkpoint())
+        links = links.unionAll(links_between(overlapping(entries, families, members), families, members, rows, best_only)).checkpoint()
+    final = components.connected(links)
     return (members.join(final.toDF("id", "component"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n_tokens").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
