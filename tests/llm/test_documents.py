@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,9 +211,27 @@ def test_fluency(spark, data_root, odd, none):
     assert fluency.judge_fluency(none, none).count() == 0
 
 
+def test_fluency_knows_words(spark):
+    """Made-up texts: invented words of usual length, or usual words in another order, read worse than prose."""
+    rnd = random.Random(3)
+    names = ["".join(rnd.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    sentences = [" ".join(rnd.choices(names, k=8)) for _ in range(60)]
+    texts = [" ".join(rnd.choices(sentences, k=12)) for _ in range(200)]
+    invented = " ".join(w[::-1] + "q" if k % 2 else w for k, w in enumerate(texts[0].split()))
+    mixed = " ".join(rnd.sample(texts[0].split(), 96))
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, invented, mixed])], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in fluency.judge_fluency(docs, docs.filter("doc_id BETWEEN 1 AND 199")).collect()}
+    assert got[0].fluent and not got[200].fluent and not got[201].fluent
+
+
 def test_probabilities_add_up(spark):
-    counts = spark.createDataFrame([("en", a << 16 | b << 8 | c, n) for a, b, c, n in [(1, 2, 3, 5), (1, 2, 4, 1), (2, 3, 1, 2), (2, 3, 3, 1), (0, 1, 2, 3)]],
-                                   "lang string, gram int, n long")
-    asked = spark.createDataFrame([("en", past << 8 | c) for past in (1 << 8 | 2, 2 << 8 | 3, 9 << 8 | 9) for c in range(fluency.CLASSES)], "lang string, gram int")
-    sums = fluency.probabilities(counts, asked).groupBy(F.shiftright("gram", 8)).agg(F.sum(F.exp("log_p")).alias("p")).collect()
-    assert len(sums) == 3 and all(abs(r.p - 1) < 1e-9 for r in sums)
+    schema = pa.schema({"id": pa.int64(), "row": pa.int64(), "text": pa.string(), "lang": pa.string(), "teaches": pa.bool_(), "shows": pa.bool_()})
+    batch = lambda texts: pa.RecordBatch.from_pylist([{"id": k, "row": k, "text": t, "lang": "en", "teaches": True} for k, t in enumerate(texts)], schema)
+    counted = pa.Table.from_batches(fluency.gram_counts(fluency.to_blocks([batch(["a b c a b d", "b c a b c", "c c a b c d", "a b c"])])))
+    model = fluency.probabilities(spark.createDataFrame(counted.to_pandas())).toPandas()
+    key = model.key.to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    for past in ("a b", "b c", "d a", "x c", "x y"):
+        tokens = fluency.Tokens(batch([f"{past} {word}" for word in ("a", "b", "c", "d", "unseen")]))
+        found = fluency.token_log_p(tokens, key[order], model.log_p.to_numpy()[order], model.log_rest.to_numpy()[order])
+        assert abs(np.exp(found[2::3]).sum() - 1) < 1e-9
