@@ -1,9 +1,9 @@
-"""Passages of whole lines that repeat across documents, found by content-defined chunks.
+"""Passages of whole lines that repeat across documents, found by windows of lines.
 
-Where a document's lines are cut into chunks depends only on the lines next to the cut: a rolling
-hash over two line hashes decides between short lines, and a long line is a chunk of its own. A
-passage is therefore cut alike wherever it stands. Chunks that occur again anywhere in the corpus
-are compared byte for byte with their first occurrence, and all but that one are removed.
+From each line on, and up to each line, the fewest lines that hold enough text make a window. A
+passage that repeats is the union of the windows inside it, however short its lines are, and each of
+these windows repeats too. Windows are compared by MD5, and the lines of all but the first occurrence
+are removed.
 """
 
 from __future__ import annotations
@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.sources.tables import load
 
-#: A line of so many bytes is a chunk of its own.
-LONG_LINE = 120
-#: Short lines are cut at one place in so many, on average.
-LINES_PER_CUT = 3
-#: Chunks of fewer bytes are too short to call their repetition a copy.
+#: Passages of fewer bytes are too short to call their repetition a copy.
 MIN_BYTES = 100
+#: Most windows have no more lines than this; only for the others are more lines looked at.
+FEW_LINES = 4
 
-CUTS = f"""filter(sequence(1, size(lines)), i -> i = size(lines)
-    OR octet_length(lines[i - 1]) >= {LONG_LINE} OR octet_length(lines[i]) >= {LONG_LINE}
-    OR (i > 1 AND pmod(xxhash64(hashes[i - 2], hashes[i - 1]), {LINES_PER_CUT}) = 0))"""
-CHUNKS = """transform(cuts, (e, k) -> named_struct('start', if(k = 0, 1, cuts[k - 1] + 1), 'end', e))"""
-#: The text of the lines from `start` to `end`, both counted from 1.
-CHUNK_TEXT = "array_join(slice(lines, {0}start, {0}end - {0}start + 1), '\n')"
+
+def _window(near: str, found: str) -> str:
+    """SQL for the fewest lines at line i that hold MIN_BYTES. near: up to {0} line sizes, from line i on; found: the result, from a.n lines of a.bytes."""
+    grown = "if(a.bytes > {1}, a, named_struct('bytes', a.bytes + size, 'n', a.n + 1))"
+    one = f"aggregate({near}, named_struct('bytes', 0L, 'n', 0), (a, size) -> {grown}, a -> if(a.bytes > {{1}}, {found}, null))"
+    # Every line counts its line feed, so that MIN_BYTES + 1 lines are always enough.
+    return f"coalesce({one.format(FEW_LINES, MIN_BYTES)}, {one.format(MIN_BYTES + 1, MIN_BYTES)})"
+
+
+AHEAD = _window("slice(sizes, i, {0})", "named_struct('start', i, 'end', i + a.n - 1)")
+BACK = _window("reverse(slice(sizes, greatest(1, i - {0} + 1), least(i, {0})))", "named_struct('start', i - a.n + 1, 'end', i, 'bytes', a.bytes)")
+#: A window that is also enough without its last line isn't among those ahead of a line.
+WINDOWS = f"""concat(filter(transform(sequence(1, size(sizes)), i -> {AHEAD}), w -> w IS NOT NULL),
+    transform(filter(transform(sequence(1, size(sizes)), i -> {BACK}), w -> w.bytes - sizes[w.end - 1] > {MIN_BYTES}),
+              w -> named_struct('start', w.start, 'end', w.end)))"""
+HASHED = "transform(windows, w -> named_struct('start', w.start, 'end', w.end, 'hash', unhex(md5(array_join(slice(lines, w.start, w.end - w.start + 1), '\n')))))"
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -37,27 +45,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     text = F.coalesce(F.col(f"doc.`{text_col}`"), F.lit(""))
     key = F.col(f"doc.`{id_col}`")
-    lined = (docs.select(F.struct("*").alias("doc"))
-             .withColumns({"id": key, "key": F.unhex(F.md5(F.concat(F.coalesce(key.cast("string"), F.lit("\0")), F.lit("\n"), text).cast("binary"))),
-                           "lines": F.split(text, "\n", -1)}))
-    places = (lined.select("id", "key", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-              .withColumn("cuts", F.expr(CUTS)).select("id", "key", "lines", F.explode(F.expr(CHUNKS)).alias("c"))
-              .withColumn("chunk", F.expr(CHUNK_TEXT.format("c."))).filter(F.octet_length("chunk") >= MIN_BYTES)
-              .select("id", "key", "c.start", "c.end", F.xxhash64("chunk").alias("hash"), "chunk"))
-    repeated = (places.groupBy("hash")
-                .agg(F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "start", "key")).alias("first"))
-                .filter("n > 1").select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")))
-    own = (F.col("key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
-    firsts = places.join(repeated, "hash").filter(own).dropDuplicates(["hash"]).select("hash", F.col("chunk").alias("original"))
-    copies = (places.drop("chunk").join(repeated, "hash").filter(~own).join(firsts, "hash")
-              .groupBy("key").agg(F.collect_set(F.struct("start", "end", "original")).alias("copies")))
-    same = F.expr(f"filter(copies, c -> {CHUNK_TEXT.format('c.')} = c.original)")
-    kept = F.expr("if(size(gone) = 0, lines, filter(lines, (line, k) -> NOT exists(gone, c -> k + 1 BETWEEN c.start AND c.end)))")
     once = lambda value: F.explode(F.array(value))  # computed once per row, however often it is read
-    return (lined.drop("lines").join(copies, "key", "left").select("doc", "copies", once(F.split(text, "\n", -1)).alias("lines"))
-            .select("doc", "lines", once(F.coalesce(same, F.array().cast("array<struct<start: int, end: int, original: string>>"))).alias("gone"))
-            .select("doc", F.size("lines").alias("n_lines"), once(kept).alias("kept"))
-            .select("doc", "n_lines", F.size("kept").alias("n_kept"), once(F.array_join("kept", "\n")).alias("left"))
+    keyed = (docs.select(F.struct("*").alias("doc"))
+             .withColumns({"id": key, "key": F.unhex(F.md5(F.concat(F.coalesce(key.cast("string"), F.lit("\0")), F.lit("\n"), text).cast("binary")))}))
+    places = (keyed.select("id", "key", once(F.split(text, "\n", -1)).alias("lines"))
+              .select("id", "key", "lines", once(F.transform("lines", lambda x: F.octet_length(x) + 1)).alias("sizes"))
+              .select("id", "key", "lines", once(F.expr(WINDOWS)).alias("windows"))
+              .select("id", "key", F.explode(F.expr(HASHED)).alias("w")).select("id", "key", "w.*"))
+    repeated = (places.groupBy("hash")
+                .agg(F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "start", "key", "end")).alias("first"))
+                .filter("n > 1").select("hash", F.col("first.key").alias("first_key"), F.col("first.end").alias("first_end")))
+    # A copy that overlaps the first occurrence would take lines from it.
+    first = (F.col("key") == F.col("first_key")) & (F.col("start") <= F.col("first_end"))
+    copies = places.join(repeated, "hash").filter(~first).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("copies"))
+    gone = F.expr("array_distinct(flatten(transform(copies, c -> sequence(c.start, c.end))))")
+    stays = F.array_except(F.sequence(F.lit(1), F.size("lines")), F.coalesce(gone, F.array().cast("array<int>")))
+    return (keyed.join(copies, "key", "left").select("doc", "copies", once(F.split(text, "\n", -1)).alias("lines"))
+            .select("doc", "lines", once(stays).alias("stays"))
+            .select("doc", F.size("lines").alias("n_lines"), F.size("stays").alias("n_kept"),
+                    once(F.array_join(F.expr("transform(stays, k -> lines[k - 1])"), "\n")).alias("left"))
             .select(F.col("doc").withField(f"`{text_col}`", F.when(F.col(f"doc.`{text_col}`").isNotNull(), F.col("left"))).alias("doc"),
                     F.octet_length(text).alias("n_bytes"), "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_removed")))
 

@@ -82,13 +82,31 @@ def test_repeated_passages(spark, odd, none):
     assert got[0].doc.text == docs[0][1] and got[9].doc.text == docs[5][1] and got[0].doc.lines == "keep"
     for k in range(1, 5):
         own = docs[k][1].split("\n")
-        assert got[k].n_removed >= 4 and got[k].n_lines == 8
+        assert got[k].n_removed == 6 and got[k].n_lines == 8
         assert got[k].doc.text.split("\n")[0] == own[0] and got[k].doc.text.split("\n")[-1] == own[-1]
     out = repeated_lines.remove_repeated_passages(odd).select("doc.*").collect()
     assert len(out) == len(ODD) and [r.text for r in out if r.doc_id == 3] == [None] and out[0].asDict().keys() == odd.first().asDict().keys()
     assert repeated_lines.remove_repeated_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("n_lines, n_words", [(100, 5), (7, 8), (6, 10), (60, 1), (1, 40)])
+def test_repeated_passages_of_short_lines_go_whole(spark, n_lines, n_words):
+    rnd = random.Random(n_lines)
+    line = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=5)) for _ in range(n))
+    passage = [line(n_words) for _ in range(n_lines)]
+    own = [[line(9), line(3)] for _ in range(4)]
+    texts = ["\n".join([a, *passage, b]) for a, b in own] + ["\n".join(passage[:1] + [line(6)] + passage[-1:])] * (n_lines > 1)
+    got = {r.doc.doc_id: r.doc.text for r in repeated_lines.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {k: t if k in (0, 4) else "\n".join(own[k]) for k, t in enumerate(texts)}
+
+
+def test_repetition_within_a_text_keeps_its_first_passage(spark):
+    verse = "\n".join(prose(800 + k, 4) for k in range(8))
+    docs = spark.createDataFrame([(1, "\n".join([verse] * 3)), (2, "\n".join(["one line"] * 500))], "doc_id long, text string")
+    got = {r.doc.doc_id: r.doc.text for r in repeated_lines.remove_repeated_passages(docs).collect()}
+    assert got[1] == verse and got[2] == "\n".join(["one line"] * 12)
+
+
 def brute_components(docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
