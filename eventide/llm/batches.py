@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Text bytes handled at once; bounds the memory of a task, whatever the rows hold.
 SLICE_BYTES = 2 << 20
+#: Text bytes in a block. Larger blocks ask less often for the same grams, and take more memory.
+BLOCK_BYTES = 8 << 20
 #: Bytes hashed at once; a longer word widens it.
 BLOCK = 1 << 19
 
@@ -79,6 +81,20 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def to_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows with columns row and text, many to a compressed block that is named after its first row: columns block and docs."""
+    for batch in slices(batches, "text", max_bytes):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([batch.column("row").slice(0, 1), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
+
+
+def unpack(docs: bytes) -> pa.RecordBatch:
+    """The rows of a block."""
+    return pa.ipc.open_stream(docs).read_next_batch()
+
+
 class Words(NamedTuple):
     """Words of a batch in order: byte positions, hashes, and the first word of each row (one more entry than rows)."""
 

@@ -1,4 +1,4 @@
-"""Kneser-Ney models of characters: four-letter histories counted over a corpus, kept in sorted arrays.
+"""Kneser-Ney models of characters: four-letter histories counted over a corpus, kept whole in a table.
 
 Texts are reduced to lower-case letters, with everything between them as one gap. A gram packs up
 to four such codes into 64 bits, so it is its own hash, and a shorter history is a mask away.
@@ -7,14 +7,15 @@ to four such codes into 64 bits, so it is its own hash, and a shorter history is
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
-from typing import NamedTuple
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from eventide.llm.batches import flat, slices
+from eventide.llm.batches import flat, slices, unpack
+from eventide.llm.kneser_ney import discounted
 
 ORDER = 4
 CODE_BITS = np.uint64(16)
@@ -71,84 +72,68 @@ def count_grams(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "model string, gram long, n long").groupBy("model", "gram").agg(F.sum("n").alias("n"))
 
 
-class Level(NamedTuple):
-    """Grams of one length: sorted keys with a log-probability per model, and sorted histories with the log-weight of shorter ones."""
-
-    keys: np.ndarray
-    log_p: np.ndarray
-    histories: np.ndarray
-    log_rest: np.ndarray
-
-
-class Models(NamedTuple):
-    names: list[str]
-    levels: list[Level]
-    #: Log-probability of a letter never seen.
-    floor: float
-
-
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    return at, keys[at] == wanted
-
-
-def discounts(n: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and more, from how many grams have each count."""
-    n1, n2, n3, n4 = (max(1, int((n == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
-
-
-def fit(names: list[str], model: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Models:
-    """Interpolated models with three discounts. model: index into names; shorter grams count the kinds of grams they end."""
-    tables = [(model, gram, n)]
-    for length in range(ORDER - 1, 0, -1):
-        of, keys, _ = tables[-1]
-        pairs, kinds = np.unique(np.stack([of.astype(np.uint64), keys & np.uint64((1 << 16 * length) - 1)]), axis=1, return_counts=True)
-        tables.append((pairs[0].astype(np.int64), pairs[1], kinds))
-    letters_seen = max(1, len(np.unique(tables[-1][1])))
-    floor = -np.log(letters_seen + 1)
-    levels: list[Level] = []
-    for of, keys, counts in reversed(tables):
-        known = np.unique(keys)
-        histories = np.unique(known >> CODE_BITS)
-        count = np.zeros((len(known), len(names)))
-        count[np.searchsorted(known, keys), of] = counts
-        off = np.stack([discounts(counts[of == k])[np.minimum(count[:, k], 3).astype(int)] for k in range(len(names))], 1)
-        at = np.searchsorted(histories, known >> CODE_BITS)
-        total, taken = np.zeros((2, len(histories), len(names)))
-        np.add.at(total, at, count)
-        np.add.at(taken, at, off)
-        rest = np.where(total > 0, taken / np.maximum(total, 1), 1)
-        shorter = np.exp(log_p(levels, floor, len(names), known & np.uint64((1 << 16 * len(levels)) - 1)))
-        p = (count - off) / np.maximum(total, 1)[at] + rest[at] * shorter
-        levels.append(Level(known, np.log(p).astype(np.float32), histories, np.log(np.maximum(rest, 1e-9)).astype(np.float32)))
-    return Models(names, levels, floor)
-
-
-def log_p(levels: list[Level], floor: float, width: int, keys: np.ndarray) -> np.ndarray:
-    """Log-probability of the last letter of each gram given the others, per model."""
-    if not levels:
-        return np.full((len(keys), width), floor, np.float32)
-    top = levels[-1]
-    at, known = find(top.keys, keys)
-    out = top.log_p[at]
-    if not known.all():
-        missing = np.flatnonzero(~known)
-        rest = keys[missing]
-        shorter = log_p(levels[:-1], floor, width, rest & np.uint64((1 << 16 * (len(levels) - 1)) - 1))
-        at, known = find(top.histories, rest >> CODE_BITS)
-        out[missing] = shorter + np.where(known[:, None], top.log_rest[at], 0)
-    return out
+def suffix(gram: np.ndarray, size: int) -> np.ndarray:
+    return gram & np.uint64((1 << 16 * size) - 1)
+
+
+def model_table(counts: DataFrame) -> DataFrame:
+    """Columns size, gram, model, share and rest of all grams, from counts of the longest (model, gram, n).
+
+    share: the gram's own part of its last letter's probability. rest: the weight of shorter grams after
+    this one. Shorter grams count the kinds of grams they end.
+    """
+    level, parts = counts.select("model", "gram", "n"), []
+    for size in range(ORDER, 0, -1):
+        if size < ORDER:
+            level = level.groupBy("model", F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1)).alias("gram")).agg(F.count("*").alias("n"))
+        taken = discounted(level, "model").withColumn("past", F.shiftrightunsigned("gram", 16))
+        past = taken.groupBy("model", "past").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
+        parts += [taken.join(past, ["model", "past"]).select(F.lit(size).alias("size"), "gram", "model", ((F.col("n") - F.col("off")) / F.col("total")).alias("share"),
+                                                             F.lit(None).cast("double").alias("rest")),
+                  past.select(F.lit(size - 1).alias("size"), F.col("past").alias("gram"), "model", F.lit(None).cast("double").alias("share"), "rest")]
+    return reduce(DataFrame.unionAll, parts).groupBy("size", "gram", "model").agg(F.max("share").alias("share"), F.max("rest").alias("rest"))
+
+
+def asked_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block with every gram, of any size, that its scoring may need, once."""
+    for batch in batches:
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("docs")):
+            found = np.unique(grams(*letters(unpack(packed.as_py()).column("text"))))
+            for size in range(ORDER + 1):
+                past = suffix(found, size + 1) >> CODE_BITS if size < ORDER else found[:0]
+                keys = np.unique(np.concatenate([suffix(found, size) if size else found[:0], past])).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block, np.int64)), pa.array(np.full(len(keys), size, np.int32)), pa.array(keys)],
+                                                 ["block", "size", "gram"])
+
 
+def entropies(names: list[str], floor: float, texts: pa.Array, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Per row and model the cross-entropy in nats a letter (0 without letters), and the letters of each row.
 
-def entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per row and model the cross-entropy in nats a letter (0 without letters), and the letters of each row."""
+    floor: probability of a letter never seen. answers: the rows of the model table for the grams in the texts.
+    """
     codes, starts = letters(texts)
     sizes = np.diff(starts)
-    out = np.zeros((len(texts), len(models.names)))
-    if len(codes):
-        scored = log_p(models.levels, models.floor, len(models.names), grams(codes, starts))
-        filled = np.flatnonzero(sizes)
-        out[filled] = -np.add.reduceat(scored, starts[:-1][filled], axis=0, dtype=np.float64) / sizes[filled, None]
+    out = np.zeros((len(texts), len(names)))
+    if not len(codes):
+        return out, sizes
+    found, at = np.unique(grams(codes, starts), return_inverse=True)
+    filled = np.flatnonzero(sizes)
+    for k, name in enumerate(names):
+        own = answers.filter(pc.equal(answers.column("model"), name))
+        size, gram, share, rest = (own.column(c).to_numpy() for c in ("size", "gram", "share", "rest"))
+
+        def look(length: int, wanted: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+            rows = np.flatnonzero((size == length) & ~np.isnan(values))
+            if not len(rows):
+                return np.full(len(wanted), missing)
+            keys = gram[rows].view(np.uint64)
+            order = np.argsort(keys)
+            place = np.minimum(np.searchsorted(keys[order], wanted), len(rows) - 1)
+            return np.where(keys[order][place] == wanted, values[rows[order]][place], missing)
+
+        p = np.full(len(found), floor)
+        for length in range(1, ORDER + 1):
+            part = suffix(found, length)
+            p = look(length, part, share, 0) + look(length - 1, part >> CODE_BITS, rest, 1) * p
+        out[filled, k] = -np.add.reduceat(np.log(p)[at], starts[:-1][filled]) / sizes[filled]
     return out, sizes

@@ -1,25 +1,26 @@
 """The language of each document, by the character model that finds its text least surprising.
 
-One Kneser-Ney model per language is counted over all labelled documents. A text gets the language
+One Kneser-Ney model per language is counted over all labelled documents, and keeps every gram: blocks
+of documents ask the table of all models for the grams they hold. A text gets the language
 with the lowest cross-entropy per letter. How surprising texts of a language may be is measured on
 all labelled documents too; a text far beyond that is rejected as none of the known languages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventide.llm import char_models
-from eventide.llm.batches import slices
+from eventide.llm.batches import to_blocks, unpack
 from eventide.session import ensure_checkpoint_dir, ship_package
 from eventide.sources.tables import load
 
-#: A model set keeps its most frequent grams, at most so many over all languages; this bounds what each task loads.
-MODEL_GRAMS = 1 << 20
+#: Text bytes scored at once.
+BLOCK_BYTES = 4 << 20
 #: Letters that count towards the certainty of a prediction.
 CERTAIN_LETTERS = 50
 #: A text is rejected beyond this share of its language's labelled texts, by a factor and by the noise of short texts.
@@ -28,16 +29,6 @@ REJECT_FACTOR = 1.6
 LETTER_SPREAD = 6.0
 
 
-def learn(labelled: DataFrame) -> char_models.Models | None:
-    """Models from columns model (the language) and text; None without a labelled letter."""
-    counted = char_models.count_grams(labelled.filter("model IS NOT NULL AND text IS NOT NULL"))
-    top = counted.orderBy(F.desc("n"), "model", "gram").limit(MODEL_GRAMS).toPandas()
-    if top.empty:
-        return None
-    names = sorted(top["model"].unique())
-    return char_models.fit(names, np.searchsorted(names, top["model"]), top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy())
-
-
 def predict_languages(docs: DataFrame, teaches: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: id, lang_pred, score (0 to 1), entropy (nats a letter) and accepted.
 
@@ -48,31 +39,35 @@ def predict_languages(docs: DataFrame, teaches: Column, id_col: str = "doc_id",
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("model"),
-                       F.coalesce(teaches, F.lit(False)).alias("teaches"))
-    models = spark.sparkContext.broadcast(learn(rows.filter("teaches").select("model", "text")))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = models.value
-        for batch in slices(batches, "text", 1 << 20):
-            if known is None:
-                names, score, best, sizes = ["und"] * len(batch), np.zeros(len(batch)), np.zeros(len(batch)), np.zeros(len(batch), int)
-            else:
-                entropy, sizes = char_models.entropies(known, batch.column("text"))
-                best = entropy.min(axis=1)
-                weight = np.exp((best[:, None] - entropy) * np.minimum(sizes, CERTAIN_LETTERS)[:, None])
-                score = np.where(sizes > 0, 1 / weight.sum(axis=1), 0)
-                names = np.where(sizes > 0, np.array(known.names, object)[entropy.argmin(axis=1)], "und")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(best, pa.float64()),
-                 pa.array(sizes, pa.int64()), agreed(batch, names)], ["id", "lang_pred", "score", "entropy", "letters", "usual"])
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
+                       F.col(lang_col).cast("string").alias("model"), F.coalesce(teaches, F.lit(False)).alias("teaches"))
+    counts = char_models.count_grams(rows.filter("teaches AND model IS NOT NULL AND text IS NOT NULL").select("model", "text")).checkpoint()
+    names = sorted(r.model for r in counts.select("model").distinct().collect())
+    floor = 1 / (1 + counts.select(F.col("gram").bitwiseAND(F.lit(0xFFFF))).distinct().count())
+    blocks = rows.mapInArrow(lambda batches: to_blocks(batches, BLOCK_BYTES), "block long, docs binary").checkpoint()
+    model = char_models.model_table(counts).select("size", "gram", "model", *(F.col(c).cast("float") for c in ("share", "rest")))
+    answers = blocks.mapInArrow(char_models.asked_grams, "block long, size int, gram long").join(model, ["size", "gram"])
+
+    def score_block(own: pa.Table, answers: pa.Table) -> pa.Table:
+        batch = unpack(own.column("docs")[0].as_py())
+        found, best, score = ["und"] * len(batch), np.zeros(len(batch)), np.zeros(len(batch))
+        entropy, sizes = char_models.entropies(names, floor, batch.column("text"), answers)
+        if names:
+            best = entropy.min(axis=1)
+            weight = np.exp((best[:, None] - entropy) * np.minimum(sizes, CERTAIN_LETTERS)[:, None])
+            score = np.where(sizes > 0, 1 / weight.sum(axis=1), 0)
+            found = np.where(sizes > 0, np.array(names, object)[entropy.argmin(axis=1)], "und")
+        return pa.Table.from_arrays(
+            [batch.column("id"), pa.array(found, pa.string()), pa.array(score, pa.float64()), pa.array(best, pa.float64()),
+             pa.array(sizes if names else np.zeros(len(batch), int), pa.int64()), agreed(batch, found)], ["id", "lang_pred", "score", "entropy", "letters", "usual"])
 
     def agreed(batch: pa.RecordBatch, names: Iterable[str]) -> pa.Array:
         """Labelled rows that the models agree with; they show how surprising a language's texts are."""
         return pa.array([t and m == p for t, m, p in zip(batch.column("teaches").to_pylist(), batch.column("model").to_pylist(), names)], pa.bool_())
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, entropy double, letters long, usual boolean").checkpoint()
+    scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+              .applyInArrow(score_block, f"id {kind}, lang_pred string, score double, entropy double, letters long, usual boolean").checkpoint())
     limits = scored.filter("usual").groupBy("lang_pred").agg(F.percentile_approx("entropy", USUAL_SHARE, 1000).alias("usual_entropy"))
     limit = F.col("usual_entropy") * REJECT_FACTOR + LETTER_SPREAD / F.sqrt("letters")
     return (scored.join(F.broadcast(limits), "lang_pred", "left")

@@ -200,6 +200,15 @@ def test_languages(spark, data_root, odd, none):
     assert languages.predict_languages(none, F.lit(True)).count() == 0
 
 
+def test_rare_languages_keep_their_grams(spark):
+    """A made-up language with over a million frequent grams beside one labelled sentence of another."""
+    large = "".join(chr(k) for k in np.random.default_rng(1).integers(0x4E00, 0x9F00, 1_100_000))
+    rare = "Съешь же ещё этих мягких французских булок"
+    docs = spark.createDataFrame([(1, large, "aa"), (2, large, "aa"), (3, rare, "ru"), (4, "мягких булок", None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in languages.predict_languages(docs, F.lit(True)).collect()}
+    assert [got[k].lang_pred for k in (1, 2, 3, 4)] == ["aa", "aa", "ru", "ru"] and got[3].accepted and got[4].score > 0.9
+
+
 def test_unknown_scripts_are_rejected(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     foreign = spark.createDataFrame([(-1, "Съешь же ещё этих мягких французских булок да выпей чаю " * 5, None)], docs.schema)
