@@ -16,9 +16,6 @@ from eventide.llm import byte_bpe, decontaminate, languages, repeated_lines, sim
 from eventide.session import ensure_checkpoint_dir
 from eventide.sources.tables import load
 
-#: A document goes when so much of its text repeats other documents.
-REPEATED_SHARE = 0.9
-
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Columns key, doc_id, text and lang. Decisions are taken by key, so that a repeated or missing doc_id doesn't mix up texts."""
@@ -42,9 +39,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has, and drops documents that hold hardly anything else."""
+    """Cuts passages that an earlier document has, and drops documents that hold nothing else."""
     found = repeated_lines.remove_repeated_passages(docs)
-    kept = (F.col("n_removed") == 0) | (F.octet_length("doc.text") > (1 - REPEATED_SHARE) * F.col("n_bytes"))
+    kept = (F.col("n_removed") == 0) | (F.col("doc.text").rlike(r"\S"))
     return found.filter(kept).select("doc.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
