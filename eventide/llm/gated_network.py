@@ -12,7 +12,10 @@ from typing import NamedTuple
 import numpy as np
 
 WINDOW = 32
-STRIDE = 24
+#: Half a window, so that every passage of so many words lies whole in some window.
+STRIDE = 16
+#: Windows to learn from share fewer words; a model learned at STRIDE told unseen toxic texts apart less well.
+LEARN_STRIDE = 24
 STATE = 8
 EMBED = 8
 PARTS = 1 << 14
@@ -121,16 +124,16 @@ class Adam:
             self.weights[k] -= (self.rate * (self.mean[k] / (1 - 0.9 ** self.step) / size + self.decay * self.weights[k])).astype(np.float32)
 
 
-def windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(rows: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over every row's words, the last one ending with the row. rows: first word of each row.
 
     Returns per window its row, its first word and its number of words.
     """
     sizes = np.diff(rows)
-    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE)), 0)
+    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // stride)), 0)
     row = np.repeat(np.arange(len(sizes)), counts)
     k = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = np.maximum(0, np.minimum(k * STRIDE, sizes[row] - WINDOW))
+    start = np.maximum(0, np.minimum(k * stride, sizes[row] - WINDOW))
     return row, rows[row] + start, np.minimum(WINDOW, sizes[row])
 
 

@@ -78,7 +78,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 11) -> Model | None:
     vocabulary = hashes[docs >= WORD_DOCS]
     telling = np.where(docs >= WORD_DOCS, odds, 0)[np.searchsorted(hashes, found.hash)]
     lex, at = lexicon(data, found, vocabulary)
-    row, start, size = net.windows(found.rows)
+    row, start, size = net.windows(found.rows, net.LEARN_STRIDE)
     steps = np.arange(net.WINDOW)
     inside = steps < size[:, None]
     position = np.where(inside, start[:, None] + steps, start[:, None])

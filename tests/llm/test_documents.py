@@ -14,8 +14,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_bpe, components, decontaminate, exact_copies, fluency, languages, repeated_lines, shards, similar_documents,
-                          toxicity)
+from eventide.llm import (byte_bpe, components, decontaminate, exact_copies, fluency, gated_network, languages, repeated_lines, shards,
+                          similar_documents, toxicity)
 from tests.sql_check import compare, duck
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, row string, key string"
@@ -216,6 +216,13 @@ def test_unknown_scripts_are_rejected(spark, data_root):
     assert not got.accepted
 
 
+def test_windows_hold_short_passages_whole():
+    for n in (1, 16, 32, 33, 47, 48, 49, 200):
+        _, start, size = gated_network.windows(np.array([0, n]))
+        for first in range(max(1, n - 15)):
+            assert ((start <= first) & (start + size >= min(n, first + 16))).any()
+
+
 def test_toxicity(spark, data_root, odd, none):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     got = toxicity.score_toxicity(docs, labels.filter(~toxicity.held_out())).join(labels, "doc_id").filter(toxicity.held_out()).toPandas()
