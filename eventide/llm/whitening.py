@@ -73,6 +73,7 @@ def refine(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndar
     """One step towards the eigenvectors: the new vectors, the eigenvalues, the gap below which two of them can't be told apart yet, and the correction's size."""
     off = np.eye(len(matrix), dtype=WIDE) - vectors.T @ vectors
     seen = vectors.T @ matrix @ vectors
+    seen = (seen + seen.T) / 2  # rounding errors of one side alone would cost orthogonality
     values = np.diag(seen) / (1 - np.diag(off))
     rest = seen - np.diag(values)
     largest = np.abs(values).max()
