@@ -108,6 +108,14 @@ def order_state_frame(changes: DataFrame) -> DataFrame:
     return latest.filter(F.col("type") != "DELETE").drop("type")
 
 
+def order_statuses_frame(changes: DataFrame) -> DataFrame:
+    """Status and type of the latest change per order whose number is written in digits alone."""
+    rows = change_rows(decode_envelopes(changes), ("INSERT", "UPDATE", "DELETE")).filter(
+        (F.col("table") == HEADER) & _get("oid").rlike("^[0-9]+$"))
+    typed = rows.select(_get("oid", "bigint").alias("oid"), _get("status", "bigint").alias("status"), "type", "es", "envelope_id", "pos")
+    return latest_per_key(typed.filter(F.col("oid").isNotNull()), ["oid"], ["es", "envelope_id", "pos"], ["status", "type"])
+
+
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current order header table rebuilt from change envelopes, last change winning."""
     return order_state_frame(load(spark, data_dir, "order_changes"))

@@ -198,7 +198,7 @@ def device_events(messages: DataFrame) -> DataFrame:
             .withColumn("day", local_date("ts")))
 
 
-DEVICE_EVENTS_SQL = DECODED_SQL + """,
+APP_DEVICE_DAYS_SQL = DECODED_SQL + """,
 ev as (select deviceType device_type, device, event, epoch_ms(time) ts, (epoch_ms(time) + interval 8 hour)::date as day
        from a where device is not null and deviceType is not null and event is not null and time is not null)
 """
@@ -224,7 +224,7 @@ def device_shop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_shop_funnel_frame(load(spark, data_dir, "access_messages"))
 
 
-DEVICE_SHOP_FUNNEL_SQL = "with " + DEVICE_EVENTS_SQL + """,
+DEVICE_SHOP_FUNNEL_SQL = "with " + APP_DEVICE_DAYS_SQL + """,
 s as (select day, device_type, device, min(ts) started_at from ev where event = 'startup' group by all),
 b as (select s.*, (select min(ts) from ev where ev.day = s.day and ev.device_type = s.device_type and ev.device = s.device and event = 'browse' and ts >= started_at) browsed_at from s),
 c as (select b.*, (select min(ts) from ev where ev.day = b.day and ev.device_type = b.device_type and ev.device = b.device and event = 'cart' and ts >= browsed_at) carted_at from b),
@@ -248,7 +248,7 @@ def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_retention_frame(load(spark, data_dir, "access_messages"))
 
 
-DEVICE_RETENTION_SQL = "with " + DEVICE_EVENTS_SQL + """,
+DEVICE_RETENTION_SQL = "with " + APP_DEVICE_DAYS_SQL + """,
 days as (select distinct device_type, device, day from ev where event = 'startup'),
 f as (select device_type, device, min(day) cohort_day from days group by all),
 n as (select cohort_day, count(*) cohort_size from f group by all)

@@ -3,6 +3,9 @@
     python -m eventide.streaming.cli JOB --source sightings=/data/sightings \\
         --source speed_limits=/data/speed_limits.parquet --sink /out/alerts \\
         --checkpoint /chk/alerts [--trigger-seconds 5 | --available-now] [--max-files 1]
+
+A sink that starts with `jdbc:` is a database: the result goes to the table --table (the job's
+name by default), with --property user=... and the like.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import argparse
 
 from eventide.session import build_session
+from eventide.streaming.database import Database
 from eventide.streaming.jobs import JOBS
 
 
@@ -18,6 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--source", action="append", default=[], help="table=path; repeat per input table")
     p.add_argument("--sink", required=True)
+    p.add_argument("--table", help="table of a database sink")
+    p.add_argument("--property", action="append", default=[], help="name=value; repeat per property of a database sink")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger-seconds", type=float, default=None)
     p.add_argument("--available-now", action="store_true")
@@ -30,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"eventide-stream-{a.job}", extra={
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"})
-    query = JOBS[a.job](spark, sources, a.sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
+    sink = Database(a.sink, a.table or a.job, dict(x.split("=", 1) for x in a.property)) if a.sink.startswith("jdbc:") else a.sink
+    query = JOBS[a.job](spark, sources, sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
     query.awaitTermination()
 
 

@@ -3,8 +3,10 @@
 the checkpoint folder, and returns the started StreamingQuery.
 
 Keyed results (window totals, counts, latest rows) run in update mode and are upserted
-per micro-batch into a KeyedTable, so every row counts however late it arrives and a
-replayed batch changes nothing. Dimension tables are re-read between micro-batches.
+per micro-batch, so every row counts however late it arrives and a replayed batch changes
+nothing. Dimension tables are re-read between micro-batches.
+
+A sink is a folder or, for jobs with one result, a `Database`.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from eventide.streaming import state as keyed
 from eventide.streaming.recompute import per_key_results
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import window_aggregate
+from eventide.streaming.database import Database, DatabaseTable
 from eventide.streaming.runner import read, start
 from eventide.streaming.sinks import (AppendTable, KeyedTable, LedgerTable, MessageTopic, _batch_path, _fs_exists,
                                      fan_out)
@@ -36,6 +39,8 @@ COMPACT_EVERY = 100
 def _upsert(agg: DataFrame, keys, sink: str, checkpoint: str, trigger, compact_every: int = COMPACT_EVERY):
     """Update-mode results upserted per batch; every `compact_every` batches the table is
     snapshotted so reads do not replay the whole change history."""
+    if isinstance(sink, Database):
+        return start(agg, DatabaseTable(sink, keys).write_batch, checkpoint, "update", trigger)
     table = KeyedTable(sink, keys)
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -45,8 +50,12 @@ def _upsert(agg: DataFrame, keys, sink: str, checkpoint: str, trigger, compact_e
     return start(agg, write, checkpoint, "update", trigger)
 
 
-def _append(df: DataFrame, sink: str, checkpoint: str, trigger):
-    return start(df, AppendTable(sink).write_batch, checkpoint, "append", trigger)
+def _appended(sink: str | Database) -> AppendTable | DatabaseTable:
+    return DatabaseTable(sink) if isinstance(sink, Database) else AppendTable(sink)
+
+
+def _append(df: DataFrame, sink: str | Database, checkpoint: str, trigger):
+    return start(df, _appended(sink).write_batch, checkpoint, "append", trigger)
 
 
 class RefreshedTable:
@@ -122,7 +131,7 @@ def case_metrics_report(spark, sources, sink, checkpoint, trigger=None, max_file
 
 def ip_locations(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
     ranges = RefreshedTable(spark, sources["ip_ranges"])
-    target = AppendTable(sink)
+    target = _appended(sink)
     logs = _read(spark, sources, "server_logs", max_files)
     return start(logs, lambda df, b: target.write_batch(weblogs.ip_locations_frame(df, ranges.get()), b),
                  checkpoint, "append", trigger)
@@ -133,7 +142,7 @@ def overspeed_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=N
     """Alerts appended per micro-batch; the limit table is re-read at least every 30 minutes."""
     limits = RefreshedTable(spark, sources["speed_limits"], refresh_s)
     once = traffic.sightings_once(_read(spark, sources, "sightings", max_files))
-    target = AppendTable(sink)
+    target = _appended(sink)
     return start(once, lambda df, b: target.write_batch(traffic.overspeed_alerts_frame(df, limits.get()), b),
                  checkpoint, "append", trigger)
 
@@ -156,7 +165,8 @@ def exactly_once_message_load(spark, sources, sink, checkpoint, trigger=None, ma
     """Rows become visible per batch only after its commit marker; committed batches are
     skipped on replay, and copies of a message share one replay-stable message_id."""
     rows = app_events.exactly_once_message_load_frame(_read(spark, sources, "access_messages", max_files))
-    return start(rows, LedgerTable(sink).write_batch, checkpoint, "append", trigger)
+    table = DatabaseTable(sink, ["message_id"]) if isinstance(sink, Database) else LedgerTable(sink)
+    return start(rows, table.write_batch, checkpoint, "append", trigger)
 
 
 # --- keyed aggregations, upserted -------------------------------------------------------
@@ -221,7 +231,18 @@ def order_state_upsert(spark, sources, sink, checkpoint, trigger=None, max_files
     cols = ["create_time", "total_money", "status", "update_time", "uid", "province", "city", "type"]
     latest = orders.latest_per_key(typed, ["oid"], ["es", "envelope_id", "pos"], cols)
     out = latest.withColumn("deleted", F.col("type") == "DELETE").drop("type")
-    return start(out, KeyedTable(sink, ["oid"], deleted="deleted").write_batch, checkpoint, "update", trigger)
+    return start(out, _with_deletes(sink, ["oid"]).write_batch, checkpoint, "update", trigger)
+
+
+def _with_deletes(sink: str | Database, keys: list[str]) -> KeyedTable | DatabaseTable:
+    return (DatabaseTable if isinstance(sink, Database) else KeyedTable)(sink, keys, deleted="deleted")
+
+
+def order_status_upsert(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """The status of every order after its latest change; deleted orders leave the table."""
+    changes = _read(spark, sources, "order_changes", max_files)
+    latest = orders.order_statuses_frame(changes).withColumn("deleted", F.col("type") == "DELETE").drop("type")
+    return start(latest, _with_deletes(sink, ["oid"]).write_batch, checkpoint, "update", trigger)
 
 
 def latest_vehicle_positions(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
@@ -353,6 +374,7 @@ JOBS = {
     "customer_balances": customer_balances,
     "case_metrics_upsert": case_metrics_upsert,
     "order_state_upsert": order_state_upsert,
+    "order_status_upsert": order_status_upsert,
     "app_top_products_sliding": app_top_products_sliding,
     "smoothest_monitors_top5": smoothest_monitors_top5,
 }

@@ -168,36 +168,6 @@ def fan_out(*writers):
     return write
 
 
-def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict | None = None,
-                stage_column_types: str | None = None) -> None:
-    """Insert or replace rows by key in a database table: stage the rows with the JDBC
-    writer, then one MERGE statement applies them in the database's own transaction.
-
-    `stage_column_types` (e.g. "url VARCHAR(200)") makes the staging columns comparable
-    with the target's where the dialect's default string type is not.
-    """
-    props = dict(properties or {})
-    if stage_column_types:
-        props["createTableColumnTypes"] = stage_column_types
-    stage = f"{table}_stage"
-    df.write.mode("overwrite").jdbc(url, stage, properties=props)
-    cols = df.columns
-    # Spark's JDBC writer creates the staging columns quoted, in their exact case; the
-    # target's columns are referred to unquoted, as the table was declared.
-    src = {c: f's."{c}"' for c in cols}
-    on = " AND ".join(f"t.{k} = {src[k]}" for k in keys)
-    sets = ", ".join(f"{c} = {src[c]}" for c in cols if c not in keys)
-    merge = (f"MERGE INTO {table} t USING {stage} s ON {on} "
-             f"WHEN MATCHED THEN UPDATE SET {sets} "
-             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join(src[c] for c in cols)})")
-    jvm = df.sparkSession._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
-    try:
-        conn.createStatement().executeUpdate(merge)
-    finally:
-        conn.close()
-
-
 def write_console(df: DataFrame, label: str | None = None, checkpoint: str | None = None):
     """Print rows, tagged with a label and the task's partition number. A stream starts a
     console query; a batch is printed by the tasks themselves (to executor output), so

@@ -181,22 +181,6 @@ def test_order_fallback_stream(spark, data_root, tmp_path):
     assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
-def test_jdbc_upsert_embedded_database(spark, tmp_path):
-    """Rows are merged by key in an in-process database (no server); a replay changes nothing."""
-    from eventide.streaming.sinks import jdbc_upsert
-    url = f"jdbc:derby:memory:upsert{tmp_path.name};create=true"
-    conn = spark._jvm.java.sql.DriverManager.getConnection(url)
-    conn.createStatement().executeUpdate("CREATE TABLE counts (url VARCHAR(200) PRIMARY KEY, score BIGINT)")
-    conn.close()
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "url string, score long")
-    second = spark.createDataFrame([("b", 5), ("c", 1)], "url string, score long")
-    for df in (first, second, second):
-        jdbc_upsert(df, url, "counts", ["url"], {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-                    stage_column_types="url VARCHAR(200)")
-    got = spark.read.jdbc(url, "counts", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert sorted((r.URL, r.SCORE) for r in got.collect()) == [("a", 1), ("b", 5), ("c", 1)]
-
-
 def test_keyed_table_compaction(spark, tmp_path):
     t = KeyedTable(str(tmp_path / "t"), ["k"], deleted="gone")
     schema = "k string, v long, gone boolean"
