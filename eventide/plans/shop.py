@@ -31,8 +31,12 @@ def shop_events(events: DataFrame) -> DataFrame:
 
 def order_payment_timeouts_frame(events: DataFrame, timeout_ms: int = 120_000) -> DataFrame:
     e = shop_events(events)
-    t = transition_times(e, "order_id", "event_type", "ts", "create", "pay")
-    return t.select("order_id", transition_status(F.col("start_ts"), F.col("end_ts"), timeout_ms).alias("status"),
+    return order_statuses(transition_times(e, "order_id", "event_type", "ts", "create", "pay"), timeout_ms)
+
+
+def order_statuses(times: DataFrame, timeout_ms: int = 120_000) -> DataFrame:
+    """Classifies orders by their first creation and payment."""
+    return times.select("order_id", transition_status(F.col("start_ts"), F.col("end_ts"), timeout_ms).alias("status"),
                     F.col("start_ts").alias("create_time"), F.col("end_ts").alias("pay_time"))
 
 
@@ -62,7 +66,11 @@ ORDER_PAY_RULE = {"queue": "order_pay", "state_col": "event_type", "start": "cre
 def rule_driven_timeouts_frame(events: DataFrame, rule: dict = ORDER_PAY_RULE) -> DataFrame:
     """Transition alerts whose columns, states, key and delay come from a rule."""
     e = once_per_message(events).withColumn("_ts", local_to_utc(rule["time_col"]))
-    t = transition_times(e, rule["key_col"], rule["state_col"], "_ts", rule["start"], rule["next"])
+    return rule_alerts(transition_times(e, rule["key_col"], rule["state_col"], "_ts", rule["start"], rule["next"]), rule).filter("message is not null")
+
+
+def rule_alerts(times: DataFrame, rule: dict = ORDER_PAY_RULE) -> DataFrame:
+    """The alert of every key by its first times in both states; message is null for a transition in time."""
     s, n = F.unix_millis("start_ts"), F.unix_millis("end_ts")
     d = rule["delay_ms"]
     message = (F.when(s.isNotNull() & n.isNull(), "timed_out")
@@ -70,9 +78,8 @@ def rule_driven_timeouts_frame(events: DataFrame, rule: dict = ORDER_PAY_RULE) -
                .when((n < s) & (s >= n + d), "next_without_start")
                .when((s <= n) & (n >= s + d), "completed_late"))
     status = F.when(message == "completed_late", "1").otherwise("0")
-    out = t.select(F.lit(rule["queue"]).alias("queue"), F.col(rule["key_col"]).alias("key_value"),
+    return times.select(F.lit(rule["queue"]).alias("queue"), F.col(rule["key_col"]).alias("key_value"),
                    message.alias("message"), status.alias("status"))
-    return out.filter(F.col("message").isNotNull())
 
 
 def rule_driven_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -525,3 +525,38 @@ select area_id, road_id, monitor_id from_monitor_id, x.m to_monitor_id, hour(epo
   count(*) passages, avg(x.t - action_time) / 1000 mean_seconds, min(x.t - action_time) / 1000 min_seconds
 from n where x.a = area_id and x.r = road_id and x.m <> monitor_id and x.t - action_time <= 1800000 group by all
 """
+
+
+def area_traffic_bulletins_frame(sightings: DataFrame, size_ms: int = 300_000, delay_ms: int = 5_000) -> DataFrame:
+    """A window closes when the first sighting arrives that was made `delay_ms` after its end or later.
+
+    The moments of closing follow from one row per span of that length, so only those few are put in order.
+    """
+    s = sightings.dropDuplicates()
+    span = lambda ms: (F.floor(ms / size_ms) * size_ms).cast("long")
+    firsts = s.groupBy(span(F.col("action_time") - delay_ms).alias("reached")).agg(F.min("ingest_time").alias("first"))
+    windows = s.select(span(F.col("action_time")).alias("start")).distinct()
+    # Windows and spans in one falling order: a window closes with the earliest arrival in any span from its end on.
+    marks = firsts.select(F.col("reached").alias("at"), "first", F.lit(None).cast("long").alias("start")).unionAll(
+        windows.select((F.col("start") + size_ms).alias("at"), F.lit(None).cast("timestamp"), "start"))
+    later = Window.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    closes = marks.withColumn("closes", F.min("first").over(later)).filter("start is not null").select("start", "closes")
+    in_time = F.col("closes").isNull() | (F.col("ingest_time") < F.col("closes"))
+    return (s.withColumn("start", span(F.col("action_time"))).join(closes, "start").groupBy("start", "area_id")
+            .agg(F.count_if(in_time).alias("published"), F.count_if(~in_time).alias("corrections"), F.count("*").alias("sightings"))
+            .select(epoch_ms_to_ts("start").alias("window_start"), epoch_ms_to_ts(F.col("start") + size_ms).alias("window_end"), "area_id",
+                    "published", "corrections", "sightings"))
+
+
+def area_traffic_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings per area and five minutes as published when the window closed, and those that came later."""
+    return area_traffic_bulletins_frame(load(spark, data_dir, "sightings"))
+
+
+AREA_TRAFFIC_BULLETINS_SQL = """
+with s as (select distinct *, action_time // 300000 * 300000 w from sightings),
+c as (select w, (select min(ingest_time) from s l where l.action_time >= d.w + 305000) closes from (select distinct w from s) d)
+select epoch_ms(w) window_start, epoch_ms(w + 300000) window_end, area_id,
+  count(*) filter (where closes is null or ingest_time < closes) published, count(*) filter (where ingest_time >= closes) corrections, count(*) sightings
+from s join c using (w) group by all
+"""

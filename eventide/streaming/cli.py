@@ -14,6 +14,7 @@ import argparse
 
 from eventide.session import build_session
 from eventide.streaming.database import Database
+from eventide.streaming.event_time import STATE_STORE
 from eventide.streaming.jobs import JOBS
 
 
@@ -33,9 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if a.available_now or a.trigger_seconds is None else \
         {"processingTime": f"{a.trigger_seconds} seconds"}
     # Large keyed state (dedup, windows, detectors) lives in RocksDB rather than the JVM heap.
-    spark = build_session(f"eventide-stream-{a.job}", extra={
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"})
+    spark = build_session(f"eventide-stream-{a.job}", extra=STATE_STORE)
     sink = Database(a.sink, a.table or a.job, dict(x.split("=", 1) for x in a.property)) if a.sink.startswith("jdbc:") else a.sink
     query = JOBS[a.job](spark, sources, sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
     query.awaitTermination()

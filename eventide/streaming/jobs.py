@@ -16,10 +16,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.times import local_to_utc
 from eventide.operators.ordering import arrival_buckets, global_row_number, max_before
 from eventide.plans import (app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, warehouse,
                            weblogs)
 from eventide.streaming import state as keyed
+from eventide.streaming.event_time import closing_counts, silences, transitions
 from eventide.streaming.recompute import per_key_results
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import window_aggregate
@@ -454,23 +456,61 @@ def car_sessions(spark, sources, sink, checkpoint, trigger=None, max_files=None)
     return _per_key(spark, once, "car", lambda h: traffic.car_sessions_frame(h), sink, checkpoint, trigger)
 
 
-def vehicle_inactivity_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    r = _read(spark, sources, "gps_reports", max_files)
-    return _per_key(spark, r, "sim_no", vehicles.vehicle_inactivity_alerts_frame, sink, checkpoint, trigger)
+def area_traffic_bulletins(spark, sources, sink, checkpoint, trigger=None, max_files=None, size_ms: int = 300_000,
+                           delay: str = "5 seconds") -> StreamingQuery:
+    """Each area's sightings per window, published once to `<sink>/published` when the window
+    closes; what arrives later is counted in `<sink>/corrections`."""
+    counts = closing_counts(_read(spark, sources, "sightings", max_files), ["area_id"], "action_time", F.col("ingest_time"), size_ms, delay)
+    published, corrections = AppendTable(f"{sink}/published"), AppendTable(f"{sink}/corrections")
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        totals = df.groupBy("window_start", "area_id", "late").agg(F.sum("n").alias("sightings")).persist()
+        published.write_batch(totals.filter("not late").drop("late"), batch_id)
+        corrections.write_batch(totals.filter("late").drop("late"), batch_id)
+        totals.unpersist()
+    return start(counts, write, checkpoint, "append", trigger)
+
+
+def vehicle_inactivity_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=None, gap_ms: int = 180_000,
+                              delay: str = "2 hours") -> StreamingQuery:
+    """One alert per silent moment of a terminal to `<sink>/alerts`, as soon as no report can follow in time
+    any more; reports that arrive later than `delay` go to `<sink>/late`."""
+    r = _read(spark, sources, "gps_reports", max_files).filter(~F.col("sim_no").rlike(r"^\s*$"))
+    told = silences(r, "sim_no", "send_time", F.col("ingest_time"), gap_ms, delay, [F.unix_micros("ingest_time"), F.col("mileage")],
+                    ["plate_no", "latitude", "longitude"])
+    rows = told.select("sim_no", "plate_no", F.col("send_time").alias("last_send_time"), F.col("following").alias("next_send_time"),
+                       "latitude", "longitude", "late")
+    alerts, late = AppendTable(f"{sink}/alerts"), AppendTable(f"{sink}/late")
+    return start(rows, fan_out(lambda df, b: alerts.write_batch(df.filter("not late").drop("late"), b),
+                               lambda df, b: late.write_batch(df.filter("late").drop("late", "next_send_time"), b)), checkpoint, "append", trigger)
+
+
+def _order_transitions(spark, sources, max_files, rule: dict, delay: str) -> DataFrame:
+    e = _read(spark, sources, "browse_events", max_files).filter(
+        F.col(rule["key_col"]).isNotNull() & F.col(rule["state_col"]).isin(rule["start"], rule["next"]))
+    return transitions(e.withColumn("_at", F.unix_millis(local_to_utc(rule["time_col"]))), rule["key_col"], "_at", F.col("kafka_time"),
+                       F.col(rule["state_col"]) == rule["start"], rule["delay_ms"], delay)
+
+
+def order_payment_timeouts(spark, sources, sink, checkpoint, trigger=None, max_files=None, timeout_ms: int = 120_000,
+                           delay: str = "1 hour") -> StreamingQuery:
+    """The status of every order once its deadline has passed, kept current in `<sink>/orders` when a payment
+    still comes. Orders without a payment in time also go to `<sink>/alerts`, each time that is found."""
+    told = _order_transitions(spark, sources, max_files, shop.ORDER_PAY_RULE | {"delay_ms": timeout_ms}, delay)
+    orders_table, alerts = KeyedTable(f"{sink}/orders", ["order_id"]), AppendTable(f"{sink}/alerts")
 
-def order_payment_timeouts(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    """Statuses per order, recomputed for touched orders; read `<sink>/results` and split
-    completions from timed-out and orphan results (the side output) by status."""
-    e = _read(spark, sources, "browse_events", max_files).filter(F.col("order_id").isNotNull())
-    return _per_key(spark, e, "order_id", shop.order_payment_timeouts_frame, sink, checkpoint, trigger)
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows = shop.order_statuses(df, timeout_ms)
+        orders_table.write_batch(rows, batch_id)
+        alerts.write_batch(rows.filter(F.col("status").isin("timed_out", "orphan_end")), batch_id)
+    return start(told, fan_out(write), checkpoint, "append", trigger)
 
 
 def rule_driven_timeouts(spark, sources, sink, checkpoint, trigger=None, max_files=None,
-                         rule: dict = shop.ORDER_PAY_RULE) -> StreamingQuery:
-    e = _read(spark, sources, "browse_events", max_files).filter(F.col(rule["key_col"]).isNotNull())
-    return _per_key(spark, e, rule["key_col"], lambda h: shop.rule_driven_timeouts_frame(h, rule).withColumnRenamed(
-        "key_value", rule["key_col"]), sink, checkpoint, trigger)
+                         rule: dict = shop.ORDER_PAY_RULE, delay: str = "1 hour") -> StreamingQuery:
+    """The alert of every key whose transition missed the rule's deadline, replaced when a later row changes it."""
+    told = _order_transitions(spark, sources, max_files, rule, delay)
+    return start(shop.rule_alerts(told, rule), KeyedTable(sink, ["key_value"]).write_batch, checkpoint, "append", trigger)
 
 
 def _violations_and_responses(spark, sources, max_files) -> DataFrame:
@@ -516,6 +556,7 @@ JOBS.update({
     "new_device_flags": new_device_flags,
     "dangerous_driving_alerts": dangerous_driving_alerts,
     "url_count_time_series": url_count_time_series,
+    "area_traffic_bulletins": area_traffic_bulletins,
     "car_sessions": car_sessions,
     "vehicle_inactivity_alerts": vehicle_inactivity_alerts,
     "order_payment_timeouts": order_payment_timeouts,
@@ -714,15 +755,6 @@ def order_lines_with_header_fallback(spark, sources, sink, checkpoint, trigger=N
 JOBS["order_lines_with_header_fallback"] = order_lines_with_header_fallback
 
 
-def read_order_statuses(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
-    """The order_payment_timeouts results split into completions and the side output of
-    timed-out and orphan orders."""
-    from eventide.streaming.recompute import read_results
-    rows = read_results(spark, f"{sink}/results", "order_id")
-    done = F.col("status").isin("completed", "completed_late")
-    return rows.filter(done), rows.filter(~done)
-
-
 def vehicle_online_duration(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
     """Online time per terminal and day, recomputed for the terminals each batch touched."""
     r = _read(spark, sources, "gps_reports", max_files)

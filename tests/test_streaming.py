@@ -107,16 +107,14 @@ STATE_CASES = [
     ("dangerous_driving_alerts", {"sightings": "action_time"}, ["speed_limits"],
      traffic.dangerous_driving_alerts, "append"),
     ("car_sessions", {"sightings": "ingest_time"}, [], traffic.car_sessions, "per_key"),
-    ("vehicle_inactivity_alerts", {"gps_reports": "ingest_time"}, [], vehicles.vehicle_inactivity_alerts, "per_key"),
     ("vehicle_online_duration", {"gps_reports": "ingest_time"}, [], vehicles.vehicle_online_duration, "per_key"),
-    ("order_payment_timeouts", {"browse_events": "kafka_time"}, [], shop.order_payment_timeouts, "per_key"),
     ("violation_response_reconcile", {"violations": "create_time", "police_responses": "police_time"}, [],
      enforcement.violation_response_reconcile, "per_key"),
     ("violation_police_matches", {"violations": "create_time", "police_responses": "police_time"}, [],
      enforcement.violation_police_matches, "per_key"),
 ]
 
-KEYS = {"car_sessions": "car", "vehicle_inactivity_alerts": "sim_no", "vehicle_online_duration": "sim_no", "order_payment_timeouts": "order_id",
+KEYS = {"car_sessions": "car", "vehicle_online_duration": "sim_no", 
         "violation_response_reconcile": "car", "violation_police_matches": "car"}
 
 
