@@ -16,8 +16,11 @@ from eventide.sources.tables import load
 
 def timed_violations(violations: DataFrame) -> DataFrame:
     """Distinct violations with their creation time; text that is no moment up to the year 9999 is left out."""
-    v = violations.dropDuplicates()
-    return (v.filter(F.col("create_time").rlike(r"^[0-9]+$"))
+    return with_violation_time(violations.dropDuplicates())
+
+
+def with_violation_time(violations: DataFrame) -> DataFrame:
+    return (violations.filter(F.col("create_time").rlike(r"^[0-9]+$"))
             .withColumn("violation_time", F.expr("try_cast(create_time as bigint)"))
             .filter(F.col("violation_time") <= LAST_MS))
 

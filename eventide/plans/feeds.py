@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.times import LOCAL_ZONE, local_to_utc
+from eventide.functions.times import LOCAL_ZONE, epoch_ms_to_ts, local_to_utc
 from eventide.operators.joins import latest_per_key
 from eventide.sources.messages import TRACKING_SCHEMA, decode_cases, once_per_message
 from eventide.sources.tables import load
@@ -117,7 +117,7 @@ def tracking_events_frame(batches: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     ok = m.filter(F.coalesce(F.expr("json_array_length(value)").isNotNull(), F.lit(False)))
     events = ok.select("topic_partition", "kafka_offset",
                        F.posexplode(F.from_json("value", TRACKING_SCHEMA)).alias("position", "e"))
-    t = F.timestamp_millis(F.col("e.time"))
+    t = epoch_ms_to_ts("e.time")
     local = F.from_utc_timestamp(t, zone)
     return events.select(
         "topic_partition", "kafka_offset", F.col("position").cast("int").alias("position"),

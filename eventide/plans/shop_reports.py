@@ -64,17 +64,17 @@ def current_rows(changes: DataFrame, table: str, key: str, cols: dict[str, Colum
 def line_values(changes: DataFrame, **more: Column) -> DataFrame:
     """Current order lines with their exact value."""
     lines = current_rows(changes, LINE, "id", {"order_id": field("order_id", "bigint"), "money": field("money", "decimal(20,6)"), "amount": field("amount", "int"), **more})
-    return lines.filter("order_id is not null").withColumn("value", (F.col("money") * F.col("amount")).cast("decimal(30,6)"))
+    return lines.filter("order_id is not null").withColumn("value", F.try_multiply("money", "amount").try_cast("decimal(30,6)"))
 
 
 def order_total_audit_frame(changes: DataFrame) -> DataFrame:
     """Every order's total beside the sum of its lines, and whether they agree."""
     heads = current_rows(changes, HEADER, "oid", {"header_total": field("total_money", "decimal(20,6)")}).withColumn("has_header", F.lit(True))
     lines = line_values(changes).groupBy(F.col("order_id").alias("_key")).agg(
-        F.count("*").alias("line_count"), F.coalesce(F.sum("value"), F.lit(0).cast("decimal(30,6)")).alias("lines_total"))
+        F.count("*").alias("line_count"), F.coalesce(F.try_sum("value"), F.lit(0).cast("decimal(30,6)")).alias("lines_total"))
     outcome = (F.when(F.col("has_header").isNull(), "no_header").when(F.col("line_count").isNull(), "no_lines")
                .when(F.col("header_total") == F.col("lines_total"), "match").otherwise("differs"))
-    cents = lambda c: F.col(c).cast("decimal(18,2)").alias(c)
+    cents = lambda c: F.col(c).try_cast("decimal(18,2)").alias(c)
     return heads.join(lines, "_key", "full").withColumn("outcome", outcome).select(
         F.col("_key").alias("order_id"), cents("header_total"), F.coalesce("line_count", F.lit(0)).alias("line_count"), cents("lines_total"), "outcome")
 
@@ -112,7 +112,7 @@ def category_sales_daily_frame(changes: DataFrame, paid: int = 2) -> DataFrame:
     lines = line_values(changes, category_name=F.col("_row")["categoryName"]).drop("_key")
     return (lines.join(heads.filter(F.col("status") == paid), F.col("order_id") == F.col("_key")).groupBy("day", "province", "category_name")
             .agg(F.countDistinct("order_id").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).alias("units"),
-                 F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+                 F.coalesce(F.try_sum("value"), F.lit(0)).try_cast("decimal(18,2)").alias("revenue")))
 
 
 def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.times import local_date
+from eventide.functions.times import epoch_ms_to_ts, local_date
 from eventide.operators.joins import latest_per_key
-from eventide.operators.ordering import next_rows, time_buckets
+from eventide.operators.ordering import next_rows
 from eventide.operators.windows import sessions
 from eventide.sources.tables import load
 
@@ -68,10 +68,10 @@ def vehicle_inactivity_alerts_frame(reports: DataFrame, gap_ms: int = 180_000) -
     r = known_reports(reports)
     moments = latest_per_key(r, ["sim_no", "send_time"], ["ingest_time", "mileage"],
                              ["plate_no", "latitude", "longitude"])
-    buckets = time_buckets(F.timestamp_millis("send_time"), "hour")
+    buckets = [("_hour", F.floor(F.col("send_time") / 3_600_000), True)]
     nxt = next_rows(moments, ["send_time"], ["send_time"], buckets, 1, "_next", partition=["sim_no"]) \
         .withColumn("next_send_time", F.get(F.col("_next"), 0)["send_time"])
-    silent = nxt.filter(F.col("next_send_time").isNull() | (F.col("next_send_time") - F.col("send_time") > gap_ms))
+    silent = nxt.filter(F.coalesce(F.try_subtract("next_send_time", "send_time") > gap_ms, F.lit(True)))
     return silent.select("sim_no", "plate_no", F.col("send_time").alias("last_send_time"), "next_send_time",
                          "latitude", "longitude")
 
@@ -113,7 +113,7 @@ where epoch_ms(timestamp '2026-03-09 00:00:00') - last_send_time > 180000
 
 
 def daily_vehicle_means_frame(reports: DataFrame) -> DataFrame:
-    r = known_reports(reports).withColumn("day", local_date(F.timestamp_millis("send_time")))
+    r = known_reports(reports).withColumn("day", local_date(epoch_ms_to_ts("send_time"))).filter("day is not null")
     agg = r.groupingSets([["day", "sim_no"], ["day"]], "day", "sim_no").agg(
         F.count(F.lit(1)).alias("report_count"), F.avg("velocity").alias("avg_velocity"),
         F.avg("altitude").alias("avg_altitude"))
@@ -121,7 +121,7 @@ def daily_vehicle_means_frame(reports: DataFrame) -> DataFrame:
 
 
 def daily_vehicle_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean speed and altitude per terminal per local day, and per day over all terminals."""
+    """Mean speed and altitude per terminal per local day, and per day over all terminals. Reports without a possible time have no day."""
     return daily_vehicle_means_frame(load(spark, data_dir, "gps_reports"))
 
 
@@ -137,7 +137,7 @@ def vehicle_online_duration_frame(reports: DataFrame, gap_ms: int = 180_000) ->
     """Time each terminal spent reporting, per local day: reports no more than the silence
     gap apart form one online span (from its first to its last report); spans are
     attributed to the local day (UTC+08:00) they start in."""
-    times = known_reports(reports).select("sim_no", "send_time").distinct()
+    times = known_reports(reports).filter(epoch_ms_to_ts("send_time").isNotNull()).select("sim_no", "send_time").distinct()
     spans = sessions(times, ["sim_no"], "send_time", gap_ms, 3_600_000, [F.count("*").alias("n")], [F.sum("n").alias("n")])
     return spans.groupBy(local_date(F.timestamp_millis("first")).alias("day"), "sim_no").agg(
         F.count("*").alias("spans"), F.sum(F.col("last") - F.col("first")).alias("online_ms"), F.sum("n").alias("reports"))

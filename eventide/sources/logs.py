@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.times import local_to_utc
+from eventide.sources.messages import json_text
 
 MARKER = "[Statistics Info]^"
 REQUEST_SCHEMA = ("class_method string, cookieMap map<string, string>, ip string, method string, args string, "
@@ -37,8 +38,7 @@ def marker_requests(logs: DataFrame, marker: str = MARKER) -> DataFrame:
 
 def url_requests(logs: DataFrame) -> DataFrame:
     """Marker requests whose url is text."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_json"), "$.url", "variant"))
-    return marker_requests(logs).filter(F.col("req.url").isNotNull()).filter(kind == "STRING")
+    return marker_requests(logs).filter(json_text(F.from_json("_json", "url variant")["url"]).isNotNull())
 
 
 def access_requests(logs: DataFrame, suffix: str = "access.log") -> DataFrame:

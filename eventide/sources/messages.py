@@ -2,7 +2,8 @@
 
 A message is identified by (topic_partition, kafka_offset); copies of a row are one
 message. JSON is decoded with `from_json` against fixed schemas; a payload that is not a
-JSON object is recognised with `json_object_keys`, so no row ever fails a job.
+JSON object is recognised with `json_object_keys`, so no row ever fails a job. Fields that
+must hold text are read as variants, which keep their type. Of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 MESSAGE_ID = ["topic_partition", "kafka_offset"]
 
-ACCESS_SCHEMA = ("device string, deviceType string, os string, event string, net string, channel string, "
-                 "uid string, nu int, ip string, time long, version string, province string, city string, "
-                 "product struct<category: string, name: string>")
+ACCESS_SCHEMA = ("device variant, deviceType variant, os variant, event variant, net variant, channel variant, "
+                 "uid variant, nu int, ip variant, time long, version variant, province variant, city variant, "
+                 "product struct<category: variant, name: variant>")
 
 ENVELOPE_SCHEMA = ("data array<map<string, string>>, database string, es long, id long, isDdl boolean, "
                    "pkNames array<string>, `sql` string, `table` string, ts long, type string")
@@ -39,6 +40,11 @@ def is_json_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull()
 
 
+def json_text(field: Column | str) -> Column:
+    """A variant field that holds text; another JSON type counts as null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
 def decode(df: DataFrame, schema: str, name: str = "j", value: str = "value") -> DataFrame:
     """Add struct column `name` decoded from `value` and boolean `<name>_ok` (a JSON object)."""
     v = F.col(value)
@@ -47,17 +53,12 @@ def decode(df: DataFrame, schema: str, name: str = "j", value: str = "value") ->
 
 def decode_access(df: DataFrame) -> DataFrame:
     """App-access messages to typed columns plus `parsed` (a JSON object)."""
-    d = decode(once_per_message(df), ACCESS_SCHEMA).withColumn("_v", F.try_parse_json("value"))
-
-    def text(name: str, path: str) -> Column:
-        """A field that holds text; another JSON type counts as null."""
-        kind = F.schema_of_variant(F.try_variant_get("_v", path, "variant"))
-        return F.when(kind == "STRING", F.col(f"j.{name}")).alias(name.rpartition(".")[2])
+    d = decode(once_per_message(df), ACCESS_SCHEMA)
     return d.select(
         "topic_partition", "kafka_offset", "kafka_time", "value", F.col("j_ok").alias("parsed"),
-        *[F.col(f"j.{c}").alias(c) if c in ("nu", "time") else text(c, f"$.{c}")
+        *[F.col(f"j.{c}").alias(c) if c in ("nu", "time") else json_text(f"j.{c}").alias(c)
           for c in ["device", "deviceType", "os", "event", "net", "channel", "uid", "nu", "ip", "time", "version", "province", "city"]],
-        text("product.category", "$.product.category"), text("product.name", "$.product.name").alias("product_name"))
+        json_text("j.product.category").alias("category"), json_text("j.product.name").alias("product_name"))
 
 
 def decode_envelopes(df: DataFrame) -> DataFrame:

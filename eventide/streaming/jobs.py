@@ -16,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.times import local_to_utc
+from eventide.functions.times import epoch_ms_to_ts, local_to_utc
 from eventide.operators.ordering import arrival_buckets, global_row_number, max_before
 from eventide.plans import (app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, warehouse,
                            weblogs)
@@ -196,7 +196,7 @@ def local_plate_distinct_cars_approx(spark, sources, sink, checkpoint, trigger=N
 
 def area_distinct_cars(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
     """Exact distinct counts on a stream: deduplicate (area, minute, car), then count."""
-    s = _read(spark, sources, "sightings", max_files).withColumn("ts", F.timestamp_millis("action_time"))
+    s = _read(spark, sources, "sightings", max_files).withColumn("ts", epoch_ms_to_ts("action_time"))
     keyed = s.withColumn("_minute", F.window("ts", "1 minute")).dropDuplicates(["area_id", "_minute", "car"])
     agg = keyed.groupBy("_minute", "area_id").agg(F.count(F.lit(1)).alias("car_count")).select(
         F.col("_minute.start").alias("window_start"), F.col("_minute.end").alias("window_end"), "area_id", "car_count")
@@ -322,7 +322,7 @@ def app_top_products_sliding(spark, sources, sink, checkpoint, trigger=None, max
     messages = _read(spark, sources, "access_messages", max_files)
     d = app_events.decode_access(messages).filter(
         F.col("parsed") & F.col("time").isNotNull() & F.col("event").isNotNull() & (F.col("event") != "startup")
-        & F.col("category").isNotNull() & F.col("product_name").isNotNull()).withColumn("ts", F.timestamp_millis("time"))
+        & F.col("category").isNotNull() & F.col("product_name").isNotNull()).withColumn("ts", epoch_ms_to_ts("time"))
     counts = window_aggregate(d, ["event", "category", "product_name"], "ts", "5 minutes",
                                          [F.count(F.lit(1)).alias("product_count")], "1 minute")
     return _ranked(spark, counts, ["window_start", "event", "category", "product_name"],
@@ -531,16 +531,29 @@ def violation_response_reconcile(spark, sources, sink, checkpoint, trigger=None,
                     sink, checkpoint, trigger)
 
 
-def violation_police_matches(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    both = _violations_and_responses(spark, sources, max_files)
-    return _per_key(spark, both, "car", lambda h: enforcement.violation_police_matches_frame(*_split_sides(h)),
-                    sink, checkpoint, trigger)
+def _violations_near_responses(spark, sources, max_files, within_ms: int, delay: str) -> DataFrame:
+    """Violations joined with responses of the same car at most `within_ms` apart. Both streams have a
+    watermark, so rows leave the join's state once no partner can come; rows later than `delay` are left out."""
+    v = enforcement.with_violation_time(_read(spark, sources, "violations", max_files)).withColumn("_v_ts", F.timestamp_millis("violation_time"))
+    p = _read(spark, sources, "police_responses", max_files).withColumn("_p_ts", epoch_ms_to_ts("police_time")).withColumnRenamed("car", "_car")
+    v = v.withWatermark("_v_ts", delay).dropDuplicatesWithinWatermark(["car", "violation", "create_time", "detail"])
+    apart = F.expr(f"interval {within_ms} milliseconds")
+    return v.join(p.withWatermark("_p_ts", delay), (F.col("car") == F.col("_car")) & (F.col("_p_ts") >= F.col("_v_ts") - apart)
+                  & (F.col("_p_ts") <= F.col("_v_ts") + apart))
 
 
-def violation_police_window_join(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    both = _violations_and_responses(spark, sources, max_files)
-    return _per_key(spark, both, "car", lambda h: enforcement.violation_police_window_join_frame(*_split_sides(h)),
-                    sink, checkpoint, trigger)
+def violation_police_matches(spark, sources, sink, checkpoint, trigger=None, max_files=None, within_ms: int = 10_000, delay: str = "1 hour") -> StreamingQuery:
+    """Pairs of a violation and a response of the same car, as soon as both have arrived."""
+    pairs = _violations_near_responses(spark, sources, max_files, within_ms, delay)
+    return _append(pairs.select("car", "violation", "violation_time", "detail", "police_id", "police_time", "police_state"), sink, checkpoint, trigger)
+
+
+def violation_police_window_join(spark, sources, sink, checkpoint, trigger=None, max_files=None, size_ms: int = 10_000, delay: str = "1 hour") -> StreamingQuery:
+    """Pairs in the same tumbling window, as soon as both have arrived."""
+    window = lambda at: (F.floor(F.col(at) / size_ms) * size_ms).cast("long")
+    pairs = _violations_near_responses(spark, sources, max_files, size_ms, delay).filter(window("violation_time") == window("police_time"))
+    return _append(pairs.select("car", F.timestamp_millis(window("violation_time")).alias("window_start"), "violation", "violation_time", "police_id", "police_time"),
+                   sink, checkpoint, trigger)
 
 
 def violation_police_window_latest(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:

@@ -7,6 +7,7 @@ returns the rows to emit. State is one small tuple per key, checkpointed by Spar
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -126,8 +127,7 @@ def repeated_within(df: DataFrame, key: str, ts: str, tag: str, order: list[str]
 
     def step(k, frames, state: GroupState):
         rows = _concat(frames).sort_values(order, kind="stable")
-        tail = [] if not state.exists or not state.get[0] else [
-            (int(a), b) for a, b in (x.split("|", 1) for x in state.get[0].split(";"))]
+        tail = json.loads(state.get[0]) if state.exists else []
         out = []
         for t, g in zip(rows[ts], rows[tag]):
             tail.append((int(t), g))
@@ -136,7 +136,7 @@ def repeated_within(df: DataFrame, key: str, ts: str, tag: str, order: list[str]
                 if win[-1][0] - win[0][0] < within:
                     out.append((k[0], *[w[0] for w in win], *[w[1] for w in win]))
             tail = tail[-(n - 1):]
-        state.update((";".join(f"{a}|{b}" for a, b in tail),))
+        state.update((json.dumps(tail),))
         cols = [key] + [f"{x}_time" for x in names] + [f"{x}_{tag}" for x in names]
         yield pd.DataFrame(out, columns=cols)
     return df.groupBy(key).applyInPandasWithState(step, schema, "tail string", "append", GroupStateTimeout.NoTimeout)

@@ -111,11 +111,13 @@ STATE_CASES = [
     ("violation_response_reconcile", {"violations": "create_time", "police_responses": "police_time"}, [],
      enforcement.violation_response_reconcile, "per_key"),
     ("violation_police_matches", {"violations": "create_time", "police_responses": "police_time"}, [],
-     enforcement.violation_police_matches, "per_key"),
+     enforcement.violation_police_matches, "append"),
+    ("violation_police_window_join", {"violations": "create_time", "police_responses": "police_time"}, [],
+     enforcement.violation_police_window_join, "append"),
 ]
 
 KEYS = {"car_sessions": "car", "vehicle_online_duration": "sim_no", 
-        "violation_response_reconcile": "car", "violation_police_matches": "car"}
+        "violation_response_reconcile": "car"}
 
 
 @pytest.mark.parametrize("job,streamed,static,batch,kind", STATE_CASES, ids=[c[0] for c in STATE_CASES])
