@@ -25,6 +25,7 @@ from eventide.streaming.event_time import closing_counts, silences, transitions
 from eventide.streaming.recompute import per_key_results
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import window_aggregate
+from eventide.sources.topics import is_topic, topic_stream
 from eventide.streaming.database import Database, DatabaseTable
 from eventide.streaming.runner import read, start
 from eventide.streaming.sinks import (AppendTable, KeyedTable, LedgerTable, MessageTopic, _batch_path, _fs_exists,
@@ -32,7 +33,8 @@ from eventide.streaming.sinks import (AppendTable, KeyedTable, LedgerTable, Mess
 
 
 def _read(spark, sources, name, max_files):
-    return read(spark, sources[name], max_files)
+    """The stream of a table: a folder that files land in, or the topic that its messages come from."""
+    return topic_stream(spark, sources[name], name) if is_topic(sources[name]) else read(spark, sources[name], max_files)
 
 
 COMPACT_EVERY = 100

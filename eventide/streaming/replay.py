@@ -40,7 +40,7 @@ def check_position(query: StreamingQuery, account: DataFrame) -> None:
 
     Topics have few partitions, so their positions are compared here.
     """
-    position = query.lastProgress["sources"][0]["endOffset"]
+    position = json.loads(query.lastProgress.json)["sources"][0]["endOffset"]
     position = json.loads(position) if isinstance(position, str) else position
     if len(position) == 1 and isinstance(inner := next(iter(position.values())), dict):
         position = inner  # the Kafka connector keeps positions by topic
