@@ -560,3 +560,29 @@ select epoch_ms(w) window_start, epoch_ms(w + 300000) window_end, area_id,
   count(*) filter (where closes is null or ingest_time < closes) published, count(*) filter (where ingest_time >= closes) corrections, count(*) sightings
 from s join c using (w) group by all
 """
+
+
+#: Size of a sketch: 2**14 registers, a standard error of 0.8 percent.
+SKETCH_BITS = 14
+
+
+def minute_car_sketches(sightings: DataFrame) -> DataFrame:
+    """One sketch of the distinct cars per area and minute, of 16 KB at most; few cars take a few bytes each."""
+    minute = (F.floor(F.col("action_time") / 60_000) * 60_000).cast("long")
+    return sightings.groupBy("area_id", minute.alias("minute")).agg(F.hll_sketch_agg("car", F.lit(SKETCH_BITS)).alias("cars"))
+
+
+def car_reach_frame(sketches: DataFrame, offset_ms: int = 8 * 3_600_000) -> DataFrame:
+    """Unites minute sketches into local hours and days, per area and (area_id null) over all areas."""
+    def period(level: str, ms: int):
+        return F.struct(F.lit(level).alias("level"), (F.floor((F.col("minute") + offset_ms) / ms) * ms - offset_ms).cast("long").alias("start"))
+    periods = sketches.select("area_id", "cars", F.inline(F.array(period("hour", 3_600_000), period("day", 86_400_000))))
+    # Areas are united first, so that all areas together take one sketch per area and period.
+    areas = periods.groupBy("level", "start", "area_id").agg(F.hll_union_agg("cars").alias("cars"))
+    total = areas.groupBy("level", "start").agg(F.hll_union_agg("cars").alias("cars")).select("level", "start", F.lit(None).cast("string").alias("area_id"), "cars")
+    return areas.unionAll(total).select("level", epoch_ms_to_ts("start").alias("period_start"), "area_id", F.hll_sketch_estimate("cars").alias("car_count"))
+
+
+def area_car_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct cars per local hour and day, by area and overall, from one sketch per area and minute."""
+    return car_reach_frame(minute_car_sketches(load(spark, data_dir, "sightings")))

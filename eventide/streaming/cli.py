@@ -5,7 +5,8 @@
         --checkpoint /chk/alerts [--trigger-seconds 5 | --available-now] [--max-files 1]
 
 A sink that starts with `jdbc:` is a database: the result goes to the table --table (the job's
-name by default), with --property user=... and the like.
+name by default), with --property user=... and the like. A sink `client:package.module:function`
+names the function that opens a client of another store.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from eventide.session import build_session
 from eventide.streaming.database import Database
 from eventide.streaming.event_time import STATE_STORE
 from eventide.streaming.jobs import JOBS
+from eventide.streaming.outside import named_client
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
         {"processingTime": f"{a.trigger_seconds} seconds"}
     # Large keyed state (dedup, windows, detectors) lives in RocksDB rather than the JVM heap.
     spark = build_session(f"eventide-stream-{a.job}", extra=STATE_STORE)
-    sink = Database(a.sink, a.table or a.job, dict(x.split("=", 1) for x in a.property)) if a.sink.startswith("jdbc:") else a.sink
+    sink = Database(a.sink, a.table or a.job, dict(x.split("=", 1) for x in a.property)) if a.sink.startswith("jdbc:") else \
+        named_client(a.sink.removeprefix("client:")) if a.sink.startswith("client:") else a.sink
     query = JOBS[a.job](spark, sources, sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
     query.awaitTermination()
 

@@ -6,7 +6,8 @@ Keyed results (window totals, counts, latest rows) run in update mode and are up
 per micro-batch, so every row counts however late it arrives and a replayed batch changes
 nothing. Dimension tables are re-read between micro-batches.
 
-A sink is a folder or, for jobs with one result, a `Database`.
+A sink is a folder or, for jobs with one result, a `Database`; jobs made for key-value,
+document, cell or time-series stores also take an `Outside` store.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from eventide.plans import (app_events, enforcement, feeds, orders, shop, text,
                            weblogs)
 from eventide.streaming import state as keyed
 from eventide.streaming.event_time import closing_counts, silences, transitions
+from eventide.streaming.outside import Outside, OutsideTable, cells, documents, hash_fields, points, set_members
 from eventide.streaming.recompute import per_key_results
 from eventide.operators.topn import top_n_per_group
 from eventide.operators.windows import window_aggregate
@@ -40,11 +42,13 @@ def _read(spark, sources, name, max_files):
 COMPACT_EVERY = 100
 
 
-def _upsert(agg: DataFrame, keys, sink: str, checkpoint: str, trigger, compact_every: int = COMPACT_EVERY):
+def _upsert(agg: DataFrame, keys, sink: str | Database | Outside, checkpoint: str, trigger, compact_every: int = COMPACT_EVERY, shape=None):
     """Update-mode results upserted per batch; every `compact_every` batches the table is
     snapshotted so reads do not replay the whole change history."""
     if isinstance(sink, Database):
         return start(agg, DatabaseTable(sink, keys).write_batch, checkpoint, "update", trigger)
+    if isinstance(sink, Outside):
+        return start(agg, OutsideTable(sink, shape or documents(*keys)).write_batch, checkpoint, "update", trigger)
     table = KeyedTable(sink, keys)
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -154,14 +158,14 @@ def overspeed_alerts(spark, sources, sink, checkpoint, trigger=None, max_files=N
 def watchlist_sightings(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
     """Hits stored as cells (row_key, qualifier, value); the watch list is re-read every batch."""
     once = traffic.sightings_once(_read(spark, sources, "sightings", max_files))
-    cells = KeyedTable(sink, ["row_key", "qualifier"])
+    table = OutsideTable(sink, cells("row_key", "qualifier", "value")) if isinstance(sink, Outside) else KeyedTable(sink, ["row_key", "qualifier"])
 
     def write(df: DataFrame, batch_id: int) -> None:
         hits = traffic.watchlist_sightings_frame(df, spark.read.parquet(sources["violations"]))
         as_cells = hits.select("row_key", F.inline(F.array(
             *[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value"))
               for c in ["car", "area_id", "road_id", "monitor_id", "camera_id", "action_time", "speed"]])))
-        cells.write_batch(as_cells, batch_id)
+        table.write_batch(as_cells, batch_id)
     return start(once, write, checkpoint, "append", trigger)
 
 
@@ -205,9 +209,16 @@ def area_distinct_cars(spark, sources, sink, checkpoint, trigger=None, max_files
     return _upsert(agg, ["window_start", "area_id"], sink, checkpoint, trigger)
 
 
-def _messages_agg(table, frame, keys):
+def area_car_reach(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """One small sketch of the cars per batch, area and minute; `traffic.car_reach_frame` unites what is
+    stored into hours and days. Uniting a sketch twice changes nothing, and late sightings count everywhere."""
+    sightings, table = _read(spark, sources, "sightings", max_files), AppendTable(sink)
+    return start(sightings, lambda df, b: table.write_batch(traffic.minute_car_sketches(df), b), checkpoint, "append", trigger)
+
+
+def _messages_agg(table, frame, keys, shape=None):
     def job(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-        return _upsert(frame(_read(spark, sources, table, max_files)), keys, sink, checkpoint, trigger)
+        return _upsert(frame(_read(spark, sources, table, max_files)), keys, sink, checkpoint, trigger, shape=shape)
     job.__doc__ = frame.__doc__
     return job
 
@@ -220,7 +231,8 @@ product_views_local_windows = _messages_agg("browse_events", shop.product_views_
                                             ["product_id", "window_start_local"])
 window_price_sums = _messages_agg("browse_events", shop.window_price_sums_frame, ["product_id", "window_start"])
 url_hit_counts_upsert = _messages_agg("server_logs", weblogs.url_hit_counts_frame, ["url"])
-request_leaderboards = _messages_agg("server_logs", weblogs.request_leaderboards_frame, ["board", "member"])
+request_leaderboards = _messages_agg("server_logs", weblogs.request_leaderboards_frame, ["board", "member"],
+                                     set_members("board", "member", "score"))
 live_word_totals = _messages_agg("documents", text.live_word_totals_frame, ["word"])
 customer_balances = _messages_agg("orders", warehouse.customer_balances_frame, ["o_custkey"])
 case_metrics_upsert = _messages_agg("case_reports", feeds.case_metrics_upsert_frame, ["id"])
@@ -253,6 +265,8 @@ def latest_vehicle_positions(spark, sources, sink, checkpoint, trigger=None, max
     """The latest report per terminal, delivered once per batch to two sinks: a key-value
     hash of JSON documents (`<sink>/hash`, field = sim_no) and a keyed table (`<sink>/table`)."""
     latest = vehicles.latest_vehicle_positions_frame(_read(spark, sources, "gps_reports", max_files))
+    if isinstance(sink, Outside):
+        return start(latest, OutsideTable(sink, hash_fields("latest_positions", "sim_no")).write_batch, checkpoint, "update", trigger)
     table = KeyedTable(f"{sink}/table", ["sim_no"])
     kv = KeyedTable(f"{sink}/hash", ["field"])
 
@@ -441,9 +455,13 @@ def url_count_time_series(spark, sources, sink, checkpoint, trigger=None, max_fi
                       "line_no", F.lit(1).alias("_one"))
     out = keyed.running_total(tagged, "tag_type", "_one", ["log_time", "file_name", "line_no"],
                               ["tag_type", "log_time", "file_name", "line_no"], total="value")
-    points = out.select(F.lit("metric").alias("metric"), "tag_type", F.col("log_time").alias("ts"), "value",
+    counts = out.select(F.lit("metric").alias("metric"), "tag_type", F.col("log_time").alias("ts"), "value",
                         "file_name", "line_no")
-    return _append(points, sink, checkpoint, trigger)
+    if isinstance(sink, Outside):
+        # Requests of one URL in the same second share a point; the last count stays.
+        last = lambda df: points("metric", ["tag_type"], "ts", "value")(df.groupBy("metric", "tag_type", "ts").agg(F.max("value").alias("value")))
+        return start(counts, OutsideTable(sink, last).write_batch, checkpoint, "append", trigger)
+    return _append(counts, sink, checkpoint, trigger)
 
 
 # --- per-key recomputation over stored history ------------------------------------------
@@ -572,6 +590,7 @@ JOBS.update({
     "dangerous_driving_alerts": dangerous_driving_alerts,
     "url_count_time_series": url_count_time_series,
     "area_traffic_bulletins": area_traffic_bulletins,
+    "area_car_reach": area_car_reach,
     "car_sessions": car_sessions,
     "vehicle_inactivity_alerts": vehicle_inactivity_alerts,
     "order_payment_timeouts": order_payment_timeouts,
