@@ -24,12 +24,18 @@ from eventide.session import ship_package
 from eventide.sources.tables import load
 
 #: Elements whose text is no page text at all.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "math", "canvas", "select", "textarea", "button"}
+SILENT = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "canvas", "annotation", "annotation-xml", "select", "textarea", "button"}
 #: Elements that never have an end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements inside a block; all others begin and end blocks.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
-          "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          # formulas
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "msup", "msub", "msubsup", "mfrac", "msqrt", "mroot", "mover", "munder",
+          "munderover", "mstyle", "mspace", "mpadded", "mphantom", "menclose", "mfenced", "mtable", "mtr", "mtd",
+          "annotation", "annotation-xml"}
+#: What may stand in a page's head; any other start tag ends it.
+HEAD_ONLY = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Start tags that end an open element of the same kind first.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 #: Blocks that end an open paragraph.
@@ -37,7 +43,7 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
                   "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 
 #: How strongly element names speak for content (positive) or boilerplate, in log odds.
-ELEMENT_WEIGHT = {"article": 4.0, "main": 3.0, "nav": -8.0, "aside": -7.0, "footer": -8.0, "header": -5.0, "form": -7.0, "menu": -8.0, "dialog": -7.0}
+ELEMENT_WEIGHT = {"article": 4.0, "main": 3.0, "h1": 2.0, "h2": 1.0, "h3": 1.0, "nav": -8.0, "aside": -7.0, "footer": -8.0, "header": -5.0, "form": -7.0, "menu": -8.0, "dialog": -7.0}
 #: The same for words in class, id and role attributes.
 NAME_WEIGHT = {
     "article": 3.0, "body": 1.0, "content": 2.0, "entry": 2.0, "main": 2.0, "post": 2.0, "story": 2.0, "text": 1.0,
@@ -51,6 +57,8 @@ NAME_WEIGHT = {
 
 TOKEN = regex.compile(r"""<!--.*?-->|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", regex.S)
 NAMES = regex.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
+#: A class such as has-comments or no-sidebar tells what is around, not what an element is.
+ABOUT_OTHERS = regex.compile(r"(?<![^\s])(?:has|have|with|without|no|show|hide|enable|disable)[-_][^\s]+", regex.I)
 NAME_WORDS = regex.compile(r"[a-z]+|[A-Z][a-z]*")
 HIDDEN = regex.compile(r"""(?:^|\s)(?:hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", regex.I)
 
@@ -61,8 +69,6 @@ RAW_END = {tag: regex.compile(rf"</{tag}\b[^>]*>?", regex.I) for tag in ("script
 
 class Element(NamedTuple):
     tag: str
-    #: Log odds of everything from the root to here.
-    weight: float
     silent: bool
     number: int
 
@@ -75,9 +81,16 @@ class Block(NamedTuple):
 
 
 def blocks(html: str) -> list[Block]:
-    """Text blocks in page order, white space made single, with the elements around each."""
+    """Text blocks in page order, white space made single, with the elements around each.
+
+    An element that looks like boilerplate but holds most of the page's text, and an article or a main
+    heading, is a wrapper around the page; its looks don't count. Nor do those of a form around most text.
+    """
     out: list[Block] = []
-    open_: list[Element] = [Element("", 0.0, False, 0)]
+    open_: list[Element] = [Element("", False, 0)]
+    looks = [0.0]  # log odds by element
+    wraps: set[int] = set()  # elements that hold an article or a main heading
+    forms: set[int] = set()
     parts: list[str] = []
     links = linked = count = 0
 
@@ -87,7 +100,7 @@ def blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 around = [e for e in open_ if e.tag not in INLINE]
-                out.append(Block(text, linked, tuple(e.number for e in around), around[-1].weight))
+                out.append(Block(text, linked, tuple(e.number for e in around), 0.0))
             parts.clear()
         linked = 0
 
@@ -128,26 +141,41 @@ def blocks(html: str) -> list[Block]:
             elif tag == "br":
                 parts.append(" ")
             continue
+        if tag not in HEAD_ONLY and open_[-1].tag == "head":
+            open_.pop()
         if tag not in INLINE:
             finish()
         if tag in ENDS_PARAGRAPH:
             close("p", ("td", "th", "li", "div", "article", "section"))
         elif tag in SELF_CLOSING:
             close(tag, ("ul", "ol", "dl", "table"))
-        weight = open_[-1].weight + ELEMENT_WEIGHT.get(tag, 0)
+        # The header of an article holds its headline; other headers are the page's.
+        weight = 0.0 if tag == "header" and any(e.tag == "article" for e in open_) else ELEMENT_WEIGHT.get(tag, 0.0)
         if attributes and tag not in ("html", "body") and "=" in attributes:
-            named = {w.lower() for m in NAMES.finditer(attributes) for w in NAME_WORDS.findall(m[1] or m[2] or m[3] or "")}
+            named = {w.lower() for m in NAMES.finditer(attributes) for w in NAME_WORDS.findall(ABOUT_OTHERS.sub("", m[1] or m[2] or m[3] or ""))}
             weight += min((NAME_WEIGHT[w] for w in named if NAME_WEIGHT.get(w, 0) < 0), default=max((NAME_WEIGHT.get(w, 0) for w in named), default=0))
         silent = open_[-1].silent or tag in SILENT or (bool(attributes) and bool(HIDDEN.search(attributes)))
         count += 1
-        open_.append(Element(tag, weight, silent, count))
+        looks.append(weight)
+        if tag in ("article", "main", "h1") and weight >= 0:
+            wraps.update(e.number for e in open_)
+        elif tag == "form":
+            forms.add(count)
+        open_.append(Element(tag, silent, count))
         links += tag == "a"
         if tag in RAW_END:
             stop = RAW_END[tag].search(html, position)
             position = stop.end() if stop else end
             open_.pop()
     finish()
-    return out
+    held = [0] * (count + 1)
+    for block in out:
+        for number in block.path:
+            held[number] += len(block.text)
+    for number in wraps | forms:
+        if looks[number] < 0 and held[number] > (0.5 if number in wraps else 0.8) * held[0]:
+            looks[number] = 0.0
+    return [block._replace(weight=sum(looks[number] for number in block.path)) for block in out]
 
 
 def content_odds(block: Block) -> float:

@@ -5,6 +5,8 @@ import random
 import re
 from html import unescape
 
+import pytest
+
 from eventide.llm import page_text
 
 PAGE = """<html><head><title>T</title><script>if (a<b) {"</p>"}</script></head><body><header class="site-header"><a href=/>Home</a> Some site</header>
@@ -22,6 +24,32 @@ def test_article_without_its_surroundings():
         "Last <part> of the article… done"]
 
 
+ARTICLE = "<h1>A headline</h1><p>The first paragraph of the article is long enough to be read as one.</p><p>And here is the second paragraph, which ends it.</p>"
+LINES = ["A headline", "The first paragraph of the article is long enough to be read as one.", "And here is the second paragraph, which ends it."]
+AROUND = ("<nav><a href=/>Home</a><a href=/b>News</a></nav>", "<div class=comments><p>I don't agree with any of this, and never will in my whole life.</p></div><footer>Someone, 2020</footer>")
+
+
+@pytest.mark.parametrize("before,after", [
+    ("<html><head><title>T</title><meta charset=utf-8><body>", "</body>"), ("<head><title>T</title><div>", "</div>"),
+    ('<div class="layout with-sidebar">', "</div>"), ('<div class="page has-comments">', "</div>"), ('<div class="sidebar-layout">', "</div>"),
+    ("<form action=/page method=post><input type=hidden>", "</form>"), ("<main>", "</main>")])
+def test_wrappers_dont_cost_the_page(before, after):
+    for open_, close in (("<article>", "</article>"), ("<div>", "</div>")):
+        assert page_text.main_text(before + AROUND[0] + open_ + ARTICLE + close + AROUND[1] + after).split("\n") == LINES
+
+
+def test_headlines_and_formulas_belong_to_the_article():
+    html = f"<header><p>The name of this site and what it is about</p></header><article><header><h1>A headline</h1></header>{ARTICLE[19:]}</article>"
+    assert page_text.main_text(html).split("\n") == LINES
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow><annotation>a=b^2</annotation></semantics></math>"
+    assert page_text.main_text(f"<article><p>The area is {formula} in every case.</p></article>") == "The area is a=b2 in every case."
+
+
+def test_long_comments_dont_become_the_page():
+    many = "".join(f"<article class=comment><p>Comment {k}: I have a lot to say about this article, as you can see here.</p></article>" for k in range(30))
+    assert page_text.main_text(f"<body><article>{ARTICLE}</article><section id=comments>{many}</section></body>").split("\n") == LINES
+
+
 def test_odd_markup():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<nav>Home</nav>") == ""
     assert page_text.main_text("<article>x<script>var a='</p>'; if(a<b){}") == "x"
