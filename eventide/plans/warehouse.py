@@ -3,10 +3,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.operators.joins import backfill, backfill_by_substring, lookup_one
-from eventide.operators.topn import top_n_per_group
 from eventide.sources.tables import load
 
 # Category of a part by a word in its name: pattern word -> category.
@@ -16,7 +15,7 @@ PART_CATEGORY_PATTERNS = {
 }
 
 
-def gift_top_hosts_frame(orders: DataFrame, customer: DataFrame, nation: DataFrame, n: int = 3) -> DataFrame:
+def gift_top_hosts_frame(orders: DataFrame, customer: DataFrame, nation: DataFrame, n: int = 3, parts: int = 64) -> DataFrame:
     """Hosts joined to their summed gift value (summed before the join), top n per area
     as one 'id:total' string."""
     totals = orders.groupBy("o_custkey").agg(
@@ -24,13 +23,14 @@ def gift_top_hosts_frame(orders: DataFrame, customer: DataFrame, nation: DataFra
     hosts = customer.select("c_custkey", "c_nationkey").join(totals, customer["c_custkey"] == totals["o_custkey"])
     areas = nation.select(F.col("n_nationkey"), F.col("n_name").alias("area"))
     placed = hosts.join(areas, hosts["c_nationkey"] == areas["n_nationkey"], "left")
-    ranked = top_n_per_group(placed, ["area"], [F.desc("total"), F.asc("c_custkey")], n)
-    entry = F.concat(F.col("c_custkey").cast("string"), F.lit(":"), F.col("total").cast("string"))
-    tops = ranked.groupBy("area").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", entry.alias("e")))),
-                                 lambda x: x["e"]), ",").alias("top_hosts"))
-    counts = placed.groupBy("area").agg(F.count(F.lit(1)).alias("hosts"))
-    return counts.join(tops, counts["area"].eqNullSafe(tops["area"])).select(counts["area"], "hosts", "top_hosts")
+    # Each part of an area names its own best; of these few, the area keeps the best.
+    part = Window.partitionBy("area", F.pmod(F.xxhash64("c_custkey"), F.lit(parts)))
+    best = placed.select("area", "c_custkey", "total", F.count("*").over(part).alias("hosts"),
+                         F.row_number().over(part.orderBy(F.desc("total"), "c_custkey")).alias("rank")).filter(F.col("rank") <= n)
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("total")).alias("below"), "c_custkey", "total")))
+    entry = lambda host: F.concat(host["c_custkey"].cast("string"), F.lit(":"), host["total"].cast("string"))
+    return best.groupBy("area").agg(F.sum(F.when(F.col("rank") == 1, F.col("hosts"))).alias("hosts"),
+                                    F.array_join(F.transform(F.slice(ordered, 1, n), entry), ",").alias("top_hosts"))
 
 
 def gift_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
