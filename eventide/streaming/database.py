@@ -115,8 +115,15 @@ class DatabaseTable:
                           f"PRIMARY KEY ({name('target', 'query')})"}
         for table, columns in tables.items():
             with self._connection(spark) as connection:
-                if not self._exists(connection, table):
-                    self._run(connection, f"CREATE TABLE {name(table)} ({columns})")
+                missing = not self._exists(connection, table)
+            if missing:
+                try:
+                    with self._connection(spark) as connection:
+                        self._run(connection, f"CREATE TABLE {name(table)} ({columns})")
+                except Exception:
+                    with self._connection(spark) as connection:
+                        if not self._exists(connection, table):  # unless another job has just created it
+                            raise
 
     def _applied(self, spark: SparkSession, query: str) -> int:
         """The number of the last batch that the query has applied to the table, -1 before the first."""

@@ -1,5 +1,7 @@
 """Micro-batches in database tables (an in-process database, no server): keys, deletes, replays, crashes and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventide.plans import app_events, traffic
@@ -33,6 +35,17 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, target):
     assert ("a", 1, 50) in rows_of(table, spark)
 
 
+def test_jobs_create_their_tables_at_the_same_time(spark, target):
+    schema = spark.createDataFrame([("a", 1)], "word string, n long").schema
+    for round_ in range(5):
+        database = target._replace(url=target.url.replace(";create", f"-{round_};create"))
+        DatabaseTable(database)._drop(spark, "none")  # the database itself is there
+        with ThreadPoolExecutor(8) as threads:
+            jobs_ = [threads.submit(DatabaseTable(database._replace(table=f"t{k % 4}")).create, spark, schema) for k in range(8)]
+        assert [job.result() for job in jobs_] == [None] * 8
+        assert DatabaseTable(database._replace(table="t3")).read(spark).isEmpty()
+
+
 @pytest.mark.parametrize("step", ["_stage", "_apply", "_drop", "commit"])
 def test_a_crash_between_two_steps_loses_and_repeats_nothing(spark, target, monkeypatch, step):
     table, batch = DatabaseTable(target), spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "word string, n long").repartition(3)
