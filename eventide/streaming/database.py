@@ -178,9 +178,13 @@ class DatabaseTable:
                                          f"AND {name('batch')} < {batch_id}", self.target.table, query):
                 return  # another run of the same query was faster
             self._run(connection, f"DELETE FROM {name(self.target.table)} WHERE {name(KEY)} IN (SELECT {name(KEY)} FROM {name(stage)})")
-            # A task that ran twice has staged its rows twice; the later ones count.
-            self._run(connection, f"INSERT INTO {name(self.target.table)} ({columns}) SELECT {columns} FROM {name(stage)} WHERE {name(GONE)} = 0 "
-                                  f"AND {name(ORDER)} IN (SELECT MAX({name(ORDER)}) FROM {name(stage)} GROUP BY {name(KEY)})")
+            # A task that ran twice has staged its rows twice; the later ones count. That is rare, and costs a join.
+            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*), COUNT(DISTINCT {name(KEY)}) FROM {name(stage)}")
+            counted.next()
+            latest = "" if counted.getLong(1) == counted.getLong(2) else (
+                f"JOIN (SELECT MAX({name(ORDER)}) AS {name('latest')} FROM {name(stage)} GROUP BY {name(KEY)}) latest_rows ON {name(ORDER)} = {name('latest')} ")
+            counted.close()
+            self._run(connection, f"INSERT INTO {name(self.target.table)} ({columns}) SELECT {columns} FROM {name(stage)} {latest}WHERE {name(GONE)} = 0")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, read over several connections by the first digit of their digests."""
