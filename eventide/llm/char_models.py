@@ -20,6 +20,9 @@ from eventide.llm.kneser_ney import discounted
 ORDER = 4
 CODE_BITS = np.uint64(16)
 
+#: Sorted grams and their values, by model, column of the model table (share or rest) and gram length.
+Arrays = dict[tuple[str, str, int], tuple[np.ndarray, np.ndarray]]
+
 
 @cache
 def letter_codes() -> np.ndarray:
@@ -106,10 +109,25 @@ def asked_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  ["block", "size", "gram"])
 
 
-def entropies(names: list[str], floor: float, texts: pa.Array, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def sorted_arrays(names: list[str], rows: pa.Table) -> Arrays:
+    """The models in rows of the model table, each gram beside its value and found by binary search."""
+    of = pc.index_in(rows.column("model").cast(pa.string()), value_set=pa.array(names, pa.string())).to_numpy().astype(np.int64)
+    gram, part = rows.column("gram").to_numpy().view(np.uint64), of * (ORDER + 1) + rows.column("size").to_numpy()
+    order = np.lexsort((gram, part))
+    gram, borders = gram[order], np.searchsorted(part[order], np.arange(len(names) * (ORDER + 1) + 1))
+    out = {}
+    for column in ("share", "rest"):
+        values = rows.column(column).to_numpy()[order]
+        for k, (start, end) in enumerate(zip(borders[:-1], borders[1:])):
+            known = ~np.isnan(values[start:end])
+            out[names[k // (ORDER + 1)], column, k % (ORDER + 1)] = gram[start:end][known], values[start:end][known]
+    return out
+
+
+def entropies(names: list[str], floor: float, texts: pa.Array, models: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """Per row and model the cross-entropy in nats a letter (0 without letters), and the letters of each row.
 
-    floor: probability of a letter never seen. answers: the rows of the model table for the grams in the texts.
+    floor: probability of a letter never seen. models: at least the grams that the texts hold.
     """
     codes, starts = letters(texts)
     sizes = np.diff(starts)
@@ -118,22 +136,17 @@ def entropies(names: list[str], floor: float, texts: pa.Array, answers: pa.Table
         return out, sizes
     found, at = np.unique(grams(codes, starts), return_inverse=True)
     filled = np.flatnonzero(sizes)
-    for k, name in enumerate(names):
-        own = answers.filter(pc.equal(answers.column("model"), name))
-        size, gram, share, rest = (own.column(c).to_numpy() for c in ("size", "gram", "share", "rest"))
-
-        def look(length: int, wanted: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
-            rows = np.flatnonzero((size == length) & ~np.isnan(values))
-            if not len(rows):
-                return np.full(len(wanted), missing)
-            keys = gram[rows].view(np.uint64)
-            order = np.argsort(keys)
-            place = np.minimum(np.searchsorted(keys[order], wanted), len(rows) - 1)
-            return np.where(keys[order][place] == wanted, values[rows[order]][place], missing)
 
+    def look(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+        if not len(keys):
+            return np.full(len(wanted), missing)
+        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[place] == wanted, values[place], missing)
+
+    for k, name in enumerate(names):
         p = np.full(len(found), floor)
         for length in range(1, ORDER + 1):
             part = suffix(found, length)
-            p = look(length, part, share, 0) + look(length - 1, part >> CODE_BITS, rest, 1) * p
+            p = look(*models[name, "share", length], part, 0) + look(*models[name, "rest", length - 1], part >> CODE_BITS, 1) * p
         out[filled, k] = -np.add.reduceat(np.log(p)[at], starts[:-1][filled]) / sizes[filled]
     return out, sizes

@@ -200,6 +200,14 @@ def test_languages(spark, data_root, odd, none):
     assert languages.predict_languages(none, F.lit(True)).count() == 0
 
 
+def test_large_language_models_give_the_same_result(spark, odd, monkeypatch):
+    def found():
+        return sorted(languages.predict_languages(odd, F.lit(True)).collect(), key=str)
+    carried = found()
+    monkeypatch.setattr(languages, "CARRIED_GRAMS", -1)
+    assert found() == carried
+
+
 def test_rare_languages_keep_their_grams(spark):
     """A made-up language with over a million frequent grams beside one labelled sentence of another."""
     large = "".join(chr(k) for k in np.random.default_rng(1).integers(0x4E00, 0x9F00, 1_100_000))
