@@ -6,7 +6,8 @@
 
 A sink that starts with `jdbc:` is a database: the result goes to the table --table (the job's
 name by default), with --property user=... and the like. A sink `client:package.module:function`
-names the function that opens a client of another store.
+names the function that opens a client of another store. A sink `load:http://...` is the load
+address of an analytics table, with --property user=... and password=...
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 
 from eventide.session import build_session
+from eventide.streaming.bulk_load import http_table
 from eventide.streaming.database import Database
 from eventide.streaming.event_time import STATE_STORE
 from eventide.streaming.jobs import JOBS
@@ -26,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source", action="append", default=[], help="table=path; repeat per input table")
     p.add_argument("--sink", required=True)
     p.add_argument("--table", help="table of a database sink")
-    p.add_argument("--property", action="append", default=[], help="name=value; repeat per property of a database sink")
+    p.add_argument("--property", action="append", default=[], help="name=value; repeat per property of a database or load sink")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger-seconds", type=float, default=None)
     p.add_argument("--available-now", action="store_true")
@@ -37,8 +39,10 @@ def main(argv: list[str] | None = None) -> None:
         {"processingTime": f"{a.trigger_seconds} seconds"}
     # Large keyed state (dedup, windows, detectors) lives in RocksDB rather than the JVM heap.
     spark = build_session(f"eventide-stream-{a.job}", extra=STATE_STORE)
-    sink = Database(a.sink, a.table or a.job, dict(x.split("=", 1) for x in a.property)) if a.sink.startswith("jdbc:") else \
-        named_client(a.sink.removeprefix("client:")) if a.sink.startswith("client:") else a.sink
+    properties = dict(x.split("=", 1) for x in a.property)
+    kind, _, rest = a.sink.partition(":")
+    sink = Database(a.sink, a.table or a.job, properties) if kind == "jdbc" else \
+        named_client(rest) if kind == "client" else http_table(rest, **properties) if kind == "load" else a.sink
     query = JOBS[a.job](spark, sources, sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
     query.awaitTermination()
 

@@ -7,7 +7,7 @@ per micro-batch, so every row counts however late it arrives and a replayed batc
 nothing. Dimension tables are re-read between micro-batches.
 
 A sink is a folder or, for jobs with one result, a `Database`; jobs made for key-value,
-document, cell or time-series stores also take an `Outside` store.
+document, cell or time-series stores also take an `Outside` store, as do bulk loads.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from eventide.operators.ordering import arrival_buckets, global_row_number, max_
 from eventide.plans import (app_events, enforcement, feeds, orders, shop, text, traffic, vehicles, warehouse,
                            weblogs)
 from eventide.streaming import state as keyed
+from eventide.streaming.bulk_load import BulkLoad
 from eventide.streaming.event_time import closing_counts, silences, transitions
 from eventide.streaming.outside import Outside, OutsideTable, cells, documents, hash_fields, points, set_members
 from eventide.streaming.recompute import per_key_results
@@ -122,10 +123,11 @@ def app_request_table(spark, sources, sink, checkpoint, trigger=None, max_files=
 
 
 def tracking_events_load(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    """Rows are loaded as labelled JSON batches (batch id in the path): a retried batch
-    rewrites its own label instead of loading twice."""
+    """Rows are loaded as labelled JSON batches, so that a retried batch isn't loaded twice: chunks under
+    their labels for an `Outside` store, and a folder named by the batch otherwise."""
     rows = feeds.tracking_events_frame(_read(spark, sources, "tracking_batches", max_files))
-    return start(rows, AppendTable(sink, fmt="json").write_batch, checkpoint, "append", trigger)
+    target = BulkLoad(sink, f"{checkpoint}/chunks") if isinstance(sink, Outside) else AppendTable(sink, fmt="json")
+    return start(rows, target.write_batch, checkpoint, "append", trigger)
 
 
 def case_metrics_report(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
