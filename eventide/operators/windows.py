@@ -41,20 +41,25 @@ def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return out.filter(F.col("_size") == n).drop("_size")
 
 
-def sessions(df: DataFrame, keys: Sequence[str], at: str, gap: int, bucket: int, parts: Sequence[Column],
-             merged: Sequence[Column]) -> DataFrame:
-    """Groups each key's rows while each follows the one before by at most `gap` (all times are
-    numbers in the same unit): the keys, first and last time, and `merged`.
+def session_pieces(df: DataFrame, keys: Sequence[str], at: str, gap: int, bucket: int, parts: Sequence[Column]) -> DataFrame:
+    """Groups each key's rows while each follows the one before by at most `gap`, inside each bucket
+    of time: the keys, first and last time, and the aggregates `parts`. All times are numbers in one unit.
 
-    Sessions are first built inside buckets of time, with the aggregates `parts`; only these few
-    pieces are then put in order per key and joined where they touch, with `merged` over `parts`.
+    `joined_sessions` makes whole sessions of these few pieces, whenever and wherever each was built.
     """
-    def numbered(rows: DataFrame, within: Sequence[str], start: str, end: str) -> DataFrame:
-        own = Window.partitionBy(*within).orderBy(start, end)
-        opens = F.coalesce((F.col(start) - F.lag(end).over(own) > gap).cast("int"), F.lit(1))
-        return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(own))
     within = [*keys, "_bucket"]
-    pieces = (numbered(df.withColumn("_bucket", F.floor(F.col(at) / bucket)), within, at, at).groupBy(*within, "_session")
-              .agg(F.min(at).alias("first"), F.max(at).alias("last"), *parts).drop("_session"))
-    return (numbered(pieces, keys, "first", "last").groupBy(*keys, "_session")
+    return (_numbered(df.withColumn("_bucket", F.floor(F.col(at) / bucket)), within, at, at, gap).groupBy(*within, "_session")
+            .agg(F.min(at).alias("first"), F.max(at).alias("last"), *parts).drop("_session", "_bucket"))
+
+
+def joined_sessions(pieces: DataFrame, keys: Sequence[str], gap: int, merged: Sequence[Column]) -> DataFrame:
+    """Whole sessions from pieces, which may lie inside one another, with the aggregates `merged` over theirs."""
+    return (_numbered(pieces, keys, "first", "last", gap).groupBy(*keys, "_session")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), *merged).drop("_session"))
+
+
+def _numbered(rows: DataFrame, within: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+    """Adds the number of each row's session; one opens where all rows before ended more than the gap ago."""
+    own = Window.partitionBy(*within).orderBy(start, end)
+    before = F.max(end).over(own.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("_opens", F.coalesce((F.col(start) - before > gap).cast("int"), F.lit(1))).withColumn("_session", F.sum("_opens").over(own))

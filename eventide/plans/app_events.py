@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.times import epoch_ms_to_ts
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import sessions, window_aggregate
+from eventide.operators.windows import joined_sessions, session_pieces, window_aggregate
 from eventide.sources.messages import decode_access, once_per_message
 from eventide.sources.tables import load
 
 ACCESS_FIELDS = ["device", "deviceType", "os", "event", "net", "channel", "uid", "nu", "ip", "time", "version",
                  "province", "city", "category", "product_name"]
+#: A session of arrivals goes on for this long after each message.
+ARRIVAL_GAP_US = 5_000_000
 
 DECODED_SQL = """
 m as (select distinct on (topic_partition, kafka_offset) * from access_messages),
@@ -167,16 +171,30 @@ select 'all', make_timestamp(wus), make_timestamp(wus + 5000000), null, count(*)
 """
 
 
-def arrival_sliding_sessions_frame(messages: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", gap_us: int = 5_000_000) -> DataFrame:
+def arrival_sliding_sessions_frame(messages: DataFrame) -> DataFrame:
     """Message counts by arrival time, in sliding windows and in sessions."""
-    d = decode_access(messages).withColumn("event", F.when(F.col("parsed"), F.col("event")))
-    window = F.window("kafka_time", size, slide)
-    slid = d.groupBy(window.alias("w"), "event").agg(F.count("*").alias("messages"))
-    every = slid.groupBy("w").agg(F.sum("messages").alias("messages")).withColumn("event", F.lit(None).cast("string"))
-    shape = lambda rows, kind: rows.select(F.lit(kind).alias("kind"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event", "messages")
-    own = sessions(d.withColumn("at", F.unix_micros("kafka_time")), ["event"], "at", gap_us, 60_000_000, [F.count("*").alias("n")], [F.sum("n").alias("messages")])
-    return shape(slid, "sliding").unionAll(shape(every, "sliding_all")).unionAll(own.select(
-        F.lit("session").alias("kind"), F.timestamp_micros("first").alias("window_start"), F.timestamp_micros(F.col("last") + gap_us).alias("window_end"), "event", "messages"))
+    return joined_arrivals(arrival_pieces(decode_access(messages)))
+
+
+def arrival_pieces(decoded: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", gap_us: int = ARRIVAL_GAP_US) -> DataFrame:
+    """Counts per event in sliding windows and in parts of sessions, from some of the messages or all: kind, event, first, last, messages."""
+    d = decoded.select(F.when(F.col("parsed"), F.col("event")).alias("event"), "kafka_time", F.unix_micros("kafka_time").alias("at"))
+    count = F.count("*").alias("messages")
+    slid = d.groupBy(F.window("kafka_time", size, slide).alias("w"), "event").agg(count)
+    own = session_pieces(d, ["event"], "at", gap_us, 60_000_000, [count])
+    return (slid.select(F.lit("sliding").alias("kind"), "event", F.unix_micros("w.start").alias("first"), F.unix_micros("w.end").alias("last"), "messages")
+            .unionAll(own.select(F.lit("session").alias("kind"), "event", "first", "last", "messages")))
+
+
+def joined_arrivals(pieces: DataFrame, gap_us: int = ARRIVAL_GAP_US) -> DataFrame:
+    """The windows and sessions that pieces add up to, whenever each was stored."""
+    total = F.sum("messages").alias("messages")
+    slid = pieces.filter("kind = 'sliding'").groupBy("first", "last", "event").agg(total)
+    every = slid.groupBy("first", "last").agg(total).withColumn("event", F.lit(None).cast("string"))
+    own = joined_sessions(pieces.filter("kind = 'session'"), ["event"], gap_us, [total]).withColumn("last", F.col("last") + gap_us)
+    return reduce(DataFrame.unionAll, (
+        rows.select(F.lit(kind).alias("kind"), F.timestamp_micros("first").alias("window_start"), F.timestamp_micros("last").alias("window_end"), "event", "messages")
+        for kind, rows in (("sliding", slid), ("sliding_all", every), ("session", own))))
 
 
 def arrival_sliding_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import latest_per_key
 from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, time_buckets)
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import count_windows, sessions, window_aggregate
+from eventide.operators.windows import count_windows, joined_sessions, session_pieces, window_aggregate
 from eventide.sources.tables import load
 
 SIGHTING_ID = ["area_id", "road_id", "monitor_id", "camera_id", "action_time", "car", "speed"]
@@ -354,10 +354,20 @@ def sightings_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_sessions_frame(s: DataFrame, gap_ms: int = 5_000) -> DataFrame:
     """A session starts where a sighting follows the car's previous one by more than the gap."""
-    out = sessions(sightings_once(s), ["car"], "action_time", gap_ms, 60_000,
-                   [F.count("*").alias("n"), F.sum("speed").alias("speed"), F.collect_set("monitor_id").alias("seen")],
-                   [F.sum("n").alias("sightings"), F.sum("speed").alias("speed_sum"),
-                    F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("gates")])
+    return joined_car_sessions(car_session_pieces(sightings_once(s), gap_ms), gap_ms)
+
+
+def car_session_pieces(once: DataFrame, gap_ms: int = 5_000) -> DataFrame:
+    """Parts of sessions, from some of the sightings or all; no sighting may be in two of them."""
+    return session_pieces(once, ["car"], "action_time", gap_ms, 60_000,
+                          [F.count("*").alias("n"), F.sum("speed").alias("speed"), F.collect_set("monitor_id").alias("seen")])
+
+
+def joined_car_sessions(pieces: DataFrame, gap_ms: int = 5_000) -> DataFrame:
+    """The sessions that pieces add up to, whenever each was stored."""
+    out = joined_sessions(pieces, ["car"], gap_ms, [
+        F.sum("n").alias("sightings"), F.sum("speed").alias("speed_sum"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("gates")])
     return out.select("car", epoch_ms_to_ts("first").alias("session_start"),
                       epoch_ms_to_ts(F.col("last") + gap_ms).alias("session_end"), "sightings", "speed_sum", "gates")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.times import epoch_ms_to_ts, local_date
 from eventide.operators.joins import latest_per_key
 from eventide.operators.ordering import next_rows
-from eventide.operators.windows import sessions
+from eventide.operators.windows import joined_sessions, session_pieces
 from eventide.sources.tables import load
 
 REPORT_COLS = ["sim_no", "plate_no", "send_time", "online", "latitude", "longitude", "velocity", "direction",
@@ -137,8 +137,23 @@ def vehicle_online_duration_frame(reports: DataFrame, gap_ms: int = 180_000) ->
     """Time each terminal spent reporting, per local day: reports no more than the silence
     gap apart form one online span (from its first to its last report); spans are
     attributed to the local day (UTC+08:00) they start in."""
-    times = known_reports(reports).filter(epoch_ms_to_ts("send_time").isNotNull()).select("sim_no", "send_time").distinct()
-    spans = sessions(times, ["sim_no"], "send_time", gap_ms, 3_600_000, [F.count("*").alias("n")], [F.sum("n").alias("n")])
+    return joined_online_time(online_pieces(online_moments(reports), gap_ms), gap_ms)
+
+
+def online_moments(reports: DataFrame) -> DataFrame:
+    """Each moment at which a terminal reported, once."""
+    known = ~F.col("sim_no").rlike(r"^\s*$") & epoch_ms_to_ts("send_time").isNotNull()
+    return reports.filter(known).select("sim_no", "send_time").distinct()
+
+
+def online_pieces(moments: DataFrame, gap_ms: int = 180_000) -> DataFrame:
+    """Parts of online spans, from some of the moments or all; no moment may be in two of them."""
+    return session_pieces(moments, ["sim_no"], "send_time", gap_ms, 3_600_000, [F.count("*").alias("n")])
+
+
+def joined_online_time(pieces: DataFrame, gap_ms: int = 180_000) -> DataFrame:
+    """Time online from all pieces, whenever each was stored."""
+    spans = joined_sessions(pieces, ["sim_no"], gap_ms, [F.sum("n").alias("n")])
     return spans.groupBy(local_date(F.timestamp_millis("first")).alias("day"), "sim_no").agg(
         F.count("*").alias("spans"), F.sum(F.col("last") - F.col("first")).alias("online_ms"), F.sum("n").alias("reports"))
 

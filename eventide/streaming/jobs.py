@@ -474,8 +474,16 @@ def _per_key(spark, stream: DataFrame, key: str, compute, sink: str, checkpoint:
 
 
 def car_sessions(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    once = traffic.sightings_once(_read(spark, sources, "sightings", max_files)).drop("ts")
-    return _per_key(spark, once, "car", lambda h: traffic.car_sessions_frame(h), sink, checkpoint, trigger)
+    """Parts of sessions per batch; `traffic.joined_car_sessions` joins what is stored, so that a late
+    sighting still closes the gap between two sessions."""
+    once, table = traffic.sightings_once(_read(spark, sources, "sightings", max_files)), AppendTable(sink)
+    return start(once, lambda df, b: table.write_batch(traffic.car_session_pieces(df), b), checkpoint, "append", trigger)
+
+
+def arrival_sliding_sessions(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
+    """Counts in windows and parts of sessions per batch; `app_events.joined_arrivals` adds up what is stored."""
+    decoded, table = app_events.decode_access(_read(spark, sources, "access_messages", max_files)), AppendTable(sink)
+    return start(decoded, lambda df, b: table.write_batch(app_events.arrival_pieces(df), b), checkpoint, "append", trigger)
 
 
 def area_traffic_bulletins(spark, sources, sink, checkpoint, trigger=None, max_files=None, size_ms: int = 300_000,
@@ -594,6 +602,7 @@ JOBS.update({
     "area_traffic_bulletins": area_traffic_bulletins,
     "area_car_reach": area_car_reach,
     "car_sessions": car_sessions,
+    "arrival_sliding_sessions": arrival_sliding_sessions,
     "vehicle_inactivity_alerts": vehicle_inactivity_alerts,
     "order_payment_timeouts": order_payment_timeouts,
     "rule_driven_timeouts": rule_driven_timeouts,
@@ -792,9 +801,9 @@ JOBS["order_lines_with_header_fallback"] = order_lines_with_header_fallback
 
 
 def vehicle_online_duration(spark, sources, sink, checkpoint, trigger=None, max_files=None) -> StreamingQuery:
-    """Online time per terminal and day, recomputed for the terminals each batch touched."""
-    r = _read(spark, sources, "gps_reports", max_files)
-    return _per_key(spark, r, "sim_no", vehicles.vehicle_online_duration_frame, sink, checkpoint, trigger)
+    """Parts of online spans per batch; `vehicles.joined_online_time` joins what is stored."""
+    moments, table = vehicles.online_moments(_read(spark, sources, "gps_reports", max_files)), AppendTable(sink)
+    return start(moments, lambda df, b: table.write_batch(vehicles.online_pieces(df), b), checkpoint, "append", trigger)
 
 
 JOBS["vehicle_online_duration"] = vehicle_online_duration

@@ -106,8 +106,6 @@ STATE_CASES = [
      [], weblogs.url_count_time_series, "append"),
     ("dangerous_driving_alerts", {"sightings": "action_time"}, ["speed_limits"],
      traffic.dangerous_driving_alerts, "append"),
-    ("car_sessions", {"sightings": "ingest_time"}, [], traffic.car_sessions, "per_key"),
-    ("vehicle_online_duration", {"gps_reports": "ingest_time"}, [], vehicles.vehicle_online_duration, "per_key"),
     ("violation_response_reconcile", {"violations": "create_time", "police_responses": "police_time"}, [],
      enforcement.violation_response_reconcile, "per_key"),
     ("violation_police_matches", {"violations": "create_time", "police_responses": "police_time"}, [],
@@ -116,8 +114,7 @@ STATE_CASES = [
      enforcement.violation_police_window_join, "append"),
 ]
 
-KEYS = {"car_sessions": "car", "vehicle_online_duration": "sim_no", 
-        "violation_response_reconcile": "car"}
+KEYS = {"violation_response_reconcile": "car"}
 
 
 @pytest.mark.parametrize("job,streamed,static,batch,kind", STATE_CASES, ids=[c[0] for c in STATE_CASES])
@@ -138,6 +135,23 @@ def test_stateful_replay(spark, data_root, tmp_path, job, streamed, static, batc
     assert same_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect()))
 
 
+@pytest.mark.parametrize("job,table,joined,batch", [
+    ("car_sessions", "sightings", traffic.joined_car_sessions, traffic.car_sessions),
+    ("arrival_sliding_sessions", "access_messages", app_events.joined_arrivals, app_events.arrival_sliding_sessions),
+    ("vehicle_online_duration", "gps_reports", vehicles.joined_online_time, vehicles.vehicle_online_duration)])
+def test_sessions_in_any_order_of_arrival(spark, data_root, tmp_path, job, table, joined, batch):
+    """Neighbours of a session come in different batches, over a restart, and close gaps late."""
+    data = f"{data_root}/sf0.01"
+    source = split_into_files(spark, f"{data}/{table}.parquet", str(tmp_path / "src"), "xxhash64(*)", 3)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    query = jobs.JOBS[job](spark, {table: source}, sink, checkpoint, {"processingTime": "0 seconds"}, max_files=2)
+    query.processAllAvailable()
+    query.stop()
+    jobs.JOBS[job](spark, {table: source}, sink, checkpoint, max_files=1).awaitTermination()
+    want = batch(spark, data)
+    assert same_rows(normalized(joined(AppendTable(sink).read(spark)).select(*want.columns).collect()), normalized(want.collect()))
+
+
 def test_global_count_windows_carry(spark, data_root, tmp_path):
     data = f"{data_root}/odd"
     src = split_into_files(spark, f"{data}/sightings.parquet", str(tmp_path / "src"), "ingest_time", 5)
