@@ -178,21 +178,16 @@ def fallback_join(rows: DataFrame, size_ms: int = 5000, delay_ms: int = 2000) ->
         _get("oid", "bigint").alias("oid"), _get("total_money", "double").alias("total_money"),
         _get("status", "int").alias("status"), _get("province").alias("province"),
         _window_start_ms("es", size_ms).alias("_hw"), "es", "envelope_id")
-    on_time = lines.filter(~F.col("is_late"))
-    in_window = on_time.join(headers, (on_time["order_id"] == headers["oid"]) & (on_time["_w"] == headers["_hw"]), "inner")
-    windowed = in_window.select("line_id", "order_id", "is_late", F.lit("window").alias("header_source"),
-                                "oid", "total_money", "status", "province")
-    line_row = ["topic_partition", "kafka_offset", "pos"]
-    matched_keys = in_window.select(*line_row).distinct()
+    window = F.when(~F.col("is_late"), F.col("_w"))
+    joined = lines.withColumn("_w", window).join(headers, (F.col("order_id") == F.col("oid")) & (F.col("_w") == F.col("_hw")), "left")
     # Lines with no same-window header, and late lines, fall back to the snapshot.
-    rest = lines.join(matched_keys, line_row, "left_anti")
-    snapshot = latest_per_key(headers.filter(F.col("oid").isNotNull()), ["oid"], ["es", "envelope_id"],
-                              ["total_money", "status", "province"])
-    fb = rest.join(snapshot, rest["order_id"] == snapshot["oid"], "left")
-    fallback = fb.select("line_id", "order_id", "is_late",
-                         F.when(F.col("oid").isNotNull(), "snapshot").otherwise("none").alias("header_source"),
-                         "oid", "total_money", "status", "province")
-    return windowed.unionByName(fallback)
+    fields = ["oid", "total_money", "status", "province"]
+    snapshot = latest_per_key(headers.filter(F.col("oid").isNotNull()), ["oid"], ["es", "envelope_id"], fields[1:])
+    both = joined.join(snapshot.select(F.col("oid").alias("_known"), F.struct(*fields).alias("_latest")),
+                       (F.col("order_id") == F.col("_known")) & F.col("oid").isNull(), "left")
+    source = F.when(F.col("oid").isNotNull(), "window").when(F.col("_known").isNotNull(), "snapshot").otherwise("none")
+    return both.select("line_id", "order_id", "is_late", source.alias("header_source"),
+                       *[F.when(F.col("oid").isNotNull(), F.col(c)).otherwise(F.col(f"_latest.{c}")).alias(c) for c in fields])
 
 
 def order_lines_with_header_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
