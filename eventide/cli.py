@@ -1,8 +1,10 @@
 """Run one batch job over a folder of input tables and write its result.
 
     python -m eventide.cli JOB --data /data/tables --out /out/result [--format parquet|csv|json|text]
+        [--set minimum=5] [--set 'names=["Hubei", "Hunan"]']
 
 Jobs are the public functions of eventide.plans modules that take (spark, data_dir).
+`--set` gives one of a job's own parameters, as JSON or plain text.
 `--format text` writes one tab-separated line per row, sorted when the job is a report.
 """
 
@@ -11,7 +13,9 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
+from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
@@ -33,6 +37,21 @@ def batch_jobs() -> dict:
     return found
 
 
+def job_options(job: Callable, given: list[str]) -> dict:
+    """Parameters written as name=value, for those that the job has a default for."""
+    known = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    options = {}
+    for pair in given:
+        name, _, text = pair.partition("=")
+        if name not in known:
+            raise SystemExit(f"unknown parameter {name!r}; this job has: {', '.join(known) or 'none'}")
+        try:
+            options[name] = text if isinstance(known[name], str) else json.loads(text)
+        except ValueError:
+            options[name] = text
+    return options
+
+
 def main(argv: list[str] | None = None) -> None:
     jobs = batch_jobs()
     p = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -40,9 +59,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"])
+    p.add_argument("--set", action="append", default=[], help="name=value; repeat per parameter of the job")
     a = p.parse_args(argv)
+    options = job_options(jobs[a.job], a.set)
     spark = build_session(f"eventide-{a.job}")
-    df = jobs[a.job](spark, a.data)
+    df = jobs[a.job](spark, a.data, **options)
     if a.job in SORTED_REPORTS:
         df = df.orderBy(*SORTED_REPORTS[a.job])
     if a.job == "traffic_breakdown_reports" and a.format == "text":

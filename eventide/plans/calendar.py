@@ -67,9 +67,9 @@ def payment_due_dates_frame(events: DataFrame, n: int = 3, as_of_local: str = "2
                     (as_of <= deadline).alias("before_deadline"), in_hours.alias("in_hours"))
 
 
-def payment_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment deadline three working days after each order's creation, with flags."""
-    return payment_due_dates_frame(load(spark, data_dir, "browse_events"))
+def payment_due_dates(spark: SparkSession, data_dir: str, n: int = 3, as_of_local: str = "2026-03-09 00:00:00") -> DataFrame:
+    """Payment deadline n working days after each order's creation, three by default, with flags."""
+    return payment_due_dates_frame(load(spark, data_dir, "browse_events"), n, as_of_local)
 
 
 CREATED_SQL = """
@@ -108,9 +108,9 @@ def order_ageing_report_frame(events: DataFrame, as_of_local: str = "2026-03-10
                     tenor_years.alias("tenor_years"), tenor_months.alias("tenor_months"), bucket.alias("bucket"))
 
 
-def order_ageing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age of every created order at a fixed moment: parts, calendar tenor and bucket."""
-    return order_ageing_report_frame(load(spark, data_dir, "browse_events"))
+def order_ageing_report(spark: SparkSession, data_dir: str, as_of_local: str = "2026-03-10 00:00:00") -> DataFrame:
+    """Age of every created order at a given moment: parts, calendar tenor and bucket."""
+    return order_ageing_report_frame(load(spark, data_dir, "browse_events"), as_of_local)
 
 
 ORDER_AGEING_REPORT_SQL = "with " + CREATED_SQL + """,

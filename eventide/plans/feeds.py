@@ -90,9 +90,9 @@ def region_case_totals_frame(reports: DataFrame, names: list[str] | None = None)
         F.coalesce(F.sum(_int("today_dead")), F.lit(0)).cast("long").alias("new_deaths"))
 
 
-def region_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases and deaths per region from its last snapshot of each local day."""
-    return region_case_totals_frame(load(spark, data_dir, "case_reports"))
+def region_case_totals(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """New cases and deaths per region, of all or of those named, from its last snapshot of each local day."""
+    return region_case_totals_frame(load(spark, data_dir, "case_reports"), names)
 
 
 REGION_CASE_TOTALS_SQL = """

@@ -2,7 +2,10 @@
 
     python -m eventide.streaming.cli JOB --source sightings=/data/sightings \\
         --source speed_limits=/data/speed_limits.parquet --sink /out/alerts \\
-        --checkpoint /chk/alerts [--trigger-seconds 5 | --available-now] [--max-files 1]
+        --checkpoint /chk/alerts [--trigger-seconds 5 | --available-now] [--max-files 1] \\
+        [--set refresh_s=600]
+
+`--set` gives one of a job's own parameters.
 
 A sink that starts with `jdbc:` is a database: the result goes to the table --table (the job's
 name by default), with --property user=... and the like. A sink `client:package.module:function`
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 
+from eventide.cli import job_options
 from eventide.session import build_session
 from eventide.streaming.bulk_load import http_table
 from eventide.streaming.database import Database
@@ -33,7 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--trigger-seconds", type=float, default=None)
     p.add_argument("--available-now", action="store_true")
     p.add_argument("--max-files", type=int, default=None)
+    p.add_argument("--set", action="append", default=[], help="name=value; repeat per parameter of the job")
     a = p.parse_args(argv)
+    options = job_options(JOBS[a.job], a.set)
     sources = dict(s.split("=", 1) for s in a.source)
     trigger = {"availableNow": True} if a.available_now or a.trigger_seconds is None else \
         {"processingTime": f"{a.trigger_seconds} seconds"}
@@ -43,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     kind, _, rest = a.sink.partition(":")
     sink = Database(a.sink, a.table or a.job, properties) if kind == "jdbc" else \
         named_client(rest) if kind == "client" else http_table(rest, **properties) if kind == "load" else a.sink
-    query = JOBS[a.job](spark, sources, sink, a.checkpoint, trigger=trigger, max_files=a.max_files)
+    query = JOBS[a.job](spark, sources, sink, a.checkpoint, **({"trigger": trigger, "max_files": a.max_files} | options))
     query.awaitTermination()
 
 
