@@ -84,6 +84,17 @@ def test_approx_distinct_laws(spark, data_root):
             assert approx[k] >= 1 and abs(approx[k] - e) <= max(2, 0.05 * e)
 
 
+def test_approx_distinct_groups_stay_narrow(spark):
+    rows = spark.createDataFrame([("a", 0, c) for c in ("", "x", "x", "y", None)] + [("b", 0, "")], "area_id string, action_time long, car string")
+    out = traffic.approx_distinct_frame(rows)
+    assert {r.area_id: r.car_count for r in out.collect()} == {"a": 3, "b": 1}
+    step, widths = out._jdf.queryExecution().sparkPlan(), []
+    while step.children().size():
+        widths.append(step.output().size())
+        step = step.children().head()
+    assert max(widths) < 10  # a group with few cars doesn't hold a column for every register of a sketch
+
+
 def test_per_batch_counts_add_up(spark, data_root):
     per_batch = text.per_batch_counts(spark, f"{data_root}/sf0.01")
     totals = per_batch.groupBy("word").sum("counts").withColumnRenamed("sum(counts)", "counts")
