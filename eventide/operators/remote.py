@@ -15,11 +15,14 @@ import urllib.request
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventide.session import ensure_checkpoint_dir, ship_package
 
+#: Messages that a task turns into Python texts at once.
+SENT_ROWS = 256
+
 
 def http_get(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, str | None]:
     """(status, body, error) of a GET; error is the failure text when no response came."""
@@ -98,14 +101,14 @@ def deliver(df: DataFrame, body: str, post: Callable[[str], int | None], attempt
 
     def run(batches):
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for pdf in batches:
-                res = list(pool.map(lambda b: with_retries(lambda: post(b), attempts), pdf[body]))
-                out = pdf.copy()
-                out["delivered"] = [r[0] for r in res]
-                out["attempts"] = [r[1] for r in res]
-                out["last_status"] = pd.array([r[2] for r in res], dtype="Int32")
-                yield out
-    return df.mapInPandas(run, f"{schema}, delivered boolean, attempts int, last_status int").checkpoint()
+            for batch in batches:
+                for start in range(0, batch.num_rows, SENT_ROWS):
+                    part = batch.slice(start, SENT_ROWS)
+                    res = list(pool.map(lambda b: with_retries(lambda: post(b), attempts), part.column(body).to_pylist()))
+                    outcome = [pa.array([r[k] for r in res], kind) for k, kind in enumerate((pa.bool_(), pa.int32(), pa.int32()))]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *outcome], [*part.schema.names, "delivered", "attempts", "last_status"])
+        pa.default_memory_pool().release_unused()  # the worker lives on, beside others that need the memory
+    return df.mapInArrow(run, f"{schema}, delivered boolean, attempts int, last_status int").checkpoint()
 
 
 def json_field(text: str | None, *path: str):

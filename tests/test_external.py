@@ -69,6 +69,12 @@ def test_delivery_happens_once(spark, tmp_path):
     assert sorted(open(log).read().split()) == ["bad"] * 3 + ["good"]
 
 
+def test_delivery_leaves_other_columns_alone(spark):
+    messages = spark.createDataFrame([("movie", "good", 2**53 + 1), ("movie", None, None)], "msgType string, body string, id long")
+    out = external.movie_message_delivery_frame(messages, lambda body: 200 if body else None).collect()
+    assert {(r.id, r.delivered, r.attempts, r.last_status) for r in out} == {(2**53 + 1, True, 1, 200), (None, False, 3, None)}
+
+
 def test_a_check_that_raises_is_a_dead_link(spark):
     def fetch(url, timeout):
         raise ValueError
