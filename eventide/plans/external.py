@@ -102,6 +102,10 @@ def post_http(url: str, timeout: float = 10.0) -> Callable[[str], int | None]:
 
 # --- paged API ---------------------------------------------------------------------------
 
+#: Rows of many pages that a task hands to Spark at once.
+FRAME_ROWS = 5_000
+
+
 def paged_api_frame(spark: SparkSession, fetch_page: Callable[[int, int], dict], row_schema: str,
                     page_size: int = 20, attempts: int = 3) -> DataFrame:
     """Ingest a paged API answering {"rows": [...]} until a page is short or empty.
@@ -122,19 +126,29 @@ def paged_api_frame(spark: SparkSession, fetch_page: Callable[[int, int], dict],
                 if attempt == attempts - 1:
                     raise
 
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        columns = {f: [r.get(f) for r in rows] for f in [*names, "page", "page_rows"]}
+        # Whole numbers beside nulls stay exact as objects.
+        return pd.DataFrame({f: pd.Series(v, dtype=object if None in v else None) for f, v in columns.items()})
+
     def run(batches):
-        for pdf in batches:
-            for number in pdf["id"]:
-                rows = fetch(int(number))
-                found = pd.DataFrame([{f: r.get(f) for f in names} for r in rows], columns=names)
-                # A page without rows still reports that it was read.
-                yield found.assign(page=int(number), page_rows=len(rows)) if rows else pd.DataFrame(
-                    [dict.fromkeys(names) | {"page": int(number), "page_rows": 0}])
+        read = []
+        for number in (int(n) for pdf in batches for n in pdf["id"]):
+            rows = fetch(number)
+            # A page without rows still reports that it was read.
+            read += [r | {"page": number, "page_rows": len(rows)} for r in rows or [{}]]
+            if len(rows) < page_size:
+                break  # the task's other pages lie behind the end
+            if len(read) >= FRAME_ROWS:
+                yield frame(read)
+                read = []
+        if read:
+            yield frame(read)
 
     start, width, last = 1, 16, None
     while last is None:
         path = f"{folder}/{start}"
-        (spark.range(start, start + width, numPartitions=max(16, width // 64))
+        (spark.range(start, start + width, numPartitions=max(16, min(width // 64, 4 * spark.sparkContext.defaultParallelism), width // 4096))
          .mapInPandas(run, f"{row_schema}, page long, page_rows long").write.parquet(path))
         last = spark.read.parquet(path).filter(F.col("page_rows") < page_size).agg(F.min("page")).first()[0]
         start, width = start + width, 2 * width

@@ -47,6 +47,19 @@ def test_paged_api_reads_to_the_last_page(spark, n):
     assert external.upsert_by_code(rows).count() == min(n, 7)
 
 
+def test_paged_api_stops_behind_the_end(spark, tmp_path):
+    log = str(tmp_path / "asked")
+
+    def page(p, size):
+        with open(log, "a") as f:
+            f.write(f"{p}\n")
+        return {"rows": [{"v": 2**60 + p if p % 2 else None}] * size if p < 17 else []}
+    rows = external.paged_api_frame(spark, page, "v long", 20)
+    assert {r.v for r in rows.collect()} == {None, *(2**60 + p for p in range(1, 17, 2))} and rows.count() == 320
+    asked = open(log).read().split()
+    assert len(asked) == len(set(asked)) == 32  # 16 pages, then each of 16 tasks sees the end once
+
+
 def test_paged_api_fails_when_a_page_is_missing(spark):
     def page(p, size):
         if p == 2:
