@@ -5,6 +5,7 @@ import json
 import re
 
 import pandas as pd
+import pytest
 
 from eventide.plans import app_events, shop, text, traffic
 
@@ -84,10 +85,11 @@ def test_approx_distinct_laws(spark, data_root):
             assert approx[k] >= 1 and abs(approx[k] - e) <= max(2, 0.05 * e)
 
 
-def test_approx_distinct_groups_stay_narrow(spark):
+@pytest.mark.parametrize("prefix, counts", [(None, {"a": 3, "b": 1}), ("x", {"a": 1})])
+def test_approx_distinct_groups_stay_narrow(spark, prefix, counts):
     rows = spark.createDataFrame([("a", 0, c) for c in ("", "x", "x", "y", None)] + [("b", 0, "")], "area_id string, action_time long, car string")
-    out = traffic.approx_distinct_frame(rows)
-    assert {r.area_id: r.car_count for r in out.collect()} == {"a": 3, "b": 1}
+    out = traffic.approx_distinct_frame(rows, prefix)
+    assert {r.area_id: r.car_count for r in out.collect()} == counts
     step, widths = out._jdf.queryExecution().sparkPlan(), []
     while step.children().size():
         widths.append(step.output().size())
