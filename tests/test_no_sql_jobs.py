@@ -97,6 +97,18 @@ def test_approx_distinct_groups_stay_narrow(spark, prefix, counts):
     assert max(widths) < 10  # a group with few cars doesn't hold a column for every register of a sketch
 
 
+def test_approx_distinct_rows_wait_as_short_values(spark):
+    rows = spark.createDataFrame([("a", 119_999, "x"), ("a", -1, "x"), ("a", 60_000, "y")], "area_id string, action_time long, car string")
+    out = traffic.approx_distinct_frame(rows)
+    assert sorted((r.start, r.end, r.car_count) for r in out.selectExpr(
+        "unix_millis(window_start) start", "unix_millis(window_end) end", "car_count").collect()) == [(-60_000, 0, 1), (60_000, 120_000, 2)]
+    step = out._jdf.queryExecution().sparkPlan()
+    while step.children().head().children().size() and "Aggregate" in step.toString():
+        step = step.children().head()
+    kinds = [step.output().apply(k).dataType().simpleString() for k in range(step.output().size())]
+    assert sorted(kinds) == ["bigint", "bigint", "string"]  # a task holds all its rows like this while it groups them
+
+
 def test_per_batch_counts_add_up(spark, data_root):
     per_batch = text.per_batch_counts(spark, f"{data_root}/sf0.01")
     totals = per_batch.groupBy("word").sum("counts").withColumnRenamed("sum(counts)", "counts")
