@@ -19,6 +19,8 @@ from eventide.llm.kneser_ney import discounted
 
 ORDER = 4
 CODE_BITS = np.uint64(16)
+#: Text bytes whose grams are looked up at once. A task takes about 50 times as much memory for them; more isn't faster.
+SCORED_BYTES = 512 << 10
 
 #: Sorted grams and their values, by model, column of the model table (share or rest) and gram length.
 Arrays = dict[tuple[str, str, int], tuple[np.ndarray, np.ndarray]]
@@ -129,6 +131,13 @@ def entropies(names: list[str], floor: float, texts: pa.Array, models: Arrays) -
 
     floor: probability of a letter never seen. models: at least the grams that the texts hold.
     """
+    parts = [_entropies(names, floor, part.column("text"), models) for part in slices([pa.record_batch([texts], ["text"])], "text", SCORED_BYTES)]
+    if not parts:
+        return np.zeros((0, len(names))), np.zeros(0, np.int64)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _entropies(names: list[str], floor: float, texts: pa.Array, models: Arrays) -> tuple[np.ndarray, np.ndarray]:
     codes, starts = letters(texts)
     sizes = np.diff(starts)
     out = np.zeros((len(texts), len(names)))

@@ -8,13 +8,14 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_bpe, components, decontaminate, exact_copies, fluency, gated_network, languages, repeated_lines, shards,
+from eventide.llm import (byte_bpe, char_models, components, decontaminate, exact_copies, fluency, gated_network, languages, repeated_lines, shards,
                           similar_documents, toxicity)
 from tests.sql_check import compare, duck
 
@@ -208,6 +209,19 @@ def test_large_language_models_give_the_same_result(spark, odd, monkeypatch):
     assert found() == carried
 
 
+def test_scoring_memory_is_bounded():
+    rng = np.random.default_rng(1)
+    texts = pa.array(["".join(map(chr, rng.integers(97, 123, 4000))) for _ in range(1000)])  # random letters
+    unknown = np.zeros(0, np.uint64), np.zeros(0)
+    models = {("x", part, size): unknown for part in ("share", "rest") for size in range(char_models.ORDER + 1)}
+    char_models.letter_codes()
+    tracemalloc.start()
+    entropy, sizes = char_models.entropies(["x"], 0.5, texts, models)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20 and sizes.tolist() == [4000] * 1000 and np.allclose(entropy, np.log(2))
+
+
 def test_rare_languages_keep_their_grams(spark):
     """A made-up language with over a million frequent grams beside one labelled sentence of another."""
     large = "".join(chr(k) for k in np.random.default_rng(1).integers(0x4E00, 0x9F00, 1_100_000))
