@@ -3,8 +3,8 @@
 Documents of a batch that are much alike form a group, held together by its first document. A
 token is a shingle; the matrix says which groups hold a token, counting only each document's rarest
 tokens, as two similar documents must share some of those. Groups that share too few of them can't
-hold a similar pair and are never opened. Families of copies are first joined through one document
-each; what may still be linked across families is then compared document by document, in blocks.
+hold a similar pair and are never opened. Families that may hold one form a cluster, in which each
+document is compared with those of other families, in blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ COUNT_BITS = 18
 TRIED_GROUPS = 8
 #: Documents compared at once on either side.
 BLOCK = 128
+#: Documents of a cluster that are sent together; only larger clusters send a document more than once.
+CLUSTER_BLOCK = 1024
 SKETCH_BITS = 2048
 #: A first, shorter sketch is kept as numbers, so that pairs of documents are weeded out before anything is sent.
 HINTS = ["hint0", "hint1", "hint2", "hint3"]
@@ -184,16 +186,24 @@ def sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.filter("id IS NOT NULL").select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, "id long, tokens binary")
 
 
-def may_match(table: pa.Table, best_only: bool = False) -> pa.Table:
-    """The documents of a block whose sketch allows a similar one on the other side, or only the likeliest pair of them."""
+def spare(bits: np.ndarray, sizes: np.ndarray, other_bits: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """For each pair of sketches how far it is from ruling out similar documents; negative if it does.
+
+    That is so if more than a quarter of the union must differ.
+    """
+    out = np.empty((len(sizes), len(other_sizes)), np.int64)
+    for k in range(0, len(sizes), 32):
+        apart = np.bitwise_count(bits[k:k + 32, None] ^ other_bits[None]).sum(axis=2, dtype=np.int64)
+        out[k:k + 32] = sizes[k:k + 32, None] + other_sizes[None] - 7 * apart
+    return out
+
+
+def may_match(table: pa.Table) -> pa.Table:
+    """The documents of a block whose sketch allows a similar one on the other side."""
     asks = np.array(table.column("asks").to_pylist(), bool)
     bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(asks), -1)
     sizes = table.column("n_tokens").to_numpy()
-    apart = np.bitwise_count(bits[asks][:, None] ^ bits[~asks][None]).sum(axis=2)
-    spare = sizes[asks][:, None] + sizes[~asks][None] - 7 * apart.astype(np.int64)  # not negative if a quarter of the union may differ
-    near = spare >= 0
-    if best_only and near.any():
-        near &= np.arange(near.size).reshape(near.shape) == spare.argmax()
+    near = spare(bits[asks], sizes[asks], bits[~asks], sizes[~asks]) >= 0
     keep = np.zeros(len(asks), bool)
     keep[asks], keep[~asks] = near.any(axis=1), near.any(axis=0)
     return table.drop_columns(["n_tokens", "sketch"]).filter(pa.array(keep))
@@ -212,11 +222,71 @@ def compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def links_between(pairs: DataFrame, families: DataFrame, members: DataFrame, rows: DataFrame, best_only: bool = False) -> DataFrame:
+def sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the documents of either side of a cluster's block; the same ones if it meets itself."""
+    slot, i, j = (table.column(c).to_numpy() for c in ("slot", "i", "j"))
+    return np.flatnonzero(slot == i), np.flatnonzero(slot == j)
+
+
+def near_others(table: pa.Table) -> pa.Table:
+    """The documents of a cluster's block whose sketch allows a similar one in another family."""
+    left, right = sides(table)
+    bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(table), -1)
+    sizes, family = table.column("n_tokens").to_numpy(), table.column("family").to_numpy()
+    near = (spare(bits[left], sizes[left], bits[right], sizes[right]) >= 0) & (family[left][:, None] != family[right][None])
+    keep = np.zeros(len(table), bool)
+    keep[left[near.any(axis=1)]] = True
+    keep[right[near.any(axis=0)]] = True
+    return table.drop_columns(["n_tokens", "sketch"]).filter(pa.array(keep))
+
+
+def join_families(table: pa.Table) -> pa.Table:
+    """Links that join all families of a cluster's block with similar documents; likelier pairs are tried first."""
+    left, right = sides(table)
+    ids, family = table.column("id").to_pylist(), table.column("family").to_numpy().copy()
+    sets = [unpacked(t) for t in table.column("tokens").to_pylist()]
+    sizes = np.array([len(t) for t in sets])
+    bits = np.frombuffer(b"".join(sketch(t >> np.uint64(16)) for t in sets), np.uint64).reshape(len(sets), -1)
+    links = []
+    for k in left:
+        room = spare(bits[k:k + 1], sizes[k:k + 1], bits[right], sizes[right])[0]
+        near = np.flatnonzero((room >= 0) & (family[right] != family[k]))
+        for other in right[near[np.argsort(-room[near])]]:
+            if family[other] != family[k] and similar(sets[k], sets[other]):
+                links.append((ids[k], ids[other]))
+                family[family == family[other]] = family[k]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def cluster_blocks(clusters: DataFrame, families: DataFrame) -> DataFrame:
+    """Where each document of a cluster is sent: to block i, j from the cluster's part `slot`.
+
+    A cluster is cut into parts that meet each other once. Most have one, so that each document is sent
+    once, whatever number of families it is compared with.
+    """
+    held = families.join(clusters, "family")
+    blocks = held.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).alias("blocks"))
+    return (held.join(blocks, "cluster").withColumn("slot", F.pmod(F.xxhash64("id"), "blocks"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("cluster", F.least("slot", "met").alias("i"), F.greatest("slot", "met").alias("j"), "slot", "id", "family"))
+
+
+def links_within(clusters: DataFrame, families: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links a, b between documents of different families in a cluster. clusters: family and cluster; families: id and family."""
+    block = ["cluster", "i", "j"]
+    near = (cluster_blocks(clusters, families).join(members.select("id", "n_tokens", "sketch"), "id").select(*block, "slot", "id", "family", "n_tokens", "sketch").groupBy(*block)
+            .applyInArrow(near_others, "cluster long, i long, j long, slot long, id long, family long").distinct().checkpoint())
+    release(rows.sparkSession)
+    found = near.join(sets_of(rows, near.select("id").distinct()), "id").groupBy(*block).applyInArrow(join_families, "a long, b long").checkpoint()
+    release(rows.sparkSession)
+    return found
+
+
+def links_between(pairs: DataFrame, families: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
     """Links a, b between documents of paired families. pairs: asking and asked; families: id and family.
 
     Both sides are cut into blocks that meet each other once; sketches decide which documents send
-    their tokens there, all that may be similar or only the likeliest pair of each block.
+    their tokens there.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     pairs = pairs.join(sizes.toDF("asking", "asking_blocks"), "asking").join(sizes.toDF("asked", "asked_blocks"), "asked")
@@ -228,7 +298,7 @@ def links_between(pairs: DataFrame, families: DataFrame, members: DataFrame, row
     asked = (pairs.join(families.toDF("id", "asked"), "asked")
              .select("asking", "asked", every("asking_blocks").alias("i"), own("asked_blocks").alias("j"), "id", F.lit(False).alias("asks")))
     near = (asking.unionAll(asked).join(members.select("id", "n_tokens", "sketch"), "id").groupBy(*block)
-            .applyInArrow(lambda table: may_match(table, best_only), "asking long, asked long, i long, j long, id long, asks boolean").distinct().checkpoint())
+            .applyInArrow(may_match, "asking long, asked long, i long, j long, id long, asks boolean").distinct().checkpoint())
     release(rows.sparkSession)
     found = near.join(sets_of(rows, near.select("id").distinct()), "id").groupBy(*block).applyInArrow(compare, "a long, b long").checkpoint()
     release(rows.sparkSession)
@@ -289,11 +359,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Groups with too few shared tokens can't be similar to any other group; a partner may be a quarter smaller.
     open_ = entries.groupBy("grp").agg(F.count("*").alias("n"), F.min("need").alias("need")).filter("n >= 0.75 * (need - 1)").select("grp")
     wanted = members.join(open_, "grp", "left_semi").select("id").distinct().checkpoint()
-    # One link joins two families, so the likeliest pair of documents is tried first; what stays apart is compared in full.
-    for best_only in (True, False):
-        families = (wanted.join(components.connected(links).toDF("id", "component"), "id", "left")
-                    .select("id", F.coalesce("component", "id").alias("family")).checkpoint())
-        links = links.unionAll(links_between(overlapping(entries, families, members), families, members, rows, best_only)).checkpoint()
+    families = (wanted.join(components.connected(links).toDF("id", "component"), "id", "left")
+                .select("id", F.coalesce("component", "id").alias("family")).checkpoint())
+    clusters = components.connected(overlapping(entries, families, members), "asking", "asked").toDF("family", "cluster")
+    links = links.unionAll(links_within(clusters, families, members, rows)).checkpoint()
     final = components.connected(links)
     return (members.join(final.toDF("id", "component"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n_tokens").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))

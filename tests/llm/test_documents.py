@@ -137,6 +137,21 @@ def test_similar_documents_equal_brute_force(spark, odd, none):
     assert similar_documents.link_similar(none).count() == 0
 
 
+def test_similar_documents_in_large_clusters_equal_brute_force(spark, monkeypatch):
+    """Made-up copies of one text, most of them about three quarters alike, in a cluster of several blocks."""
+    monkeypatch.setattr(similar_documents, "CLUSTER_BLOCK", 16)
+    rnd, base = random.Random(8), prose(77, 100).split()
+    docs = [(k, " ".join(rnd.choice(WORDS) + "x" if rnd.random() < 0.02 + 0.0002 * k else w for w in base)) for k in range(90)]
+    got = similar_documents.link_similar(spark.createDataFrame(docs, "doc_id long, text string").repartition(6)).collect()
+    assert {tuple(r) for r in got} == brute_components(docs) and len({r.component_id for r in got}) > 2
+
+
+def test_families_of_a_cluster_are_sent_once(spark):
+    families = spark.range(600).selectExpr("id", "id - id % 2 AS family")
+    sent = similar_documents.cluster_blocks(families.selectExpr("family", "0L AS cluster").distinct(), families)
+    assert sent.count() == 600 and sent.select("cluster", "i", "j").distinct().count() == 1
+
+
 def test_components(spark):
     rnd = random.Random(1)
     links = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(170)] + [(k, k + 1) for k in range(1000, 1060)] + [(5000, k) for k in range(2000, 2100)]
