@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.llm import components, filters
 from eventide.llm.batches import byte_table, flat, mix, ngrams, slices, words
-from eventide.session import ensure_checkpoint_dir, ship_package
+from eventide.session import ensure_checkpoint_dir, release, ship_package
 from eventide.sources.tables import load
 
 #: Words are separated by ASCII white space alone.
@@ -164,14 +164,6 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def release(spark: SparkSession) -> None:
-    """Lets Spark delete shuffle files that no plan needs any more.
-
-    It does so when the driver's JVM collects garbage, which a large heap rarely does by itself.
-    """
-    spark._jvm.System.gc()
-
-
 def sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Columns id and tokens (packed) for the wanted identifiers and a few others."""
     bits = rows.sparkSession.sparkContext.broadcast(filters.build(wanted.select(F.xxhash64("id").alias("hash"))))

@@ -295,6 +295,16 @@ def test_fluency_knows_words(spark):
     assert got[0].fluent and not got[200].fluent and not got[201].fluent
 
 
+def test_fluency_takes_grams_in_parts(odd, monkeypatch):
+    """How many parts the model is counted and asked in doesn't change a score."""
+    judged = lambda: fluency.judge_fluency(odd, odd.select("doc_id")).collect()
+    scores = lambda: sorted(((r.doc_id, r.n_tokens, r.perplexity and round(r.perplexity, 3)) for r in judged()), key=str)
+    whole = scores()
+    monkeypatch.setattr(fluency, "PART_TOKENS", 20_000)
+    monkeypatch.setattr(fluency, "SHARD_TOKENS", 5_000)
+    assert scores() == whole and any(p for _, _, p in whole)
+
+
 def test_probabilities_add_up(spark):
     schema = pa.schema({"id": pa.int64(), "row": pa.int64(), "text": pa.string(), "lang": pa.string(), "teaches": pa.bool_(), "shows": pa.bool_()})
     batch = lambda texts: pa.RecordBatch.from_pylist([{"id": k, "row": k, "text": t, "lang": "en", "teaches": True} for k, t in enumerate(texts)], schema)
