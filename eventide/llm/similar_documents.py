@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.llm import components, filters
-from eventide.llm.batches import byte_table, flat, mix, ngrams, slices, words
+from eventide.llm.batches import byte_table, distinct, flat, mix, ngrams, slices, words
 from eventide.session import ensure_checkpoint_dir, release, ship_package
 from eventide.sources.tables import load
 
@@ -41,11 +41,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each row; a shorter text is one shingle, no words make an empty set."""
     data, offsets = flat(texts)
     found = words(data, offsets, WORD_BYTES)
-    grams = {n: ngrams(found.hash, n) for n in range(1, SHINGLE + 1)}
+    grams = ngrams(found.hash, SHINGLE)
     out = []
     for first, end in zip(found.rows[:-1], found.rows[1:]):
-        n = min(SHINGLE, end - first)
-        out.append(np.unique(grams[n][first:end - n + 1]) if n else np.zeros(0, np.uint64))
+        n = end - first
+        out.append(distinct(grams[first:end - SHINGLE + 1]) if n >= SHINGLE else ngrams(found.hash[first:end], n)[:n])
     return out
 
 
@@ -139,7 +139,7 @@ def matrix(rows: DataFrame, frequency: np.ndarray) -> DataFrame:
                                               batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([sketch(s) for s in sets], pa.binary()), *map(pa.array, hints)], names)
             if tokens:
-                unions = [np.unique(np.concatenate(t)) for t in tokens.values()]
+                unions = [distinct(np.concatenate(t)) for t in tokens.values()]
                 sizes = [len(u) for u in unions]
                 smallest = {}
                 for k, leader in enumerate(leaders):
@@ -153,6 +153,17 @@ def matrix(rows: DataFrame, frequency: np.ndarray) -> DataFrame:
     return rows.select("id", "text").mapInArrow(run, "token long, grp long, need int, id long, n_tokens long, sketch binary, " + ", ".join(f"{h} long" for h in HINTS))
 
 
+def shared(found: DataFrame) -> DataFrame:
+    """All members, and the entries whose token several groups hold, with the smallest of those as `first`.
+
+    Rows are sorted by the token alone, since Spark sorts single numbers fastest. A member's token is
+    arbitrary; if an entry has it too, that entry only stays for nothing.
+    """
+    same = Window.partitionBy("token")
+    return (found.withColumns({"groups": F.count("*").over(same), "first": F.min("grp").over(same)})
+            .filter("n_tokens IS NOT NULL OR groups > 1").drop("groups"))
+
+
 def packed(tokens: np.ndarray) -> bytes:
     """Sorted tokens by their first 48 bits, which tell the few thousand of two documents apart."""
     return tokens.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
@@ -205,7 +216,7 @@ def compare(table: pa.Table) -> pa.Table:
     """A link from each asking document of a block to one similar document on the other side, if there is any."""
     rows = [(i, asks, unpacked(t)) for i, asks, t in zip(*(table.column(c).to_pylist() for c in ("id", "asks", "tokens")))]
     asked = [(i, t) for i, asks, t in rows if not asks]
-    union = np.unique(np.concatenate([t for _, t in asked])) if asked else np.zeros(0, np.uint64)
+    union = distinct(np.concatenate([t for _, t in asked])) if asked else np.zeros(0, np.uint64)
     links = []
     for i, asks, tokens in rows:
         if asks and 4 * len(np.intersect1d(tokens, union, assume_unique=True)) >= 3 * len(tokens):
@@ -305,7 +316,7 @@ def overlapping(entries: DataFrame, families: DataFrame, members: DataFrame) ->
     here = Window.partitionBy("token")
     held = (entries.join(families.toDF("grp", "family"), "grp").select("token", "family", "need").repartition("token")
             .withColumns({"first": F.min("family").over(here), "last": F.max("family").over(here)}).filter("first <> last")
-            .groupBy("token", "family").agg(F.min("need").alias("need")))
+            .groupBy("token", "family").agg(F.min("need").alias("need")).checkpoint())  # else built again for each side of the join below
     sizes = (families.groupBy("family").agg(F.count("*").alias("size"), F.first("id").alias("id"))
              .join(members.select("id", "n_tokens", *HINTS), "id", "left").drop("id"))
     sizes = sizes.filter("size = 1").unionAll(sizes.filter("size > 1").dropDuplicates(["family"]))
@@ -332,11 +343,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ship_package(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequency = token_frequencies(rows)
-    same = Window.partitionBy("token", F.col("n_tokens").isNull())
     path = f"{root}/token-groups-{uuid.uuid4().hex}"
-    (matrix(rows, frequency).withColumns({"groups": F.count("*").over(same), "first": F.min("grp").over(same)})
-     .filter("n_tokens IS NOT NULL OR groups > 1").drop("groups")
-     .withColumn("member", F.col("n_tokens").isNotNull()).write.partitionBy("member").parquet(path))
+    shared(matrix(rows, frequency)).withColumn("member", F.col("n_tokens").isNotNull()).write.partitionBy("member").parquet(path)
     stored = spark.read.schema("token long, grp long, need int, id long, n_tokens long, sketch binary, first long, member boolean, " + ", ".join(f"{h} long" for h in HINTS)).parquet(path)
     release(spark)
     members, entries = stored.filter("member"), stored.filter("NOT member")

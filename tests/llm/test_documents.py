@@ -146,6 +146,24 @@ def test_similar_documents_in_large_clusters_equal_brute_force(spark, monkeypatc
     assert {tuple(r) for r in got} == brute_components(docs) and len({r.component_id for r in got}) > 2
 
 
+def test_shingle_sets_are_sorted_and_distinct():
+    texts = [None, "", " \n", "a", "a b", "a b c d", "a b c d e", "a " * 40, "", "b c d e f a b c d e f a", None]
+    sets = similar_documents.shingle_sets(pa.array(texts))
+    assert [len(s) for s in sets] == [0, 0, 0, 1, 1, 1, 1, 1, 0, 6, 0] and all((s[1:] > s[:-1]).all() for s in sets)
+    assert sets[6][0] in sets[9] and len({int(s[0]) for s in sets if len(s) == 1}) == 5
+
+
+def test_shared_tokens_are_sorted_by_the_token_alone(spark):
+    found = spark.createDataFrame([(1, 10, None, 10, 40), (1, 11, None, 12, 40),  # members, whose tokens mean nothing
+                                   (5, 10, 2, None, None), (5, 11, 3, None, None), (6, 10, 2, None, None), (7, None, None, None, 0)],
+                                  "token long, grp long, need int, id long, n_tokens long")
+    out = similar_documents.shared(found)
+    assert sorted((r.token, r.grp, r.first) for r in out.collect() if r.n_tokens is None) == [(5, 10, 10), (5, 11, 10)]
+    assert out.filter("n_tokens IS NOT NULL").count() == 3
+    sorts = re.findall(r"Sort \[([^\]]*)\]", out._jdf.queryExecution().executedPlan().toString())
+    assert sorts and all(s.startswith("token#") and "," not in s for s in sorts)
+
+
 def test_families_of_a_cluster_are_sent_once(spark):
     families = spark.range(600).selectExpr("id", "id - id % 2 AS family")
     sent = similar_documents.cluster_blocks(families.selectExpr("family", "0L AS cluster").distinct(), families)
