smoothest_monitors_top5: count sightings before they are spread over windows

Symptom: On 4.8 million sightings with a 2 GB heap, the ranking of monitors spilled 12047 MB of task memory (1087 MB on disk).
Evidence: Every sighting was first copied into the six windows that cover it. Tasks planned for the small input then held six times as many groups, before the shuffle, after it and in the sort for the ranking.
Fix: Sightings are counted per gate and ten seconds, and windows add up these counts. Windows are dealt out once, by their start, over six times the usual number of partitions.
Effect: at 1 GB of input CPU 638 -> 580 s, shuffle 2.85 -> 2.39 GB, spill 1.12 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1007 -> 906 MB; at 6 GB of input CPU 2563 -> 1065 s, shuffle 15.99 -> 9.36 GB, spill 6.77 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1510 -> 604 MB; with hot keys, at 1 GB of input CPU 710 -> 684 s, shuffle 2.86 -> 2.40 GB, spill 1.13 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 1007 -> 906 MB.

@@ -13,7 +13,7 @@ from eventide.functions.times import epoch_ms_to_ts, utc_to_local_text
 from eventide.operators.joins import latest_per_key
 from eventide.operators.ordering import (arrival_buckets, global_row_number, max_before, next_rows, time_buckets)
 from eventide.operators.topn import top_n_per_group
-from eventide.operators.windows import count_windows, joined_sessions, session_pieces, window_aggregate
+from eventide.operators.windows import count_windows, joined_sessions, session_pieces, window_aggregate, windowed
 from eventide.sources.tables import load
 
 SIGHTING_ID = ["area_id", "road_id", "monitor_id", "camera_id", "action_time", "car", "speed"]
@@ -121,13 +121,22 @@ from k group by all
 
 
 def smoothest_monitors_top5_frame(s: DataFrame, n: int = 5) -> DataFrame:
+    """Sightings are counted once per gate and 10 seconds; each window then adds up the six counts it covers.
+
+    Windows are dealt out by their start, for the sums and the ranking alike. As each count goes to six
+    windows, they get six times the usual number of partitions, so that a task holds no more than before them.
+    """
     once = sightings_once(s).filter(F.col("speed").isNotNull())
     sp = F.col("speed")
-    counts = window_aggregate(once, GATE, "ts", "60 seconds", [
+    parts = window_aggregate(once, GATE, "ts", "10 seconds", [
         F.count_if(sp >= 120).alias("high_count"),
         F.count_if((sp >= 90) & (sp < 120)).alias("middle_count"),
         F.count_if((sp >= 60) & (sp < 90)).alias("normal_count"),
-        F.count_if(sp < 60).alias("low_count")], "10 seconds")
+        F.count_if(sp < 60).alias("low_count")])
+    partitions = 6 * int(s.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (windowed(parts.withColumnRenamed("window_start", "ts").drop("window_end"), "ts", "60 seconds", "10 seconds").drop("ts")
+              .repartition(partitions, "window_start").groupBy("window_start", "window_end", *GATE)
+              .agg(*(F.sum(c).alias(c) for c in ("high_count", "middle_count", "normal_count", "low_count"))))
     order = [F.desc("high_count"), F.desc("middle_count"), F.desc("normal_count"), F.desc("low_count"),
              F.asc("monitor_id"), F.asc("area_id"), F.asc("road_id")]
     ranked = top_n_per_group(counts, ["window_start"], order, n)
